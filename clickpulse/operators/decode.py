@@ -196,3 +196,17 @@ def decode_user_events_timed(records: DataFrame) -> DataFrame:
     return valid_events(records, ("user_id", "event_time")).select(
         "partition", "offset", "timestamp", "user_id", "event_time"
     )
+
+
+def decode_video_events_timed(records: DataFrame) -> DataFrame:
+    """:func:`decode_video_events` plus the decoded ``event_time``."""
+    return valid_events(records, VIDEO_MEMBERS).select(
+        "partition",
+        "offset",
+        "timestamp",
+        "course_id",
+        "user_id",
+        "event_type",
+        "event_time",
+        epoch_second(F.col("event_time")).alias("event_second"),
+    )

@@ -20,8 +20,9 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return read_records(spark, table_path(base_dir, name))
+def records(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A record table; ``spread`` deals a small input over all cores before decoding."""
+    return read_records(spark, table_path(base_dir, name), spread=spread)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
