@@ -198,18 +198,19 @@ def start_course_played_time(
         ).cache()
         try:
             merged = merge_latest(viewers.read(before=batch_id), changed, ["window_end", *VIEWER], "window_end")
-            newest = changed.agg(F.max("window_end")).first()[0]
-            if newest is not None:
-                # Windows this far behind the newest one are past the watermark
-                # and can no longer change.
-                merged = merged.where(F.col("window_end") > F.lit(newest) - retain_expr)
-            viewers.write(merged, batch_id)
-            current = viewers.read(version=batch_id)
+            merged = merged.cache()
             touched = changed.select("window_end", "course_id", "partition").distinct()
-            totals = current.join(touched, ["window_end", "course_id", "partition"], "left_semi").groupBy(
+            totals = merged.join(touched, ["window_end", "course_id", "partition"], "left_semi").groupBy(
                 "window_end", "course_id", "partition"
             ).agg(F.sum("play_time").cast("long").alias("play_time"))
             store.upsert(totals.select("course_id", "partition", "play_time", "window_end"), batch_id)
+            newest = merged.agg(F.max("window_end")).first()[0]
+            if newest is not None:
+                # Windows this far behind the newest one are past the watermark
+                # and can no longer change, so the next batch does not need them.
+                merged = merged.where(F.col("window_end") > F.lit(newest) - retain_expr)
+            viewers.write(merged, batch_id)
+            merged.unpersist()
         finally:
             changed.unpersist()
 
