@@ -54,8 +54,8 @@ def parse_payload(records: DataFrame, members: Sequence[str] = MEMBERS) -> DataF
     """
     enable_last_member_wins(records.sparkSession)
     base = [F.col(c) for c in records.columns]
-    staged = records.select(*base, F.coalesce(utf8_text("value"), F.lit("")).alias("value_text"))
-    staged = staged.select("*", parse_wrapped(F.col("value_text")).alias("_wrapped"))
+    staged = records.select(*base, utf8_text("value").alias("value_text"))
+    staged = staged.select("*", parse_wrapped(F.coalesce(F.col("value_text"), F.lit(""))).alias("_wrapped"))
     staged = staged.select("*", members_struct(F.col("_wrapped"), members).alias("_members")).drop("_wrapped")
     staged = staged.select(
         "*",

@@ -65,7 +65,7 @@ def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = records(spark, base_dir, COURSE_RECORDS, spread=False)
     digested = raw.select(
         F.sha2("key", 256).alias("_kd"),
-        F.sha2(F.coalesce("value", F.lit(b"")), 256).alias("_vd"),
+        F.sha2("value", 256).alias("_vd"),
         "partition",
         "offset",
     )
@@ -78,16 +78,16 @@ def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     repeated = groups.where(F.col("copies") >= 2)
     payloads = raw.select(
-        F.sha2("key", 256).alias("_kd"), F.sha2(F.coalesce("value", F.lit(b"")), 256).alias("_vd"), "key", "value"
+        F.sha2("key", 256).alias("_kd"), F.sha2("value", 256).alias("_vd"), "key", "value"
     )
-    # A null key digest must match a null key digest, so join null-safely.
-    cond = repeated["_kd"].eqNullSafe(payloads["_kd"]) & (repeated["_vd"] == payloads["_vd"])
+    # A null key (or value) is a value of its own, so digests join null-safely.
+    cond = repeated["_kd"].eqNullSafe(payloads["_kd"]) & repeated["_vd"].eqNullSafe(payloads["_vd"])
     bytes_ = (
         payloads.join(repeated.select("_kd", "_vd"), cond, "left_semi")
         .groupBy("_kd", "_vd")
         .agg(F.any_value("key").alias("key"), F.any_value("value").alias("value"))
     )
-    joined = repeated.join(bytes_, repeated["_kd"].eqNullSafe(bytes_["_kd"]) & (repeated["_vd"] == bytes_["_vd"]))
+    joined = repeated.join(bytes_, repeated["_kd"].eqNullSafe(bytes_["_kd"]) & repeated["_vd"].eqNullSafe(bytes_["_vd"]))
     return joined.select(
         bytes_["key"], bytes_["value"], "copies", "first_offset", "last_offset", "partition_count"
     )

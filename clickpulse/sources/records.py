@@ -71,12 +71,13 @@ def read_record_stream(
 ) -> DataFrame:
     """Captured records as a streaming DataFrame.
 
-    ``path`` is a folder that receives capture files (each new file is picked
-    up once) or a single capture file.  This replays a capture through the
-    same streaming plans that run on Kafka.
+    ``path`` is a folder that receives capture files, also inside
+    sub-folders (each new file is picked up once), or a single capture file.
+    This replays a capture through the same streaming plans that run on
+    Kafka.
     """
     folder, name = _split_file_path(spark, path)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
