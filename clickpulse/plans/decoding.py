@@ -85,3 +85,14 @@ def event_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return positions.select(
         "topic", "partition", "offset", stable_event_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("event_id")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+EVENT_IDS_SQL = """
+SELECT topic, "partition", "offset",
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS event_id
+FROM (SELECT DISTINCT topic, "partition", "offset",
+             md5(topic || '/' || CAST("partition" AS VARCHAR) || '/' || CAST("offset" AS VARCHAR)) AS h
+      FROM course_event_records)
+"""

@@ -199,3 +199,37 @@ def user_course_history(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id", "course_id", "first_event_time", "last_event_time", "sessions", events.alias("events")
     )
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM (SELECT topic, "partition", "offset" FROM course_event_records
+      UNION ALL SELECT topic, "partition", "offset" FROM user_event_records
+      UNION ALL SELECT topic, "partition", "offset" FROM video_event_records)
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+DEDUP_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM course_event_records
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+SELECT key, value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "partition") AS partition_count
+FROM (SELECT DISTINCT key, value, "partition", "offset" FROM course_event_records)
+GROUP BY key, value
+HAVING count(*) >= 2
+"""
+
+RECORDS_PER_BATCH_SQL = """
+SELECT to_timestamp((epoch_us("timestamp") // 10000000) * 10 + 10) AS batch_end, "partition",
+       count(*) AS rows, count(DISTINCT "offset") AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(sum(coalesce(octet_length(value), 0) + coalesce(octet_length(key), 0)) AS BIGINT) AS bytes
+FROM course_event_records
+GROUP BY 1, 2
+"""
