@@ -38,8 +38,7 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
 
     Decoding JSON is the costly step of every job.  A capture stored as a few
     large row groups yields fewer scan tasks than the cluster has cores; with
-    ``spread`` such an input is dealt round-robin over the default
-    parallelism.  A large capture already has more splits than cores and is
+    ``spread`` such an input is spread over the default parallelism.  A large capture already has more splits than cores and is
     left as it is, so no shuffle is added at scale.
     """
     records = spark.read.schema(RECORD_SCHEMA).parquet(path)
@@ -49,11 +48,18 @@ def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFra
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    """Spread ``df`` over the default parallelism if it has fewer partitions.
+
+    Rows are hashed on their message position (partition, offset), which is
+    nearly unique, so the split is even and the same on a retry without the
+    local sort a round-robin split needs for that.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if {"partition", "offset"} <= set(df.columns):
+        return df.repartition(target, "partition", "offset")
+    return df.repartition(target)
 
 
 def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
