@@ -14,12 +14,16 @@ so a lone play scores 0, play followed by play keeps running, and a gap that
 leaves the window is lost rather than clipped.  Exact copies of a row sit
 next to each other in the order and add nothing.
 
-Two plans compute it:
-
-* **arrival-time windows** (what the running job does): the rows of a window
-  are those that *arrived* in it, which need not be a contiguous run of the
-  event-time order, so each row is copied into its windows and ``lead`` runs
-  per (window, viewer).  Each window group is one viewer's hour.
+Plans:
+
+* **arrival-time windows, per viewer** (:func:`viewer_played_time`): the rows
+  of a window are those that *arrived* in it, which need not be a contiguous
+  run of the event-time order, so each row is copied into its windows and
+  ``lead`` runs per (window, viewer); the output has a row per viewer and
+  window anyway.
+* **arrival-time windows, per course** (:func:`course_played_time_arrival`):
+  one ``lead`` per viewer, gains spread over window ranges, and only the
+  windows where arrival order breaks the event order rebuilt row by row.
 * **event-time windows and whole-history totals**: a window's rows are a
   contiguous run of the viewer's order, so ``lead`` runs once.  The viewer's
   order is split into hour buckets (a hot viewer spreads over many tasks) and
@@ -129,6 +133,185 @@ def with_next_second(rows: DataFrame, viewer: Sequence[str], order: Sequence[str
     ).drop("_next", "_next_bucket_first", "_bucket")
 
 
+def with_successor(rows: DataFrame, viewer: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the viewer's following row and how the rest of the timeline arrived.
+
+    Adds ``next_second`` and ``next_pane`` (event second and arrival pane of
+    the row that follows in ``order``) and ``next_after_min``: the smallest
+    arrival pane among the rows after that successor.  ``rows`` needs
+    ``event_second`` (first in ``order``) and ``_pane``.  As in
+    :func:`with_next_second`, the order is cut into hour buckets so a busy
+    viewer is spread over many tasks; a small per-(viewer, hour) table carries
+    the first row and the smallest pane of the later hours.  Exact copies
+    (same viewer and order key) are dropped.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("event_second") / BUCKET_SECONDS))
+    # Exact copies of a message sit at the same place in the order and would
+    # make "the following row" ambiguous; they never change seconds played,
+    # so one of each is kept.  Partitioning by (viewer, bucket) first lets the
+    # de-duplication and the windows below share one shuffle.
+    bucketed = bucketed.repartition(*viewer, "_bucket").dropDuplicates([*viewer, "_bucket", *order])
+    inner = Window.partitionBy(*viewer, "_bucket").orderBy(*order)
+    after = inner.rowsBetween(1, Window.unboundedFollowing)
+    bucketed = bucketed.withColumn("_in_after_min", F.min("_pane").over(after))
+
+    buckets = bucketed.groupBy(*viewer, "_bucket").agg(
+        F.min("_pane").alias("_bucket_min"),
+        F.min_by(
+            F.struct(F.col("event_second").alias("s"), F.col("_pane").alias("p"), F.col("_in_after_min").alias("m")),
+            F.struct(*order),
+        ).alias("_first"),
+    )
+    following = Window.partitionBy(*viewer).orderBy("_bucket")
+    buckets = buckets.withColumn(
+        "_later_min", F.min("_bucket_min").over(following.rowsBetween(1, Window.unboundedFollowing))
+    )
+    first_row = F.struct(
+        F.col("_first")["s"].alias("s"),
+        F.col("_first")["p"].alias("p"),
+        F.least(F.col("_first")["m"], F.col("_later_min")).alias("m"),
+    )
+    buckets = buckets.select(
+        *viewer, "_bucket", "_later_min", F.lead(first_row).over(following).alias("_next_first")
+    )
+
+    joined = bucketed.join(buckets, [*viewer, "_bucket"], "left")
+    joined = joined.withColumn("_after_min", F.least("_in_after_min", "_later_min"))
+    this_row = F.struct(
+        F.col("event_second").alias("s"), F.col("_pane").alias("p"), F.col("_after_min").alias("m")
+    )
+    joined = joined.withColumn("_succ", F.coalesce(F.lead(this_row).over(inner), F.col("_next_first")))
+    return joined.select(
+        *[c for c in rows.columns],
+        F.col("_succ")["s"].alias("next_second"),
+        F.col("_succ")["p"].alias("next_pane"),
+        F.col("_succ")["m"].alias("next_after_min"),
+    )
+
+
+def course_played_time_arrival(
+    video: DataFrame,
+    size: str = "60 minutes",
+    slide: str = "1 minute",
+    keys: Sequence[str] = ("course_id", "partition"),
+    time_col: str = "timestamp",
+) -> DataFrame:
+    """Seconds played per arrival window and ``keys``, without copying rows into windows.
+
+    Exact for any arrival order.  Windows are numbered by the pane (slide)
+    they end at; a row arriving in pane ``p`` lies in windows ``p+1 .. p+n``.
+    For a play row ``a`` with successor ``s`` (next row of the viewer in
+    event order):
+
+    * in the windows that hold both, ``a`` scores ``s``'s second minus its
+      own: a contiguous range of windows, so gains are pre-summed per range
+      and spread once;
+    * in windows holding ``a`` but not ``s``, ``a`` scores only if a row later
+      than ``s`` arrived inside such a window.  When ``s`` arrived in ``a``'s
+      pane, or later than ``a`` and no earlier than every row after it, that
+      cannot happen.  Otherwise ``a`` is *out of order* and those windows
+      are rebuilt exactly: their member rows are fetched with a join on
+      (viewer, arrival hour) and ordered with ``lead``, as the copying plan
+      would, but only for those windows.
+
+    Arrival order mostly follows event order, so almost all gains take the
+    first route; the result is the same as :func:`course_played_time`.
+    """
+    slide_us = duration_us(slide)
+    panes = duration_us(size) // slide_us
+    rows = video.select(
+        *VIEWER,
+        "event_second",
+        "offset",
+        "event_type",
+        F.floor(F.unix_micros(time_col) / F.lit(slide_us)).cast("long").alias("_pane"),
+    )
+
+    # Windows that hold rows, from the distinct (pane, key) pairs.
+    present = rows.select("_pane", *keys).distinct()
+    present = present.select(
+        F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + panes)).alias("_end"), *keys
+    ).distinct()
+
+    linked = with_successor(rows, VIEWER, ("event_second", "offset"))
+    play = (F.col("event_type") == PLAY) & F.col("next_second").isNotNull()
+
+    # Gains in the windows that hold a play and its successor.
+    lo = F.greatest("_pane", "next_pane") + 1
+    hi = F.least("_pane", "next_pane") + panes
+    ranges = (
+        linked.where(play)
+        .select(*keys, lo.alias("_lo"), hi.alias("_hi"), (F.col("next_second") - F.col("event_second")).alias("_gain"))
+        .where(F.col("_lo") <= F.col("_hi"))
+        .groupBy(*keys, "_lo", "_hi")
+        .agg(F.sum("_gain").alias("_gain"))
+    )
+    direct = (
+        ranges.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_end"), "_gain")
+        .groupBy("_end", *keys)
+        .agg(F.sum("_gain").alias("_direct"))
+    )
+
+    # Out-of-order plays and the windows holding them but not their successor.
+    ordered_tail = (F.col("next_pane") > F.col("_pane")) & (
+        F.col("next_after_min").isNull() | (F.col("next_after_min") >= F.col("next_pane"))
+    )
+    out_of_order = play & (F.col("next_pane") != F.col("_pane")) & ~ordered_tail
+    flagged = linked.withColumn("_out_of_order", F.coalesce(out_of_order, F.lit(False)))
+    broken_lo = F.when(
+        F.col("next_pane") > F.col("_pane"), F.col("_pane") + 1
+    ).otherwise(F.greatest(F.col("_pane") + 1, F.col("next_pane") + panes + 1))
+    broken_hi = F.when(
+        F.col("next_pane") > F.col("_pane"), F.least(F.col("next_pane"), F.col("_pane") + panes)
+    ).otherwise(F.col("_pane") + panes)
+    dirty = (
+        flagged.where("_out_of_order")
+        .select(*VIEWER, broken_lo.alias("_lo"), broken_hi.alias("_hi"))
+        .where(F.col("_lo") <= F.col("_hi"))
+        .select(*VIEWER, F.explode(F.sequence("_lo", "_hi")).alias("_end"))
+        .distinct()
+    )
+    # A window covers panes end-n .. end-1, which touch at most two buckets of
+    # n panes; members are joined per (viewer, bucket), so each row meets at
+    # most 2n windows however busy its viewer is.
+    dirty_buckets = dirty.select(
+        *VIEWER,
+        "_end",
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.floor((F.col("_end") - panes) / panes), F.floor((F.col("_end") - 1) / panes)
+                )
+            )
+        ).alias("_hb"),
+    )
+    members = (
+        flagged.withColumn("_hb", F.floor(F.col("_pane") / panes))
+        .join(dirty_buckets, [*VIEWER, "_hb"])
+        .where((F.col("_pane") >= F.col("_end") - panes) & (F.col("_pane") <= F.col("_end") - 1))
+    )
+    in_window = Window.partitionBy("_end", *VIEWER).orderBy("event_second", "offset")
+    successor_outside = (F.col("next_pane") < F.col("_end") - panes) | (F.col("next_pane") > F.col("_end") - 1)
+    rebuilt = members.select(
+        "_end",
+        *keys,
+        F.when(
+            F.col("_out_of_order") & successor_outside,
+            F.coalesce(F.lead("event_second").over(in_window) - F.col("event_second"), F.lit(0)),
+        )
+        .otherwise(F.lit(0))
+        .alias("_gain"),
+    )
+    repaired = rebuilt.groupBy("_end", *keys).agg(F.sum("_gain").alias("_repaired"))
+
+    totals = present.join(direct, ["_end", *keys], "left").join(repaired, ["_end", *keys], "left")
+    return totals.select(
+        F.timestamp_micros(F.col("_end") * F.lit(slide_us)).alias("window_end"),
+        *keys,
+        (F.coalesce("_direct", F.lit(0)) + F.coalesce("_repaired", F.lit(0))).cast("long").alias("play_time"),
+    )
+
+
 def learner_played_time(video: DataFrame) -> DataFrame:
     """Seconds played per (course, learner) over the whole history, all partitions together.
 

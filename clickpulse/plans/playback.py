@@ -29,7 +29,7 @@ def viewer_played_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def course_played_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds played per course and partition for every 1-hour arrival window."""
-    return playback.course_played_time(_video(spark, base_dir), *ONE_HOUR_EVERY_MINUTE).select(
+    return playback.course_played_time_arrival(_video(spark, base_dir), *ONE_HOUR_EVERY_MINUTE).select(
         "window_end", "course_id", "partition", "play_time"
     )
 
@@ -39,7 +39,7 @@ def course_played_time_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Viewers stay split by partition, as in the per-partition metric.
     """
-    return playback.course_played_time(
+    return playback.course_played_time_arrival(
         _video(spark, base_dir), *ONE_HOUR_EVERY_MINUTE, keys=("course_id",)
     ).select("window_end", "course_id", "play_time")
 

@@ -143,3 +143,48 @@ def test_hour_buckets_join_across_boundary(spark):
     video = decode.decode_video_events(records_df(spark, items, topic="video_events_by_user_id_course_id"))
     row = playback.learner_played_time(video).collect()[0]
     assert (row["events"], row["play_time"]) == (4, 30 + 4000)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_course_totals_exact_under_shuffled_arrival(spark, seed):
+    import random
+
+    from pyspark.sql import types as T
+
+    rng = random.Random(seed)
+    schema = T.StructType(
+        [
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("timestamp", T.TimestampType()),
+            T.StructField("course_id", T.StringType()),
+            T.StructField("user_id", T.IntegerType()),
+            T.StructField("event_type", T.StringType()),
+            T.StructField("event_second", T.LongType()),
+        ]
+    )
+    rows = []
+    base = int(T0.timestamp())
+    for offset in range(400):
+        course = f"crs-{rng.randrange(2):06d}"
+        user, partition = rng.randrange(3), rng.randrange(2)
+        second = base + rng.randrange(4 * 3600)
+        # Arrival is shuffled up to 90 minutes either way around the event time.
+        arrival = T0 + dt.timedelta(seconds=second - base + rng.randrange(-5400, 5400), microseconds=rng.randrange(10**6))
+        kind = rng.choice(["play_video", "play_video", "pause_video", "seek_video"])
+        rows.append((partition, offset, arrival, course, user, kind, second))
+        if rng.random() < 0.05:
+            rows.append(rows[-1])  # an exact copy of the message
+    video = spark.createDataFrame(rows, schema)
+    timelines = collections.defaultdict(list)
+    for partition, offset, arrival, course, user, kind, second in rows:
+        for end in brute.window_ends(brute.micros_of(arrival), HOUR, MINUTE):
+            timelines[(end, course, user, partition)].append((second, offset, kind))
+    expected = collections.Counter()
+    for (end, course, _, partition), timeline in timelines.items():
+        expected[(end, course, partition)] += brute.played_seconds(sorted(timeline))
+    got = {
+        (us(r["window_end"]), r["course_id"], r["partition"]): r["play_time"]
+        for r in playback.course_played_time_arrival(video, "60 minutes", "1 minute").collect()
+    }
+    assert got == dict(expected)
