@@ -1,7 +1,8 @@
 """Streaming metrics placed by event time.
 
 * Event counts are additive, so each micro-batch's window counts are merged
-  into a versioned result table (old + batch).  No state is kept in Spark and
+  into a versioned result table (old + batch), one table per day of window
+  end so a batch rewrites only the days it touches.  No state is kept in Spark and
   no lateness limit applies: a record hours late still lands in its windows,
   and after the whole input the table equals the batch result.  Each version
   is written under its batch id and built from the previous version, so a
@@ -36,20 +37,33 @@ def start_event_type_count_stream(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> list[StreamingQuery]:
-    """Events per key over 1-hour event-time windows every minute, merged per batch."""
+    """Events per key over 1-hour event-time windows every minute, merged per batch.
+
+    The result table is kept as one versioned table per day of window end,
+    so a micro-batch rewrites only the days its records fall in, not the
+    whole history.
+    """
     spark = stream.sparkSession
-    table = VersionedTable(spark, paths.table)
     size, slide = ONE_HOUR_EVERY_MINUTE
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = decode.decode_events(batch)
         delta = windowed_count(events, "event_time", list(keys), size, slide)
-        base = table.read(before=batch_id)
-        if base is not None:
-            delta = base.unionByName(delta).groupBy("window_end", *keys).agg(
-                F.sum("event_count").cast("long").alias("event_count")
-            )
-        table.write(delta, batch_id)
+        delta = delta.withColumn("_day", F.floor(F.unix_seconds("window_end") / 86400).cast("long")).cache()
+        try:
+            # One small row per day the batch touches.
+            days = sorted(row[0] for row in delta.select("_day").distinct().collect())
+            for day in days:
+                table = VersionedTable(spark, _day_path(paths, day))
+                part = delta.where(F.col("_day") == day).drop("_day")
+                base = table.read(before=batch_id)
+                if base is not None:
+                    part = base.unionByName(part).groupBy("window_end", *keys).agg(
+                        F.sum("event_count").cast("long").alias("event_count")
+                    )
+                table.write(part, batch_id)
+        finally:
+            delta.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return [
@@ -58,8 +72,29 @@ def start_event_type_count_stream(
     ]
 
 
+_DAY_PREFIX = "day="
+
+
+def _day_path(paths: JobPaths, day: int) -> str:
+    return f"{paths.table}/{_DAY_PREFIX}{day}"
+
+
 def read_result_table(spark: SparkSession, paths: JobPaths) -> DataFrame | None:
-    return VersionedTable(spark, paths.table).read()
+    """The newest version of every day of the result table, as one DataFrame."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(paths.table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    result = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(_DAY_PREFIX)):
+            continue
+        day = VersionedTable(spark, _day_path(paths, int(name[len(_DAY_PREFIX):]))).read()
+        if day is not None:
+            result = day if result is None else result.unionByName(day)
+    return result
 
 
 def _append_to_table(df: DataFrame, paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
