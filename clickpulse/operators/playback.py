@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.time import duration_us, floor_timestamp
 from clickpulse.operators.windows import explode_windows, pane_micros
+from clickpulse.sinks.versioned import checkpointed
 
 PLAY = "play_video"
 VIEWER = ("course_id", "user_id", "partition")
@@ -152,8 +153,16 @@ def with_successor(rows: DataFrame, viewer: Sequence[str], order: Sequence[str])
     # de-duplication and the windows below share one shuffle.
     bucketed = bucketed.repartition(*viewer, "_bucket").dropDuplicates([*viewer, "_bucket", *order])
     inner = Window.partitionBy(*viewer, "_bucket").orderBy(*order)
-    after = inner.rowsBetween(1, Window.unboundedFollowing)
-    bucketed = bucketed.withColumn("_in_after_min", F.min("_pane").over(after))
+    # One pass over each (viewer, hour): the smallest pane after this row,
+    # the successor's second and pane, and the smallest pane after the
+    # successor (frame rows 2.. onward).
+    bucketed = bucketed.select(
+        "*",
+        F.min("_pane").over(inner.rowsBetween(1, Window.unboundedFollowing)).alias("_in_after_min"),
+        F.min("_pane").over(inner.rowsBetween(2, Window.unboundedFollowing)).alias("_succ_after_min"),
+        F.lead("event_second").over(inner).alias("_succ_second"),
+        F.lead("_pane").over(inner).alias("_succ_pane"),
+    )
 
     buckets = bucketed.groupBy(*viewer, "_bucket").agg(
         F.min("_pane").alias("_bucket_min"),
@@ -175,17 +184,16 @@ def with_successor(rows: DataFrame, viewer: Sequence[str], order: Sequence[str])
         *viewer, "_bucket", "_later_min", F.lead(first_row).over(following).alias("_next_first")
     )
 
+    # The last row of an hour takes the first row of the next non-empty hour.
     joined = bucketed.join(buckets, [*viewer, "_bucket"], "left")
-    joined = joined.withColumn("_after_min", F.least("_in_after_min", "_later_min"))
-    this_row = F.struct(
-        F.col("event_second").alias("s"), F.col("_pane").alias("p"), F.col("_after_min").alias("m")
-    )
-    joined = joined.withColumn("_succ", F.coalesce(F.lead(this_row).over(inner), F.col("_next_first")))
+    in_bucket = F.col("_succ_second").isNotNull()
     return joined.select(
         *[c for c in rows.columns],
-        F.col("_succ")["s"].alias("next_second"),
-        F.col("_succ")["p"].alias("next_pane"),
-        F.col("_succ")["m"].alias("next_after_min"),
+        F.when(in_bucket, F.col("_succ_second")).otherwise(F.col("_next_first")["s"]).alias("next_second"),
+        F.when(in_bucket, F.col("_succ_pane")).otherwise(F.col("_next_first")["p"]).alias("next_pane"),
+        F.when(in_bucket, F.least("_succ_after_min", "_later_min"))
+        .otherwise(F.col("_next_first")["m"])
+        .alias("next_after_min"),
     )
 
 
@@ -227,20 +235,30 @@ def course_played_time_arrival(
         F.floor(F.unix_micros(time_col) / F.lit(slide_us)).cast("long").alias("_pane"),
     )
 
+    linked = with_successor(rows, VIEWER, ("event_second", "offset"))
+    play = (F.col("event_type") == PLAY) & F.col("next_second").isNotNull()
+    ordered_tail = (F.col("next_pane") > F.col("_pane")) & (
+        F.col("next_after_min").isNull() | (F.col("next_after_min") >= F.col("next_pane"))
+    )
+    out_of_order = play & (F.col("next_pane") != F.col("_pane")) & ~ordered_tail
+    # Every branch below reads the linked rows; write them once.
+    flagged = checkpointed(
+        linked.withColumn("_play", F.coalesce(play, F.lit(False))).withColumn(
+            "_out_of_order", F.coalesce(out_of_order, F.lit(False))
+        )
+    )
+
     # Windows that hold rows, from the distinct (pane, key) pairs.
-    present = rows.select("_pane", *keys).distinct()
+    present = flagged.select("_pane", *keys).distinct()
     present = present.select(
         F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + panes)).alias("_end"), *keys
     ).distinct()
 
-    linked = with_successor(rows, VIEWER, ("event_second", "offset"))
-    play = (F.col("event_type") == PLAY) & F.col("next_second").isNotNull()
-
     # Gains in the windows that hold a play and its successor.
     lo = F.greatest("_pane", "next_pane") + 1
     hi = F.least("_pane", "next_pane") + panes
     ranges = (
-        linked.where(play)
+        flagged.where("_play")
         .select(*keys, lo.alias("_lo"), hi.alias("_hi"), (F.col("next_second") - F.col("event_second")).alias("_gain"))
         .where(F.col("_lo") <= F.col("_hi"))
         .groupBy(*keys, "_lo", "_hi")
@@ -252,12 +270,7 @@ def course_played_time_arrival(
         .agg(F.sum("_gain").alias("_direct"))
     )
 
-    # Out-of-order plays and the windows holding them but not their successor.
-    ordered_tail = (F.col("next_pane") > F.col("_pane")) & (
-        F.col("next_after_min").isNull() | (F.col("next_after_min") >= F.col("next_pane"))
-    )
-    out_of_order = play & (F.col("next_pane") != F.col("_pane")) & ~ordered_tail
-    flagged = linked.withColumn("_out_of_order", F.coalesce(out_of_order, F.lit(False)))
+    # Out-of-order plays: the windows holding them but not their successor.
     broken_lo = F.when(
         F.col("next_pane") > F.col("_pane"), F.col("_pane") + 1
     ).otherwise(F.greatest(F.col("_pane") + 1, F.col("next_pane") + panes + 1))

@@ -101,3 +101,16 @@ class VersionedTable:
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    each branch would otherwise recompute it (column pruning makes the
+    branches differ, so Spark cannot share their shuffles), and the written
+    copy also cuts the lineage so a lost executor does not replay the whole
+    plan.  The folder is :func:`state_root`, shared by the cluster.
+    """
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
