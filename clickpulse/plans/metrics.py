@@ -9,13 +9,15 @@ and counts each learner once over all partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import decode
 from clickpulse.operators.windows import (
     ONE_HOUR_EVERY_MINUTE,
     ONE_MINUTE_EVERY_10S,
+    explode_windows,
+    pane_micros,
     windowed_count,
     windowed_distinct,
     windowed_sketch,
@@ -65,9 +67,21 @@ def event_type_count_in_course_windows(spark: SparkSession, base_dir: str) -> Da
 
 
 def _with_partition_sum(spark: SparkSession, events: DataFrame, keys: list[str]) -> DataFrame:
-    total = windowed_distinct(events, "timestamp", keys, "user_id", *ONE_MINUTE_EVERY_10S)
-    per_partition = windowed_distinct(events, "timestamp", [*keys, "partition"], "user_id", *ONE_MINUTE_EVERY_10S)
-    summed = per_partition.groupBy("window_end", *keys).agg(F.sum("user_count").cast("long").alias("partition_sum"))
+    """Distinct users per window and key over all partitions, and the per-partition sum.
+
+    Both come from one set of distinct (pane, key, partition, user) rows, so
+    the events are decoded and deduplicated once.
+    """
+    size, slide = ONE_MINUTE_EVERY_10S
+    panes = (
+        events.select(pane_micros("timestamp", slide).alias("_pane"), *keys, "partition", "user_id")
+        .where(F.col("user_id").isNotNull())
+        .distinct()
+    )
+    spread = explode_windows(panes, "_pane", size, slide)
+    total = spread.groupBy("window_end", *keys).agg(F.count_distinct("user_id").cast("long").alias("user_count"))
+    per_partition = spread.groupBy("window_end", *keys, "partition").agg(F.count_distinct("user_id").alias("_users"))
+    summed = per_partition.groupBy("window_end", *keys).agg(F.sum("_users").cast("long").alias("partition_sum"))
     return total.join(summed, ["window_end", *keys], "inner")
 
 
@@ -172,13 +186,14 @@ def event_type_totals_per_course(spark: SparkSession, base_dir: str) -> DataFram
 def course_traffic_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each course's share of valid course-topic rows and the partitions it uses.
 
-    The grand total is a scalar subquery over the per-course counts (one row
-    per course), so no extra pass over the records is needed.
+    The grand total is summed over the per-course counts (one row per
+    course), so the records are read and decoded once.
     """
     per_course = _course_events(spark, base_dir).groupBy("course_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("partition").cast("long").alias("partitions")
     )
-    total = per_course.agg(F.sum("rows")).scalar()
+    # One row per course: the grand total is a window over that small table.
+    total = F.sum("rows").over(Window.partitionBy())
     return per_course.select(
         "course_id", "rows", (F.col("rows") / total).cast("double").alias("share"), "partitions"
     )

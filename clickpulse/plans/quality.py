@@ -9,6 +9,7 @@ from clickpulse.functions.payload import utf8_text
 from clickpulse.functions.time import floor_timestamp, floor_to
 from clickpulse.operators import decode
 from clickpulse.plans.tables import COURSE_RECORDS, USER_RECORDS, VIDEO_RECORDS, records
+from clickpulse.sinks.versioned import checkpointed
 
 PLAYER_ACTIONS = ("play_video", "pause_video", "seek_video", "stop_video")
 
@@ -127,6 +128,9 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     positions = valid.groupBy("timestamp", "partition", "offset", "event_time").agg(
         F.count(F.lit(1)).alias("_copies")
     ).withColumn("_minute", minute)
+    # Both the per-minute maxima and the in-minute running maxima read the
+    # positions; write them once instead of decoding twice.
+    positions = checkpointed(positions)
 
     per_minute = positions.groupBy("_minute").agg(F.max("event_time").alias("_minute_max"))
     before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
