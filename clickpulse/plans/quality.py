@@ -237,3 +237,33 @@ SELECT to_timestamp((epoch_us("timestamp") // 10000000) * 10 + 10) AS batch_end,
 FROM course_event_records
 GROUP BY 1, 2
 """
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per learner session (user, course, session_id): its span, events and distinct event types."""
+    valid = decode.decode_events(records(spark, base_dir, COURSE_RECORDS))
+    return valid.groupBy("user_id", "course_id", "session_id").agg(
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("event_type").cast("long").alias("event_types"),
+    )
+
+
+def quarantine_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined rows per arrival hour, topic, reason and field over the three topics.
+
+    Each topic is checked with the members its job needs (all five for the
+    course topic, the user id for the user topic, all but the session for
+    the video topic), so the counts are what each job's quarantine holds.
+    """
+    parts = []
+    for name, members in (
+        (COURSE_RECORDS, decode.ALL_MEMBERS),
+        (USER_RECORDS, decode.USER_MEMBERS),
+        (VIDEO_RECORDS, decode.VIDEO_MEMBERS),
+    ):
+        bad = decode.check_events(records(spark, base_dir, name), members).where(F.col("reason").isNotNull())
+        parts.append(bad.select(floor_timestamp("timestamp", "1 hour").alias("hour_start"), "topic", "reason", "field"))
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.groupBy("hour_start", "topic", "reason", "field").agg(F.count(F.lit(1)).alias("rows"))

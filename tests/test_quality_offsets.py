@@ -151,3 +151,32 @@ def test_offsets_match_model(spark, base):
         1 for v in ordered.values() for a, b in zip(sorted(v), sorted(v)[1:]) if b[1] < a[1]
     )
     assert offset_plans.offset_rewinds(spark, base).count() == rewinds
+
+
+def test_session_summary_and_quarantine_trend(spark, base):
+    sessions = collections.defaultdict(list)
+    trend = collections.Counter()
+    members = {
+        COURSE_RECORDS: brute.MEMBERS,
+        USER_RECORDS: ("user_id",),
+        VIDEO_RECORDS: ("course_id", "user_id", "event_type", "event_time"),
+    }
+    for name, needed in members.items():
+        for r in records(spark, base, name).collect():
+            typed, reason, field = brute.check(r["value"], needed)
+            if reason is not None:
+                ts = us(r["timestamp"])
+                trend[(ts - ts % 3_600_000_000, r["topic"], reason, field)] += 1
+            elif name == COURSE_RECORDS:
+                sessions[(typed["user_id"], typed["course_id"], typed["session_id"])].append(typed)
+    expected = {
+        k: (min(brute.micros_of(t["event_time"]) for t in v), max(brute.micros_of(t["event_time"]) for t in v), len(v), len({t["event_type"] for t in v}))
+        for k, v in sessions.items()
+    }
+    got = {
+        (r["user_id"], r["course_id"], r["session_id"]): (us(r["first_event_time"]), us(r["last_event_time"]), r["events"], r["event_types"])
+        for r in quality.session_summary(spark, base).collect()
+    }
+    assert got == expected
+    got_trend = {(us(r["hour_start"]), r["topic"], r["reason"], r["field"]): r["rows"] for r in quality.quarantine_trend(spark, base).collect()}
+    assert got_trend == dict(trend)
