@@ -41,6 +41,8 @@ def state_root(spark: SparkSession) -> str:
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
