@@ -180,3 +180,52 @@ def test_session_summary_and_quarantine_trend(spark, base):
     assert got == expected
     got_trend = {(us(r["hour_start"]), r["topic"], r["reason"], r["field"]): r["rows"] for r in quality.quarantine_trend(spark, base).collect()}
     assert got_trend == dict(trend)
+
+
+def test_history_totals_and_hourly_dashboard(spark, base):
+    from clickpulse.plans import metrics, playback
+
+    history = collections.defaultdict(list)
+    totals = collections.defaultdict(lambda: [0, set()])
+    hourly = collections.defaultdict(lambda: [0, set(), 0])
+    for r in records(spark, base, COURSE_RECORDS).collect():
+        typed, _, _ = brute.check(r["value"])
+        if typed is None:
+            continue
+        history[(typed["user_id"], typed["course_id"])].append(
+            (brute.micros_of(typed["event_time"]), r["partition"], r["offset"], typed["event_type"], typed["session_id"])
+        )
+        entry = totals[(typed["course_id"], typed["event_type"])]
+        entry[0] += 1
+        entry[1].add(typed["user_id"])
+        ts = us(r["timestamp"])
+        hour = hourly[(ts - ts % 3_600_000_000, typed["course_id"])]
+        hour[0] += 1
+        hour[1].add(typed["user_id"])
+    timelines = collections.defaultdict(list)
+    for r in records(spark, base, VIDEO_RECORDS).collect():
+        typed, _, _ = brute.check(r["value"], ("course_id", "user_id", "event_type", "event_time"))
+        if typed is None:
+            continue
+        ts = us(r["timestamp"])
+        timelines[(ts - ts % 3_600_000_000, typed["course_id"], typed["user_id"], r["partition"])].append(
+            (brute.epoch_second(typed["event_time"]), r["offset"], typed["event_type"])
+        )
+    for (hour, course, _, _), timeline in timelines.items():
+        hourly[(hour, course)][2] += brute.played_seconds(sorted(timeline))
+
+    got = {}
+    for row in quality.user_course_history(spark, base).collect():
+        events = [(us(e["event_time"]), e["partition"], e["offset"], e["event_type"], e["session_id"]) for e in row["events"]]
+        got[(row["user_id"], row["course_id"])] = (events, row["sessions"], us(row["first_event_time"]), us(row["last_event_time"]))
+    expected = {}
+    for key, events in history.items():
+        ordered = sorted(events)
+        expected[key] = (ordered, len({e[4] for e in events}), ordered[0][0], ordered[-1][0])
+    assert got == expected
+
+    got_totals = {(r["course_id"], r["event_type"]): (r["events"], r["learners"]) for r in metrics.event_type_totals_per_course(spark, base).collect()}
+    assert got_totals == {k: (v[0], len(v[1])) for k, v in totals.items()}
+
+    got_hourly = {(us(r["hour_start"]), r["course_id"]): (r["events"], r["learners"], r["play_time"]) for r in playback.course_activity_hourly(spark, base).collect()}
+    assert got_hourly == {k: (v[0], len(v[1]), v[2]) for k, v in hourly.items()}
