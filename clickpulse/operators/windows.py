@@ -9,7 +9,8 @@ Plans are written for large inputs:
 
 * counts are first taken per slide-sized pane and key (partial aggregation
   runs map-side), and only the small pane counts are copied into the windows
-  that cover them;
+  that cover them, after grouping each key's panes by window-length span so
+  the copies are summed before the window shuffle;
 * distinct counts deduplicate (pane, key, value) before the copy into
   windows, so a busy user costs one row per pane, not one per event.
 
@@ -94,11 +95,17 @@ def windowed_count(
     out: str = "event_count",
 ) -> DataFrame:
     """Rows per window and key; repeats count.  Pane counts are summed into windows."""
+    size_us, _, _ = _sizes(size, slide)
     panes = (
         df.select(pane_micros(time_col, slide).alias("_pane"), *keys)
         .groupBy("_pane", *keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
+    # Co-locate each key's panes of one window-length span: the copies of a
+    # pane into its windows are then summed map-side, and the window shuffle
+    # carries about two partial sums per window and key instead of one per
+    # covered pane.  Spans keep the work spread when there are few keys.
+    panes = panes.repartition(*keys, F.floor(F.col("_pane") / F.lit(size_us)))
     spread = explode_windows(panes, "_pane", size, slide)
     return spread.groupBy("window_end", *keys).agg(F.sum("_rows").cast("long").alias(out))
 
