@@ -282,8 +282,11 @@ def start_raw_backup(
     The file sink records committed files in its own log, so a retried
     micro-batch replaces its output instead of adding a second copy.
     """
+    # All lines of one 10-second batch go to one task, so each batch folder
+    # gets one file per micro-batch instead of one per task.
     writer = (
         archive_lines(stream)
+        .repartition("batch")
         .writeStream.format("text")
         .partitionBy("batch")
         .option("path", paths.table)
