@@ -92,3 +92,30 @@ def test_partition_counts_add_up(spark, small_dir):
     )
     joined = totals.join(per_partition, ["window_end", "event_type"], "full_outer")
     assert joined.where(F.col("event_count").isNull() | F.col("summed").isNull() | (F.col("event_count") != F.col("summed"))).count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from pyspark.sql import types as T
+
+    def epoch_rows(df):
+        cols = [
+            F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(
+                (
+                    epoch_rows(playback.course_activity_hourly(spark, small_dir)),
+                    epoch_rows(decoding.normalize_event_times(spark, small_dir)),
+                    epoch_rows(quality.arrival_delay_quantiles(spark, small_dir)),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1]
