@@ -115,6 +115,8 @@ def start_active_users_stream(
     watermark: str = EVENT_TIME_WATERMARK,
     available_now: bool = True,
     interval: str = "10 seconds",
+    size: str = ONE_MINUTE_EVERY_10S[0],
+    slide: str = ONE_MINUTE_EVERY_10S[1],
 ) -> list[StreamingQuery]:
     """Exact distinct users per key over 1-minute event-time windows every 10 s.
 
@@ -123,7 +125,6 @@ def start_active_users_stream(
     closes.
     """
     valid = decode.valid_events(stream, members).withWatermark("event_time", watermark)
-    size, slide = ONE_MINUTE_EVERY_10S
     per_user = valid.groupBy(F.window("event_time", size, slide), *keys, "user_id").agg(
         F.count(F.lit(1)).alias("_rows")
     )
@@ -142,6 +143,8 @@ def start_course_played_time_stream(
     watermark: str = EVENT_TIME_WATERMARK,
     available_now: bool = True,
     interval: str = "1 minute",
+    size: str = ONE_HOUR_EVERY_MINUTE[0],
+    slide: str = ONE_HOUR_EVERY_MINUTE[1],
 ) -> list[StreamingQuery]:
     """Seconds played per key over 1-hour event-time windows every minute.
 
@@ -150,7 +153,6 @@ def start_course_played_time_stream(
     summed per key by a second windowed aggregation.
     """
     video = decode.decode_video_events_timed(stream).withWatermark("event_time", watermark)
-    size, slide = ONE_HOUR_EVERY_MINUTE
     timelines = video.groupBy(F.window("event_time", size, slide), *VIEWER).agg(
         F.collect_list(F.struct("event_second", "offset", "event_type")).alias("timeline")
     )

@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from builders import T0, payload, records_df
+from clickpulse.operators.decode import ALL_MEMBERS
 from clickpulse.operators.windows import latest_per_key
 from clickpulse.plans import metrics, playback
 from clickpulse.plans.tables import COURSE_RECORDS, VIDEO_RECORDS, records
@@ -106,3 +107,46 @@ def test_store_upsert_semantics(spark, scratch):
     # The same batch delivered again gives the same table.
     store.upsert(spark.createDataFrame([("a", 1, t2)], "key string, value int, window_end timestamp"), 1)
     assert sorted((r["key"], r["value"]) for r in store.read().collect()) == [("a", 1), ("b", 5)]
+
+
+def test_replay_closes_windows_behind_the_watermark(spark, scratch):
+    # A replay made up for the test: one partition, three files arriving in
+    # order, one late record inside the watermark and a far-future record.
+    files = [
+        [(0, "a", 1, "play_video", 5), (1, "a", 1, "pause_video", 25), (2, "a", 2, "play_video", 30), (3, "a", 1, "play_video", 65)],
+        [(4, "a", 1, "pause_video", 80), (5, "a", 2, "pause_video", 50), (6, "b", 3, "pause_video", 100)],
+        [(7, "z", 9, "x", 9000)],
+    ]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    capture = os.path.join(scratch, "capture")
+    for number, rows in enumerate(files):
+        items = []
+        for offset, course, user, kind, second in rows:
+            when = (start + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S.000")
+            value = payload(course=course, user=str(user), event_type=kind, event_time=when)
+            items.append((f"{user}:{course}".encode(), value, 0, offset, offset))
+        folder = os.path.join(capture, f"file-{number}")
+        records_df(spark, items).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (1_700_000_000 + number * 100, 1_700_000_000 + number * 100))
+    users = jobs.JobPaths(os.path.join(scratch, "users"))
+    jobs.await_all(
+        event_time.start_active_users_stream(
+            staged_stream(spark, capture), users, keys=("course_id",), members=ALL_MEMBERS,
+            watermark="1 minute", size="60 seconds", slide="30 seconds",
+        )
+    )
+    played = jobs.JobPaths(os.path.join(scratch, "played"))
+    jobs.await_all(
+        event_time.start_course_played_time_stream(
+            staged_stream(spark, capture), played, keys=("course_id",), watermark="1 minute", size="60 seconds", slide="30 seconds",
+        )
+    )
+    def seconds(ts):
+        return int((ts.replace(tzinfo=dt.timezone.utc) - start).total_seconds())
+
+    got_users = {(seconds(r["window_end"]), r["course_id"]): r["user_count"] for r in spark.read.parquet(users.table).collect()}
+    got_played = {(seconds(r["window_end"]), r["course_id"]): r["play_time"] for r in spark.read.parquet(played.table).collect()}
+    expected = {(30, "a"): (1, 20), (60, "a"): (2, 40), (90, "a"): (2, 35), (120, "a"): (1, 15), (120, "b"): (1, 0), (150, "b"): (1, 0)}
+    assert got_users == {k: v[0] for k, v in expected.items()}
+    assert got_played == {k: v[1] for k, v in expected.items()}
