@@ -25,7 +25,7 @@ from clickpulse.operators import decode
 from clickpulse.operators.playback import VIEWER
 from clickpulse.operators.windows import ONE_HOUR_EVERY_MINUTE, ONE_MINUTE_EVERY_10S, windowed_count
 from clickpulse.sinks.versioned import VersionedTable
-from clickpulse.streaming.jobs import JobPaths, _trigger, played_seconds, start_quarantine
+from clickpulse.streaming.jobs import JobPaths, _trigger, played_seconds, start_quarantine, timeline_entry
 
 EVENT_TIME_WATERMARK = "10 minutes"
 
@@ -154,7 +154,7 @@ def start_course_played_time_stream(
     """
     video = decode.decode_video_events_timed(stream).withWatermark("event_time", watermark)
     timelines = video.groupBy(F.window("event_time", size, slide), *VIEWER).agg(
-        F.collect_list(F.struct("event_second", "offset", "event_type")).alias("timeline")
+        F.collect_list(timeline_entry()).alias("timeline")
     )
     viewers = timelines.select("window", *VIEWER, played_seconds(F.col("timeline")).alias("play_time"))
     totals = viewers.groupBy("window", *keys).agg(F.sum("play_time").cast("long").alias("play_time"))

@@ -148,8 +148,16 @@ def start_windowed_metric(
     return [_trigger(writer, available_now, interval).start(), start_quarantine(stream, metric.members, paths, available_now, interval)]
 
 
+def timeline_entry() -> Column:
+    """One timeline entry as kept in state: (event_second, offset, is_play).
+
+    A boolean instead of the event type keeps each state entry small.
+    """
+    return F.struct("event_second", "offset", (F.col("event_type") == PLAY).alias("is_play"))
+
+
 def played_seconds(timeline: Column) -> Column:
-    """Seconds played over an array of (event_second, offset, event_type) structs.
+    """Seconds played over an array of :func:`timeline_entry` structs.
 
     The array is sorted (by second, then offset) and each play entry adds the
     gap to the entry after it, all with higher-order functions in the JVM.
@@ -161,7 +169,7 @@ def played_seconds(timeline: Column) -> Column:
     gains = F.zip_with(
         current,
         following,
-        lambda a, b: F.when(a["event_type"] == PLAY, b["event_second"] - a["event_second"]).otherwise(F.lit(0)),
+        lambda a, b: F.when(a["is_play"], b["event_second"] - a["event_second"]).otherwise(F.lit(0)),
     )
     return F.aggregate(gains, F.lit(0).cast("long"), lambda acc, g: acc + g.cast("long"))
 
@@ -186,7 +194,7 @@ def start_course_played_time(
     spark = stream.sparkSession
     video = decode.decode_video_events(stream).withWatermark("timestamp", watermark)
     timelines = video.groupBy(F.window("timestamp", size, slide), *VIEWER).agg(
-        F.collect_list(F.struct("event_second", "offset", "event_type")).alias("timeline")
+        F.collect_list(timeline_entry()).alias("timeline")
     )
     store = LatestValueStore(spark, paths.store, ("course_id", "partition"))
     viewers = VersionedTable(spark, paths.viewers)

@@ -9,7 +9,7 @@ from builders import T0, payload, records_df
 from clickpulse.operators import decode, playback
 from clickpulse.plans import playback as playback_plans
 from clickpulse.plans.tables import VIDEO_RECORDS, records
-from clickpulse.streaming.jobs import played_seconds
+from clickpulse.streaming.jobs import played_seconds, timeline_entry
 
 UTC = dt.timezone.utc
 HOUR, MINUTE = 3_600_000_000, 60_000_000
@@ -62,7 +62,7 @@ def test_hand_worked_cases(spark):
 def test_timeline_fold_matches_lead(spark):
     video = decode.decode_video_events(case_records(spark))
     folded = video.groupBy("course_id").agg(
-        played_seconds(F.collect_list(F.struct("event_second", "offset", "event_type"))).alias("play_time")
+        played_seconds(F.collect_list(timeline_entry())).alias("play_time")
     )
     assert {r["course_id"]: r["play_time"] for r in folded.collect()} == {
         f"crs-{i:06d}": expected for i, (_, expected) in enumerate(CASES)

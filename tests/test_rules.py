@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import brute
 from clickpulse.plans import decoding, metrics, playback, quality
-from clickpulse.streaming.jobs import played_seconds
+from clickpulse.streaming.jobs import played_seconds, timeline_entry
 
 TYPES = ["play_video", "pause_video", "stop_video", "seek_video", "PLAY_VIDEO"]
 
@@ -62,7 +62,7 @@ def test_array_fold_equals_walk(spark):
         expected[viewer] = walk([(s, k) for s, _, k in ordered])
     df = spark.createDataFrame(rows, "viewer int, event_second long, offset long, event_type string")
     folded = df.groupBy("viewer").agg(
-        played_seconds(F.collect_list(F.struct("event_second", "offset", "event_type"))).alias("play_time")
+        played_seconds(F.collect_list(timeline_entry())).alias("play_time")
     )
     assert {r["viewer"]: r["play_time"] for r in folded.collect()} == expected
 
