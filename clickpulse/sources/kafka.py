@@ -64,3 +64,14 @@ def read_kafka_stream(spark: SparkSession, options: Mapping[str, str]) -> DataFr
         .load()
         .select("key", "value", "topic", "partition", "offset", "timestamp")
     )
+
+
+def resume_options(starts: DataFrame, topic: str, **kwargs) -> dict[str, str]:
+    """Reader options that resume ``topic`` at the given per-partition offsets.
+
+    ``starts`` has (partition, start_offset), e.g. from
+    :func:`clickpulse.operators.offsets.start_offsets`; it has one row per
+    topic partition, so collecting it is bounded by the partition count.
+    """
+    positions = {int(row["partition"]): int(row["start_offset"]) for row in starts.select("partition", "start_offset").collect()}
+    return kafka_options(topic, starting=positions, **kwargs)
