@@ -86,3 +86,51 @@ def test_played_time_resume(spark, base):
             newest[(c, p)] = (end, value)
     got = {(r["course_id"], r["partition"]): (us(r["window_end"]), r["play_time"]) for r in jobs.course_played_time_resume(spark, base).collect()}
     assert got == newest
+
+
+@pytest.mark.parametrize(
+    "job,history,keys,value",
+    [
+        ("active_users_job", "active_users_windows", ["partition"], "user_count"),
+        ("event_type_count_job", "event_type_count_windows", ["event_type", "partition"], "event_count"),
+        ("event_type_count_in_course_job", "event_type_count_in_course_windows", ["course_id", "event_type", "partition"], "event_count"),
+    ],
+)
+def test_job_store_is_newest_window_of_history(spark, small_dir, job, history, keys, value):
+    from clickpulse.operators.windows import latest_per_key
+    from clickpulse.plans import metrics
+
+    store = getattr(jobs, job)(spark, small_dir).select(*keys, value, "window_end")
+    expected = latest_per_key(getattr(metrics, history)(spark, small_dir), keys, value)
+    assert sorted(store.collect()) == sorted(expected.select(*keys, value, "window_end").collect())
+
+
+def test_store_merges_and_diff(spark, base):
+    from clickpulse.operators.windows import latest_per_key
+    from clickpulse.plans import playback
+    from clickpulse.plans.tables import STORED_COURSE_PLAYED_TIME
+
+    keys = ["course_id", "partition"]
+    newest = {
+        (r["course_id"], r["partition"]): (r["play_time"], r["window_end"])
+        for r in latest_per_key(playback.course_played_time_windows(spark, base), keys, "play_time").collect()
+    }
+    stored = {(r["course_id"], r["partition"]): r["play_time"] for r in table(spark, base, STORED_COURSE_PLAYED_TIME).collect()}
+    expected = dict(newest)
+    for key, value in stored.items():
+        if key not in newest:
+            expected[key] = (value, None)
+    got = {(r["course_id"], r["partition"]): (r["play_time"], r["window_end"]) for r in jobs.course_played_time_upsert(spark, base).collect()}
+    assert got == expected
+
+    def status(key):
+        if key not in stored:
+            return "new"
+        if key not in newest:
+            return "kept"
+        return "same" if stored[key] is not None and stored[key] == newest[key][0] else "changed"
+
+    diff = {(r["course_id"], r["partition"]): (r["stored_play_time"], r["new_play_time"], r["status"]) for r in jobs.snapshot_diff(spark, base).collect()}
+    assert diff == {
+        key: (stored.get(key), newest[key][0] if key in newest else None, status(key)) for key in set(stored) | set(newest)
+    }
