@@ -102,3 +102,12 @@ def test_traffic_share_and_reach(spark, base):
     assert abs(sum(v[1] for v in share.values()) - 1.0) < 1e-9
     reach = {r["course_id"]: r["approx_learners"] for r in metrics.course_reach_approx(spark, base).collect()}
     assert all(abs(reach[c] - len(u)) <= 0.2 * len(u) for c, u in learners.items())
+
+
+def test_partition_approx_counts_within_bounds(spark, base):
+    exact = {(r["window_end"], r["partition"]): r["user_count"] for r in metrics.active_users_windows(spark, base).collect()}
+    approx = {(r["window_end"], r["partition"]): r["approx_user_count"] for r in metrics.active_users_approx(spark, base).collect()}
+    assert approx.keys() == exact.keys()
+    close = sum(1 for k, v in exact.items() if abs(approx[k] - v) <= 0.1 * v)
+    assert close >= 0.95 * len(exact)
+    assert all(abs(approx[k] - v) <= 0.3 * v and approx[k] >= 1 for k, v in exact.items())
