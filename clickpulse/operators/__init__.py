@@ -1,0 +1 @@
+"""DataFrame building blocks: decoding and validation, sliding windows, played time, consumer offsets."""
