@@ -188,3 +188,15 @@ def test_course_totals_exact_under_shuffled_arrival(spark, seed):
         for r in playback.course_played_time_arrival(video, "60 minutes", "1 minute").collect()
     }
     assert got == dict(expected)
+
+
+def test_course_totals_over_partitions_match_model(spark, base):
+    timelines = collections.defaultdict(list)
+    for x in video_rows(spark, base):
+        for end in brute.window_ends(x["ts"], HOUR, MINUTE):
+            timelines[(end, x["course"], x["user"], x["part"])].append((x["sec"], x["off"], x["type"]))
+    expected = collections.Counter()
+    for (end, course, _, _), timeline in timelines.items():
+        expected[(end, course)] += brute.played_seconds(sorted(timeline))
+    got = {(us(r["window_end"]), r["course_id"]): r["play_time"] for r in playback_plans.course_played_time_total(spark, base).collect()}
+    assert got == dict(expected)
