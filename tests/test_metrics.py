@@ -111,3 +111,17 @@ def test_partition_approx_counts_within_bounds(spark, base):
     close = sum(1 for k, v in exact.items() if abs(approx[k] - v) <= 0.1 * v)
     assert close >= 0.95 * len(exact)
     assert all(abs(approx[k] - v) <= 0.3 * v and approx[k] >= 1 for k, v in exact.items())
+
+
+def test_user_topic_totals(spark, base):
+    rows = valid_rows(spark, base, USER_RECORDS, ("user_id",))
+    total, per_partition = collections.defaultdict(set), collections.defaultdict(set)
+    for typed, partition, ts in rows:
+        for end in brute.window_ends(ts, MINUTE, TEN_S):
+            total[end].add(typed["user_id"])
+            per_partition[(end, partition)].add(typed["user_id"])
+    sums = collections.Counter()
+    for (end, _), users in per_partition.items():
+        sums[end] += len(users)
+    got = {us(r["window_end"]): (r["user_count"], r["partition_sum"]) for r in metrics.active_users_total(spark, base).collect()}
+    assert got == {k: (len(v), sums[k]) for k, v in total.items()}
