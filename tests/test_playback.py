@@ -200,3 +200,16 @@ def test_course_totals_over_partitions_match_model(spark, base):
         expected[(end, course)] += brute.played_seconds(sorted(timeline))
     got = {(us(r["window_end"]), r["course_id"]): r["play_time"] for r in playback_plans.course_played_time_total(spark, base).collect()}
     assert got == dict(expected)
+
+
+def test_viewer_windows_match_model(spark, base):
+    timelines = collections.defaultdict(list)
+    for x in video_rows(spark, base):
+        for end in brute.window_ends(x["ts"], HOUR, MINUTE):
+            timelines[(end, x["course"], x["user"], x["part"])].append((x["sec"], x["off"], x["type"]))
+    expected = {k: brute.played_seconds(sorted(v)) for k, v in timelines.items()}
+    got = {
+        (us(r["window_end"]), r["course_id"], r["user_id"], r["partition"]): r["play_time"]
+        for r in playback_plans.viewer_played_time_windows(spark, base).collect()
+    }
+    assert got == expected
