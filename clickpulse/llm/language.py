@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpulse.llm.tables import corpus_table, in_slices, mapped
 
@@ -217,12 +218,22 @@ def identify(docs: DataFrame, model: Languages) -> DataFrame:
             found, score, rejected = shared.value.predict([text or "" for text in batch["text"].to_pylist()])
             yield pa.table([*batch.columns, pa.array(found, pa.string()), pa.array(score), pa.array(rejected)], [*names, "lang_pred", "lang_score", "lang_rejected"])
 
-    from pyspark.sql import types as T
-
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_rejected", T.BooleanType())]
     return mapped(docs, predict, T.StructType([*docs.schema.fields, *added]))
 
 
+def accepted(docs: DataFrame, model: Languages) -> DataFrame:
+    """The ``docs`` whose text is in one of the model's languages, with their columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in in_slices(batches, "text"):
+            _, _, rejected = shared.value.predict([text or "" for text in batch["text"].to_pylist()])
+            yield batch.filter(pa.array(~rejected))
+
+    return mapped(docs, keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = corpus_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)

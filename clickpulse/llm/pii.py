@@ -274,6 +274,19 @@ def find(docs: DataFrame, model: SpanModel) -> DataFrame:
     return mapped(docs.select("doc_id", "text"), run, f"doc_id {kind}, sure {spans}, spans {spans}, redacted string")
 
 
+def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """``docs`` with every span in ``text`` replaced by its kind, other columns as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in in_slices(batches, "text"):
+            clean = [redacted(text, all_spans(text, shared.value)[1]) if text else text for text in batch["text"].to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(clean, batch.schema.field(at).type))
+
+    return mapped(docs, run, docs.schema)
+
+
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
     """``text`` with ``<kind>`` in place of every span; of overlapping ones the first counts, up to the end of all."""
     out, end = [], 0
