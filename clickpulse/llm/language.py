@@ -31,7 +31,6 @@ BITS = 12
 #: A text is rejected when its cross-entropy (nats a character) lies this far above its language's mean.
 MARGIN = 1.2
 MIX = np.uint64(0x9E3779B97F4A7C15)
-DIRECTORY_BITS = 21
 
 
 @functools.cache
@@ -71,13 +70,15 @@ class SortedHashes:
         hashes = keys * MIX
         order = np.argsort(hashes)
         self.hashes, self.values = np.append(hashes[order], ~np.uint64(0)), values[order]
-        starts = np.arange(1 << DIRECTORY_BITS, dtype=np.uint64) << np.uint64(64 - DIRECTORY_BITS)
+        bits = max(8, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        starts = np.arange(1 << bits, dtype=np.uint64) << self.shift
         self.starts = np.searchsorted(hashes[order], starts).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Row of every key, -1 where there is none."""
         hashes = keys * MIX
-        at = self.starts[hashes >> np.uint64(64 - DIRECTORY_BITS)]
+        at = self.starts[hashes >> self.shift]
         seen = self.hashes[at]
         later = np.flatnonzero(seen < hashes)
         at[seen > hashes] = -1

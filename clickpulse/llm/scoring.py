@@ -32,7 +32,7 @@ DEPTH = 7
 CONTEXTS = 1_000_000
 #: Kinds with a model of their own; the rarest others share one.
 KINDS = 12
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 END = b"\n"
 BYTE = np.uint64(8)
 
@@ -102,8 +102,8 @@ class ContextTree:
                 values.append(np.stack([weight, (counts[1] + 0.5) / (counts.sum(axis=0) + 1)], axis=1).astype(np.float32))
         self.states = SortedHashes(np.concatenate(keys), np.concatenate(values))
 
-    def log10(self, gram: np.ndarray) -> np.ndarray:
-        """Log probability of each packed byte behind those before it."""
+    def log10(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of each packed byte behind those before it, and how many of its contexts are known."""
         byte = (gram & np.uint64(255)).astype(np.int64)
         total = np.zeros(len(gram))
         # How many contexts know the byte's bits so far; with every bit it can only fall.
@@ -116,6 +116,8 @@ class ContextTree:
                 rows = rows[known[rows] > d]
                 at = self.states.find(_state(gram[rows] >> BYTE & np.uint64((1 << 8 * d) - 1), d, node[rows]))
                 known[rows[at < 0]] = d
+                if not bit:
+                    contexts = known.copy()
                 rows, at = rows[at >= 0], at[at >= 0]
                 weight, own = self.states.values[at].T
                 one[rows] += rest[rows] * weight * own
@@ -123,35 +125,43 @@ class ContextTree:
                 last[rows] = own
             one += rest * last
             total += np.log10(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
-        return total
+        return total, contexts
 
     def score(self, texts: list[bytes], kinds: int) -> np.ndarray:
         """Log probability of each word with its blank, or of the end sign, in texts of each kind."""
         out = np.zeros((len(texts), kinds))
         if not texts:
             return out
-        found, start = grams(texts, 0)
+        found, start = grams(texts, -1)
         own = np.arange(len(found)) - np.repeat(start, np.diff(np.append(start, len(found))))
-        # Beyond a word's first bytes no context reaches back to the kind.
-        near = own < DEPTH - 1
         distinct, row = np.unique(found, return_inverse=True)
-        shift = np.zeros(len(distinct), np.uint64)
-        shift[row[near]] = (np.uint64(8) * (own[near] + 2).astype(np.uint64))
-        common = self.log10(distinct)
+        common, contexts = self.log10(distinct)
+        # The kind stands before a word's blank: only a word's first bytes reach it, and it only matters where all
+        # contexts up to the blank are known.
+        place = np.full(len(distinct), DEPTH)
+        place[row] = own
+        by_kind = np.flatnonzero((place < DEPTH - 1) & (contexts > place + 1))
+        shift = 8 * (place[by_kind] + 2).astype(np.uint64)
         for kind in range(kinds):
-            rates = common
-            if kind:
-                rates = common.copy()
-                by_kind = shift > 0
-                rates[by_kind] = self.log10(distinct[by_kind] + (np.uint64(kind) << shift[by_kind]))
+            rates = common.copy()
+            rates[by_kind], _ = self.log10(distinct[by_kind] + (np.uint64(kind + 1) << shift))
             out[:, kind] = np.add.reduceat(rates[row], start)
         return out
 
 
+def packed_places(places: np.ndarray) -> bytes:
+    """32-bit integers with all first bytes together, then all second ones and so on; this compresses well."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _counted(docs: DataFrame, kinds: int) -> DataFrame:
     """Blocks of documents: a row for each distinct word with its training count by kind, and one for each document."""
     counts = [f"n{k}" for k in range(kinds)]
-    names = ["block", "place", "hash", "word", *counts, "doc_id", "train", "places"]
+    names = ["block", "place", "word", *counts, "doc_id", "train", "places"]
 
     def run(batches):
         from pyspark import TaskContext
@@ -159,18 +169,19 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in in_slices(batches, "text", BLOCK_BYTES):
             found = words(batch["text"], fold=True)
-            distinct, first, place = np.unique(found.hash, return_index=True, return_inverse=True)
+            distinct, first, place, times = np.unique(found.hash, return_index=True, return_inverse=True, return_counts=True)
+            # Frequent words come first, so that most places are small numbers.
+            order = np.argsort(-times, kind="stable")
+            first, place = first[order], np.argsort(order)[place]
             kind = batch["kind"].to_numpy()  # -1 for texts to score only
             of_word = np.repeat(kind, found.counts)
             trained = [np.append(np.bincount(place[of_word == k], minlength=len(distinct)), (kind == k).sum()) for k in range(kinds)]
             data = found.data.tobytes().lower()
             text = [data[a:b] + b" " for a, b in zip(found.start[first].tolist(), found.end[first].tolist())] + [END]
-            hashes = np.append(distinct, np.uint64(0)).view(np.int64)
             yield pa.table(
                 {
                     "block": pa.array(np.full(len(text), block)),
                     "place": pa.array(np.arange(len(text), dtype=np.int32)),
-                    "hash": pa.array(hashes),
                     "word": pa.array(text, pa.binary()),
                     **{name: pa.array(n.astype(np.int64)) for name, n in zip(counts, trained)},
                     "doc_id": pa.nulls(len(text), batch["doc_id"].type),
@@ -178,14 +189,12 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
                     "places": pa.nulls(len(text), pa.binary()),
                 }
             ).select(names)
-            place = np.append(place, 0).astype("<u4")
-            own = [np.append(place[a:b], len(distinct)).astype("<u4").tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
+            own = [packed_places(np.append(place[a:b], len(distinct))) for a, b in zip(found.first[:-1], found.first[1:])]
             rows = batch.num_rows
             yield pa.table(
                 {
                     "block": pa.array(np.full(rows, block)),
                     "place": pa.nulls(rows, pa.int32()),
-                    "hash": pa.nulls(rows, pa.int64()),
                     "word": pa.nulls(rows, pa.binary()),
                     **{name: pa.nulls(rows, pa.int64()) for name in counts},
                     "doc_id": batch["doc_id"],
@@ -197,7 +206,7 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
 
     columns = ", ".join(f"{name} long" for name in counts)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return mapped(docs, run, f"block long, place int, hash long, word binary, {columns}, doc_id {id_type}, train boolean, places binary")
+    return mapped(docs, run, f"block long, place int, word binary, {columns}, doc_id {id_type}, train boolean, places binary")
 
 
 def fit(vocabulary: DataFrame, kinds: int, contexts: int = CONTEXTS) -> ContextTree:
@@ -248,11 +257,11 @@ def score_texts(docs: DataFrame, train: Column, kind: str | None = None) -> Data
 
     own = counted.where("place is not null")
     counts = [f"n{k}" for k in range(kinds)]
-    vocabulary = own.groupBy("hash").agg(*[F.sum(n).alias(n) for n in counts], F.first("word").alias("word"))
+    vocabulary = own.groupBy("word").agg(*[F.sum(n).alias(n) for n in counts])
     vocabulary = written(vocabulary.withColumn("n", sum(map(F.col, counts))), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    # The end sign has hash 0, so its counts are those of texts.
-    ends = vocabulary.where("hash = 0").select(*counts).first() or [0] * kinds
+    # The end sign's counts are those of texts.
+    ends = vocabulary.where(F.col("word") == F.lit(END)).select(*counts).first() or [0] * kinds
     share = np.log10((np.array(ends, float) + 0.5) / (sum(ends) + 0.5 * kinds))
     shared = docs.sparkSession.sparkContext.broadcast(fit(vocabulary, kinds))
     scores = [f"s{k}" for k in range(kinds)]
@@ -260,10 +269,10 @@ def score_texts(docs: DataFrame, train: Column, kind: str | None = None) -> Data
     def rate(batches):
         for batch in in_slices(batches, "word", 8 << 20):
             found = shared.value.score(batch["word"].to_pylist(), kinds).astype(np.float32)
-            yield pa.table([batch["hash"], batch["n"], *[pa.array(found[:, k].copy()) for k in range(kinds)]], ["hash", "total", *scores])
+            yield pa.table([batch["word"], batch["n"], *[pa.array(found[:, k].copy()) for k in range(kinds)]], ["word", "total", *scores])
 
-    rated = mapped(vocabulary.select("hash", "n", "word"), rate, "hash long, total long, " + ", ".join(f"{x} float" for x in scores))
-    known = own.select(F.col("block").alias("of_block"), "place", "hash").join(rated, "hash").drop("hash")
+    rated = mapped(vocabulary.select("word", "n").repartitionByRange("word"), rate, "word binary, total long, " + ", ".join(f"{x} float" for x in scores))
+    known = own.select(F.col("block").alias("of_block"), "place", "word").join(rated, "word").drop("word")
 
     def total(texts: pa.Table, known: pa.Table) -> pa.Table:
         order = np.argsort(known["place"].to_numpy())
@@ -272,7 +281,7 @@ def score_texts(docs: DataFrame, train: Column, kind: str | None = None) -> Data
         by_kind = np.stack([known[x].to_numpy()[order] for x in scores], axis=1).astype(float)
         rows = []
         for places in texts["places"].to_pylist():
-            places = np.frombuffer(places, "<u4")
+            places = unpacked_places(places)
             each = share + by_kind[places].sum(axis=0)
             score = each.max() + np.log10((10.0 ** (each - each.max())).sum())
             rows.append((len(places), int((seen[places] > 0).sum()), tokens, float(base[places].sum()), float(score)))
