@@ -47,20 +47,28 @@ def _word_ids(path: str) -> tuple[object, dict[bytes, bytes]]:
 def encode(texts: Sequence[bytes], path: str) -> list[bytes]:
     """Token ids of UTF-8 texts, as 32-bit little-endian integers.
 
-    The vocabulary drops white space and never joins characters across it, so
-    a text's ids are those of its words, and each distinct word is encoded once.
+    The vocabulary is in lower case, drops white space and never joins characters
+    across it, so a text's ids are those of its words, and each distinct word is
+    encoded once.  Points and commas behind a word are units of their own.
     """
     tokenizer, known = _word_ids(path)
-    split = [text.split() for text in texts]
+    # Special tokens are matched before the case is folded.
+    split = [(text if b"<|" in text else text.lower()).split() for text in texts]
     new = set()
     for words in split:
         new.update(words)
     if len(known) > KNOWN_WORDS:
         known.clear()
-    fresh = [word for word in new if word not in known]
-    encoded = tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in fresh], add_special_tokens=False)
-    for word, found in zip(fresh, encoded):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+    parts = {}
+    for word in new - known.keys():
+        stem = word.rstrip(b".,")
+        parts[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() and len(stem) < len(word) else (word,)
+    fresh = [part for part in {part for both in parts.values() for part in both} if part not in known]
+    encoded = tokenizer.encode_batch_fast([part.decode("utf-8", "replace") for part in fresh], add_special_tokens=False)
+    for part, found in zip(fresh, encoded):
+        known[part] = np.array(found.ids, "<u4").tobytes()
+    for word, both in parts.items():
+        known[word] = b"".join(map(known.__getitem__, both))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

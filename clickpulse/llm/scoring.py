@@ -223,11 +223,19 @@ def fit(vocabulary: DataFrame, kinds: int, contexts: int = CONTEXTS) -> ContextT
                     yield pa.table([pa.array(distinct.view(np.int64)), pa.array(np.bincount(row, n).astype(np.int64))], ["gram", "n"])
 
     trained = vocabulary.where("n > 0").select("word", *[f"n{k}" for k in range(kinds)])
-    deepest = mapped(trained, count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    masks = F.array(*[F.lit((1 << 8 * (d + 1)) - 1 if d < 7 else -1).cast("long") for d in range(DEPTH + 1)])
-    levels = deepest.select(F.posexplode(masks).alias("depth", "mask"), "gram", "n")
-    levels = levels.groupBy("depth", F.col("gram").bitwiseAND(F.col("mask")).alias("gram")).agg(F.sum("n").alias("n"))
-    levels = written(levels, "contexts")
+    def shorten(batches):
+        found = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("n", pa.int64())]))
+        gram, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+        for depth in range(DEPTH, -1, -1):
+            gram, row = np.unique(gram & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            n = np.bincount(row, n, len(gram)).astype(np.int64)
+            yield pa.table([pa.array(np.full(len(gram), depth, np.int32)), pa.array(gram.view(np.int64)), pa.array(n)], ["depth", "gram", "n"])
+
+    # A task gets all bytes behind the same two, so it can sum every longer context; the two shortest are summed after it.
+    near = mapped(trained, count, "gram long, n long").repartition(F.col("gram").bitwiseAND(0xFFFFFF))
+    levels = written(mapped(near, shorten, "depth int, gram long, n long"), "contexts")
+    short = levels.where("depth < 2").groupBy("depth", "gram").agg(F.sum("n").alias("n"))
+    levels = levels.where("depth >= 2").union(short)
     # The smallest power of two that leaves few enough.
     sizes = dict(levels.groupBy(F.floor(F.log2("n")).alias("size")).count().collect())
     least = 0
