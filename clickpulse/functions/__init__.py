@@ -1,31 +1 @@
 """Column expressions shared by every job: all built-in Spark functions, no UDFs."""
-
-from clickpulse.functions.payload import (
-    MEMBERS,
-    json_object,
-    member_kind,
-    member_string,
-    utf8_text,
-)
-from clickpulse.functions.values import (
-    epoch_second,
-    event_time_value,
-    stable_event_id,
-    user_id_value,
-)
-from clickpulse.functions.time import floor_timestamp, floor_to, timestamp_of_micros
-
-__all__ = [
-    "MEMBERS",
-    "epoch_second",
-    "event_time_value",
-    "floor_timestamp",
-    "floor_to",
-    "json_object",
-    "member_kind",
-    "member_string",
-    "stable_event_id",
-    "timestamp_of_micros",
-    "user_id_value",
-    "utf8_text",
-]

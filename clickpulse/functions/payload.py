@@ -4,9 +4,10 @@ Payloads are decoded with Spark's variant JSON parser, which runs inside the
 JVM, keeps JSON types (so ``"7"`` and ``7`` stay distinguishable) and, with
 ``spark.sql.variant.allowDuplicateKeys`` on, lets the last of a repeated
 member win.  The parser alone ignores text after the first value, so the
-payload is parsed inside a two-element array closed by a sentinel string: the
+payload is parsed inside a two-element array closed by a hash of the text: the
 text is one JSON value exactly when the array has the payload at index 0 and
-the sentinel at index 1 and nothing else.
+the hash at index 1 and nothing else.  No text can hold its own hash, so none
+can close the array early.
 """
 
 from __future__ import annotations
@@ -17,11 +18,6 @@ from pyspark.sql import functions as F
 # The five payload members every event carries, in the order they are checked.
 MEMBERS = ("course_id", "user_id", "session_id", "event_type", "event_time")
 
-# Sentinel closing the wrapper array; written as a JSON escape so the decoded
-# value starts with U+0000, which a producer cannot send unescaped.
-_SENTINEL_JSON = "\\u0000end-of-payload"
-_SENTINEL = "\u0000end-of-payload"
-
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -29,7 +25,7 @@ def enable_last_member_wins(spark: SparkSession) -> None:
     """Make the JSON parser keep the last value of a repeated member.
 
     The setting is read when a plan is built, so call this before building
-    any plan that uses :func:`json_object`.
+    any plan that parses payloads.
     """
     if spark.conf.get(DUPLICATE_KEYS_CONF, "false") != "true":
         spark.conf.set(DUPLICATE_KEYS_CONF, "true")
@@ -42,13 +38,11 @@ def utf8_text(binary: Column | str) -> Column:
 
 
 def parse_wrapped(text: Column) -> Column:
-    """The payload parsed inside the sentinel-closed array (VARIANT, null if not JSON)."""
-    return F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL_JSON + '"]'))
-    )
+    """The payload parsed inside the hash-closed array (VARIANT, null if not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), F.sha2(text, 256), F.lit('"]')))
 
 
-def members_struct(wrapped: Column, members=MEMBERS) -> Column:
+def members_struct(wrapped: Column, text: Column, members=MEMBERS) -> Column:
     """The named members of a :func:`parse_wrapped` payload as a struct of VARIANTs.
 
     Null unless the text is exactly one JSON object with only JSON white space
@@ -56,30 +50,12 @@ def members_struct(wrapped: Column, members=MEMBERS) -> Column:
     """
     fields = ", ".join(f"{name}: variant" for name in members)
     obj = F.try_variant_get(wrapped, "$[0]", f"struct<{fields}>")
-    single = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & F.try_variant_get(
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == F.sha2(text, 256)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(single, obj)
 
 
-def json_object(text: Column) -> tuple[Column, Column]:
-    """Parse ``text`` strictly as one JSON object.
-
-    Returns ``(obj, ok)``: ``obj`` is the object as a VARIANT (null unless
-    ``ok``), ``ok`` is true when the text is exactly one JSON object with only
-    JSON white space around it.  A null text gives ``ok`` false.
-    """
-    wrapped = parse_wrapped(text)
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    ok = (
-        F.try_variant_get(wrapped, "$[0]", "struct<>").isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    ok = F.coalesce(ok, F.lit(False))
-    return F.when(ok, first), ok
-
-
 def variant_kind(value: Column) -> Column:
     """'absent' (SQL null), 'string' or 'other' (number, bool, null, object, array)."""
     return (
@@ -92,14 +68,3 @@ def variant_kind(value: Column) -> Column:
 def variant_string(value: Column, kind: Column) -> Column:
     """The unescaped string of a variant whose kind is 'string', else null."""
     return F.when(kind == "string", F.try_variant_get(value, "$", "string"))
-
-
-def member_kind(obj: Column, name: str) -> Column:
-    """'absent', 'string' or 'other' for a member of a VARIANT object."""
-    return variant_kind(F.try_variant_get(obj, f"$.{name}", "variant"))
-
-
-def member_string(obj: Column, name: str) -> Column:
-    """The unescaped string value of a member, or null if absent or not a JSON string."""
-    value = F.try_variant_get(obj, f"$.{name}", "variant")
-    return variant_string(value, variant_kind(value))

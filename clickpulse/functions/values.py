@@ -27,7 +27,7 @@ def _decimal_digit_table() -> tuple[str, str]:
 _DIGITS_FROM, _DIGITS_TO = _decimal_digit_table()
 
 # Optional sign and ASCII digits, nothing else (after digit translation).
-_USER_ID_SHAPE = r"^[+-]?[0-9]+$"
+_USER_ID_SHAPE = r"^[+-]?[0-9]+\z"
 
 # Event time: local date-time with optional seconds and 1-9 fraction digits,
 # then an optional offset (Z, z, +hh:mm or -hh:mm, optionally :ss) and an
@@ -35,7 +35,7 @@ _USER_ID_SHAPE = r"^[+-]?[0-9]+$"
 # shape and then ignored.
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d\d-\d\d[Tt]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?)"
-    r"(?:(?:[Zz]|[+-]\d\d:\d\d(?::\d\d)?)(?:\[[^\]]+\])?)?$"
+    r"(?:(?:[Zz]|[+-]\d\d:\d\d(?::\d\d)?)(?:\[[^\]]+\])?)?\z"
 )
 
 

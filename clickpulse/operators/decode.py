@@ -56,7 +56,7 @@ def parse_payload(records: DataFrame, members: Sequence[str] = MEMBERS) -> DataF
     base = [F.col(c) for c in records.columns]
     staged = records.select(*base, utf8_text("value").alias("value_text"))
     staged = staged.select("*", parse_wrapped(F.coalesce(F.col("value_text"), F.lit(""))).alias("_wrapped"))
-    staged = staged.select("*", members_struct(F.col("_wrapped"), members).alias("_members")).drop("_wrapped")
+    staged = staged.select("*", members_struct(F.col("_wrapped"), F.coalesce(F.col("value_text"), F.lit("")), members).alias("_members")).drop("_wrapped")
     staged = staged.select(
         "*",
         F.col("_members").isNotNull().alias("json_ok"),

@@ -125,7 +125,7 @@ def resume_positions(spark: SparkSession, base_dir: str, preset: JobPreset, topi
     """(partition, start_offset) where ``preset`` resumes in each partition of its topic."""
     commits = table(spark, base_dir, COMMITTED_OFFSETS)
     bounds = offsets.partition_bounds(
-        records(spark, base_dir, topic_table, spread=False).select("topic", "partition", "offset")
+        records(spark, base_dir, topic_table).select("topic", "partition", "offset")
     )
     wanted = offsets.job_positions(spark, [(preset.group_id, preset.topic, preset.reset)])
     return offsets.start_offsets(commits, bounds, wanted).select("partition", "start_offset")
@@ -150,7 +150,7 @@ def raw_backup_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     :func:`clickpulse.streaming.jobs.start_raw_backup`.
     """
     starts = resume_positions(spark, base_dir, RAW_BACKUP, COURSE_RECORDS)
-    resumed = offsets.from_positions(records(spark, base_dir, COURSE_RECORDS, spread=False), starts)
+    resumed = offsets.from_positions(records(spark, base_dir, COURSE_RECORDS), starts)
     lines = jobs.archive_lines(resumed, "partition", "offset")
     return lines.select(
         "partition", "offset", F.timestamp_seconds("batch").alias("batch_end"), F.col("value").alias("line")

@@ -13,7 +13,7 @@ def _bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offset range of every partition of the three topics."""
     bounds = None
     for name in (COURSE_RECORDS, USER_RECORDS, VIDEO_RECORDS):
-        part = offsets.partition_bounds(records(spark, base_dir, name, spread=False).select("topic", "partition", "offset"))
+        part = offsets.partition_bounds(records(spark, base_dir, name).select("topic", "partition", "offset"))
         bounds = part if bounds is None else bounds.unionByName(part)
     return bounds
 

@@ -44,7 +44,7 @@ def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positions (topic, partition, offset) held more than once, over the three topics."""
     positions = None
     for name in (COURSE_RECORDS, USER_RECORDS, VIDEO_RECORDS):
-        part = records(spark, base_dir, name, spread=False).select("topic", "partition", "offset")
+        part = records(spark, base_dir, name).select("topic", "partition", "offset")
         positions = part if positions is None else positions.unionByName(part)
     counted = positions.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
@@ -52,7 +52,7 @@ def redelivered_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each course-topic message once: copies at the same position are dropped."""
-    raw = records(spark, base_dir, COURSE_RECORDS, spread=False)
+    raw = records(spark, base_dir, COURSE_RECORDS)
     return raw.dropDuplicates(["topic", "partition", "offset"])
 
 
@@ -63,7 +63,7 @@ def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     position counted once; only the few groups that repeat fetch their bytes
     back, so payloads are never shuffled wholesale.
     """
-    raw = records(spark, base_dir, COURSE_RECORDS, spread=False)
+    raw = records(spark, base_dir, COURSE_RECORDS)
     digested = raw.select(
         F.sha2("key", 256).alias("_kd"),
         F.sha2("value", 256).alias("_vd"),
@@ -96,7 +96,7 @@ def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def records_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, messages, offset range and bytes per 10-second arrival batch and partition."""
-    raw = records(spark, base_dir, COURSE_RECORDS, spread=False)
+    raw = records(spark, base_dir, COURSE_RECORDS)
     batch_end = F.timestamp_micros(floor_to(F.unix_micros("timestamp"), 10_000_000) + F.lit(10_000_000))
     sized = raw.select(
         batch_end.alias("batch_end"),

@@ -40,13 +40,6 @@ def merge_latest(
     return best.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
-def newest_per_key(history: DataFrame, keys: Sequence[str], order_col: str = "window_end") -> DataFrame:
-    """One row per key: the one with the largest ``order_col``."""
-    values = [c for c in history.columns if c not in keys]
-    best = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_row"))
-    return best.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
-
-
 class LatestValueStore:
     """A latest-value table kept as versioned Parquet snapshots."""
 

@@ -11,10 +11,10 @@ Hadoop-compatible store shared by the cluster.
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG = logging.getLogger(__name__)
 
@@ -36,8 +36,9 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local session, a temporary folder is
-    created and registered as the checkpoint folder.
+    Only when neither is set, as in a local session, a folder in the user's
+    home on Hadoop's default file system is registered as the checkpoint
+    folder; on a cluster all executors share it.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
@@ -47,9 +48,10 @@ def state_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="clickpulse-state-")
-    LOG.warning("spark.checkpoint.dir is not set; using local folder %s", local)
-    spark.sparkContext.setCheckpointDir(local)
+    fs, _ = _fs(spark, ".")
+    home = f"{fs.getHomeDirectory()}/clickpulse-state"
+    LOG.warning("spark.checkpoint.dir is not set; using %s", home)
+    spark.sparkContext.setCheckpointDir(home)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
@@ -64,6 +66,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{_VERSION_PREFIX}{version:020d}"
@@ -98,8 +101,31 @@ class VersionedTable:
         """Write ``df`` as ``version``, replacing an unfinished or earlier attempt."""
         target = self.version_path(version)
         df.write.mode("overwrite").parquet(target)
+        if version not in self._written:
+            self._written.append(version)
         return target
 
+    def drop_superseded(self, keep: int = 3) -> None:
+        """Delete versions that this object wrote, but for the newest ``keep``."""
+        for version in self._written[:-keep]:
+            fs, hpath = _fs(self.spark, self.version_path(version))
+            fs.delete(hpath, True)
+        self._written = self._written[-keep:]
+
+    def first_version(self, checkpoint: str) -> int:
+        """The number that batch 0 of the query at ``checkpoint`` writes.
+
+        It lies above all that the table holds when the checkpoint is new, and is
+        kept in the checkpoint, so that a restarted query goes on counting.
+        """
+        kept = f"{checkpoint}/first-version"
+        if not path_exists(self.spark, f"{kept}/_SUCCESS"):
+            fs, hpath = _fs(self.spark, self.path)
+            names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+            numbers = [int(n.partition("=")[2]) for n in names if n.partition("=")[2].isdigit()]
+            self.spark.range(1).select(F.lit(max(numbers, default=-1) + 1).cast("long").alias("first")).write.mode("overwrite").parquet(kept)
+        return self.spark.read.parquet(kept).first()[0]
+
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1

@@ -19,7 +19,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 BOOTSTRAP_ENV = "KAFKA_BOOTSTRAP_SERVERS"
-DEFAULT_BOOTSTRAP = "kafka1:9092"
 
 
 def kafka_options(
@@ -32,10 +31,11 @@ def kafka_options(
     """Reader options for one topic.
 
     ``starting`` is ``"earliest"``, ``"latest"`` or a mapping partition ->
-    first offset to read (a resumed position).  The broker list falls back to
-    the ``KAFKA_BOOTSTRAP_SERVERS`` environment variable.
+    first offset to read (a resumed position).  The broker list comes from
+    ``bootstrap_servers`` or the ``KAFKA_BOOTSTRAP_SERVERS`` environment variable.  Offsets that the
+    broker no longer has stop the query; they are never skipped.
     """
-    servers = bootstrap_servers or os.environ.get(BOOTSTRAP_ENV, DEFAULT_BOOTSTRAP)
+    servers = bootstrap_servers or os.environ[BOOTSTRAP_ENV]
     if isinstance(starting, str):
         start = starting
     else:
@@ -44,7 +44,6 @@ def kafka_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": start,
-        "failOnDataLoss": "false",
         "includeHeaders": "false",
     }
     if max_offsets_per_trigger:

@@ -33,33 +33,9 @@ RECORD_SCHEMA = T.StructType(
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def read_records(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """A captured record table (Parquet file or folder) as a batch DataFrame.
-
-    Decoding JSON is the costly step of every job.  A capture stored as a few
-    large row groups yields fewer scan tasks than the cluster has cores; with
-    ``spread`` such an input is spread over the default parallelism.  A large capture already has more splits than cores and is
-    left as it is, so no shuffle is added at scale.
-    """
-    records = spark.read.schema(RECORD_SCHEMA).parquet(path)
-    if spread:
-        records = spread_small_input(records)
-    return records
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism if it has fewer partitions.
-
-    Rows are hashed on their message position (partition, offset), which is
-    nearly unique, so the split is even and the same on a retry without the
-    local sort a round-robin split needs for that.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if {"partition", "offset"} <= set(df.columns):
-        return df.repartition(target, "partition", "offset")
-    return df.repartition(target)
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """A captured record table (Parquet file or folder) as a batch DataFrame."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def _split_file_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -83,8 +59,10 @@ def read_record_stream(
     Kafka.
     """
     folder, name = _split_file_path(spark, path)
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-    if name is not None:
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if name is None:
+        reader = reader.option("recursiveFileLookup", "true")
+    else:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -106,10 +84,3 @@ def envelope(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
     )
-
-
-def with_text(records: DataFrame) -> DataFrame:
-    """Records plus ``key_text`` and ``value_text`` (UTF-8 with U+FFFD repair)."""
-    return records.withColumn("key_text", utf8_text("key")).withColumn(
-        "value_text", F.coalesce(utf8_text("value"), F.lit(""))
-    )

@@ -7,19 +7,20 @@ checkpoint per query, and every sink is idempotent per micro-batch, so a job
 that is stopped or loses executors resumes without losing or recounting
 records.
 
-Metric jobs keep sliding-window aggregates in Spark's state store (update
-mode) and upsert each micro-batch's changed windows into a latest-value
-table, so after any prefix of the input the table holds each key's newest
-window.  The arrival ``timestamp`` drives the windows and a watermark bounds
-the state.
+Metric jobs keep the rows of each key's newest slide-sized pane, which are all
+that its newest window holds, and write the metric of those windows as a new
+version of a latest-value table.  There is no watermark: records may arrive in
+any order across partitions and batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,12 +28,9 @@ from clickpulse.functions.payload import utf8_text
 from clickpulse.functions.values import stable_event_id
 from clickpulse.operators import decode
 from clickpulse.operators.playback import PLAY, VIEWER
-from clickpulse.sinks.store import LatestValueStore, merge_latest
+from clickpulse.operators.windows import duration_us
 from clickpulse.sinks.versioned import VersionedTable
 
-ARRIVAL_WATERMARK = "10 minutes"
-
-
 @dataclass(frozen=True)
 class JobPaths:
     """Where one job keeps its checkpoints and tables."""
@@ -56,8 +54,8 @@ class JobPaths:
         return f"{self.root}/quarantine"
 
     @property
-    def viewers(self) -> str:
-        return f"{self.root}/viewers"
+    def panes(self) -> str:
+        return f"{self.root}/panes"
 
     @property
     def table(self) -> str:
@@ -82,72 +80,6 @@ def start_quarantine(
     return _trigger(writer, available_now, interval).start()
 
 
-def _upsert_batches(store: LatestValueStore, shape: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(shape(batch), batch_id)
-
-    return write
-
-
-@dataclass(frozen=True)
-class WindowedMetric:
-    """A sliding-window metric kept per key as its newest window's value."""
-
-    members: Sequence[str]
-    keys: Sequence[str]
-    size: str
-    slide: str
-    value: str
-    aggregate: Callable[[], Column]
-    extra: Sequence[tuple[str, int]] = ()  # constant columns written with each row
-
-
-ACTIVE_USERS = WindowedMetric(
-    decode.USER_MEMBERS, ("partition",), "1 minute", "10 seconds", "user_count",
-    lambda: F.size(F.collect_set("user_id")).cast("long"), (("tof", 1),),
-)
-ACTIVE_USERS_IN_COURSE = WindowedMetric(
-    decode.ALL_MEMBERS, ("course_id", "partition"), "1 minute", "10 seconds", "user_count",
-    lambda: F.size(F.collect_set("user_id")).cast("long"),
-)
-EVENT_TYPE_COUNT = WindowedMetric(
-    decode.ALL_MEMBERS, ("event_type", "partition"), "60 minutes", "1 minute", "event_count",
-    lambda: F.count(F.lit(1)).cast("long"),
-)
-EVENT_TYPE_COUNT_IN_COURSE = WindowedMetric(
-    decode.ALL_MEMBERS, ("course_id", "event_type", "partition"), "60 minutes", "1 minute", "event_count",
-    lambda: F.count(F.lit(1)).cast("long"),
-)
-
-
-def start_windowed_metric(
-    stream: DataFrame,
-    metric: WindowedMetric,
-    paths: JobPaths,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-    watermark: str = ARRIVAL_WATERMARK,
-) -> list[StreamingQuery]:
-    """Start the metric query and its quarantine; returns both queries."""
-    spark = stream.sparkSession
-    valid = decode.valid_events(stream, metric.members).withWatermark("timestamp", watermark)
-    windowed = valid.groupBy(F.window("timestamp", metric.size, metric.slide), *metric.keys).agg(
-        metric.aggregate().alias(metric.value)
-    )
-    store = LatestValueStore(spark, paths.store, metric.keys)
-
-    def shape(batch: DataFrame) -> DataFrame:
-        extras = [F.lit(value).alias(name) for name, value in metric.extra]
-        return batch.select(*extras, *metric.keys, metric.value, F.col("window.end").alias("window_end"))
-
-    writer = (
-        windowed.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_upsert_batches(store, shape))
-    )
-    return [_trigger(writer, available_now, interval).start(), start_quarantine(stream, metric.members, paths, available_now, interval)]
-
-
 def timeline_entry() -> Column:
     """One timeline entry as kept in state: (event_second, offset, is_play).
 
@@ -174,59 +106,125 @@ def played_seconds(timeline: Column) -> Column:
     return F.aggregate(gains, F.lit(0).cast("long"), lambda acc, g: acc + g.cast("long"))
 
 
-def start_course_played_time(
-    stream: DataFrame,
-    paths: JobPaths,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-    watermark: str = ARRIVAL_WATERMARK,
-    size: str = "60 minutes",
-    slide: str = "1 minute",
-    retain: str = "2 hours",
+@dataclass(frozen=True)
+class WindowedMetric:
+    """A sliding-window metric kept per key as its newest window's value.
+
+    A key's newest window starts with the last slide-sized pane that has rows of
+    the key, so it holds that pane's rows only.  ``condense`` reduces the rows of
+    panes and can be applied again after more rows are added; ``total`` turns them
+    into one value for each key.
+    """
+
+    members: Sequence[str]
+    keys: Sequence[str]
+    size: str
+    slide: str
+    value: str
+    condense: Callable[[DataFrame, Sequence[str]], DataFrame]
+    total: Callable[[DataFrame, Sequence[str]], DataFrame]
+    extra: Sequence[tuple[str, int]] = ()  # constant columns written with each row
+    decode: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _users(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, "_pane", "user_id").distinct()
+
+
+def _rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counted = F.col("_rows") if "_rows" in rows.columns else F.lit(1)
+    return rows.groupBy(*keys, "_pane").agg(F.sum(counted).alias("_rows"))
+
+
+def _actions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*VIEWER, "_pane", "event_second", "offset", "event_type")
+
+
+def _played(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    following = F.lead("event_second").over(Window.partitionBy(*VIEWER).orderBy("event_second", "offset"))
+    gain = F.when(F.col("event_type") == PLAY, F.coalesce(following - F.col("event_second"), F.lit(0))).otherwise(0)
+    return rows.withColumn("_gain", gain).groupBy(*keys, "_pane").agg(F.sum("_gain").cast("long").alias("play_time"))
+
+
+def _user_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, "_pane").agg(F.count("*").alias("user_count"))
+
+
+def _event_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumnRenamed("_rows", "event_count")
+
+
+ACTIVE_USERS = WindowedMetric(
+    decode.USER_MEMBERS, ("partition",), "1 minute", "10 seconds", "user_count", _users, _user_count, (("tof", 1),)
+)
+ACTIVE_USERS_IN_COURSE = WindowedMetric(
+    decode.ALL_MEMBERS, ("course_id", "partition"), "1 minute", "10 seconds", "user_count", _users, _user_count
+)
+EVENT_TYPE_COUNT = WindowedMetric(
+    decode.ALL_MEMBERS, ("event_type", "partition"), "60 minutes", "1 minute", "event_count", _rows, _event_count
+)
+EVENT_TYPE_COUNT_IN_COURSE = WindowedMetric(
+    decode.ALL_MEMBERS, ("course_id", "event_type", "partition"), "60 minutes", "1 minute", "event_count", _rows, _event_count
+)
+COURSE_PLAYED_TIME = WindowedMetric(
+    decode.VIDEO_MEMBERS, ("course_id", "partition"), "60 minutes", "1 minute", "play_time", _actions, _played,
+    decode=decode.decode_video_events,
+)
+
+
+def _newest_panes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in the newest pane of their key."""
+    newest = rows.groupBy(*keys).agg(F.max("_pane").alias("_newest"))
+    same = [rows[key].eqNullSafe(newest[key]) for key in keys]
+    joined = rows.join(newest, reduce(and_, same) & (rows["_pane"] == newest["_newest"]), "left_semi")
+    return joined
+
+
+def start_windowed_metric(
+    stream: DataFrame, metric: WindowedMetric, paths: JobPaths, available_now: bool = True, interval: str = "10 seconds"
 ) -> list[StreamingQuery]:
-    """The played-time job: per-viewer timelines in state, course totals per batch.
+    """Start a metric job: one query for the metric and its quarantine.
 
-    The state store holds each (window, viewer) timeline; every micro-batch
-    emits the timelines it changed, their seconds replace the viewer's value
-    in a small table of recent windows, and the changed (window, course,
-    partition) totals are re-summed from it and upserted into the store.
+    Each micro-batch adds its rows to those of every key's newest pane: a newer
+    pane replaces it, the same pane grows, an older one changes nothing.  So the
+    result does not depend on how records are split into batches or in which order
+    the partitions are read, and nothing is dropped for being late.
     """
     spark = stream.sparkSession
-    video = decode.decode_video_events(stream).withWatermark("timestamp", watermark)
-    timelines = video.groupBy(F.window("timestamp", size, slide), *VIEWER).agg(
-        F.collect_list(timeline_entry()).alias("timeline")
-    )
-    store = LatestValueStore(spark, paths.store, ("course_id", "partition"))
-    viewers = VersionedTable(spark, paths.viewers)
-    retain_expr = F.expr(f"INTERVAL {retain}")
+    panes, store = VersionedTable(spark, paths.panes), VersionedTable(spark, paths.store)
+    first = store.first_version(paths.checkpoint)
+    slide = duration_us(metric.slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            F.col("window.end").alias("window_end"), *VIEWER, played_seconds(F.col("timeline")).alias("play_time")
-        ).cache()
+        version = first + batch_id
+        batch = batch.persist()
         try:
-            merged = merge_latest(viewers.read(before=batch_id), changed, ["window_end", *VIEWER], "window_end")
-            merged = merged.cache()
-            touched = changed.select("window_end", "course_id", "partition").distinct()
-            totals = merged.join(touched, ["window_end", "course_id", "partition"], "left_semi").groupBy(
-                "window_end", "course_id", "partition"
-            ).agg(F.sum("play_time").cast("long").alias("play_time"))
-            store.upsert(totals.select("course_id", "partition", "play_time", "window_end"), batch_id)
-            newest = merged.agg(F.max("window_end")).first()[0]
-            if newest is not None:
-                # Windows this far behind the newest one are past the watermark
-                # and can no longer change, so the next batch does not need them.
-                merged = merged.where(F.col("window_end") > F.lit(newest) - retain_expr)
-            viewers.write(merged, batch_id)
-            merged.unpersist()
+            bad = decode.invalid_events(batch, metric.members)
+            bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={version}")
+            valid = metric.decode(batch) if metric.decode else decode.valid_events(batch, metric.members)
+            rows = metric.condense(valid.withColumn("_pane", F.floor(F.unix_micros("timestamp") / slide).cast("long")), metric.keys)
+            stored = panes.read(before=version)
+            if stored is not None:
+                rows = metric.condense(stored.unionByName(rows), metric.keys)
+            panes.write(_newest_panes(rows, metric.keys), version)
         finally:
-            changed.unpersist()
+            batch.unpersist()
+        end = F.timestamp_micros(F.col("_pane") * slide + duration_us(metric.size))
+        extras = [F.lit(value).alias(name) for name, value in metric.extra]
+        totals = metric.total(panes.read(version), metric.keys)
+        store.write(totals.select(*extras, *metric.keys, metric.value, end.alias("window_end")), version)
+        for table in (panes, store):
+            table.drop_superseded()
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    return [_trigger(writer, available_now, interval).start()]
+
 
-    writer = timelines.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(write)
-    return [
-        _trigger(writer, available_now, interval).start(),
-        start_quarantine(stream, decode.VIDEO_MEMBERS, paths, available_now, interval),
-    ]
+def start_course_played_time(
+    stream: DataFrame, paths: JobPaths, available_now: bool = True, interval: str = "10 seconds"
+) -> list[StreamingQuery]:
+    """The played-time job: seconds of video played in each course's newest window."""
+    return start_windowed_metric(stream, COURSE_PLAYED_TIME, paths, available_now, interval)
 
 
 def start_event_log(
@@ -238,11 +236,14 @@ def start_event_log(
 ) -> StreamingQuery:
     """Append every valid event, typed and with an id, to the event table.
 
-    Each micro-batch becomes one folder named by its batch id and is replaced
-    if the batch is retried.  Ids are random UUIDs, or with ``stable_ids``
+    Each micro-batch becomes one folder with a number of its own, also under a new
+    checkpoint, and is replaced if the batch is retried.  Ids are random UUIDs, or with ``stable_ids``
     derived from the message position so a replayed message keeps its id.
     """
+    first = VersionedTable(stream.sparkSession, paths.table).first_version(paths.checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first
         checked = decode.check_events(batch, decode.ALL_MEMBERS, keep_text=True).cache()
         try:
             valid = checked.where(F.col("reason").isNull())

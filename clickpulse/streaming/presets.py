@@ -11,8 +11,6 @@ from dataclasses import dataclass
 
 from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC
 
-# Keyspace holding every table the jobs write.
-KEYSPACE = "story"
 
 
 @dataclass(frozen=True)

@@ -16,9 +16,9 @@ MEMBERS = ("course_id", "user_id", "session_id", "event_type", "event_time")
 
 _TIME = re.compile(
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
-    r"(?:(?:[Zz]|[+-][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)(?:\[[^\]]+\])?)?$"
+    r"(?:(?:[Zz]|[+-][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)(?:\[[^\]]+\])?)?\Z"
 )
-_USER = re.compile(r"^[+-]?\d+$")
+_USER = re.compile(r"^[+-]?\d+\Z")
 
 
 def _reject_constant(name):

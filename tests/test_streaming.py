@@ -15,7 +15,7 @@ from clickpulse.streaming import event_time, jobs
 
 def split_capture(spark, base, name, folder, parts=4):
     """Write a capture as ``parts`` files in arrival order, returning their paths."""
-    raw = records(spark, base, name, spread=False)
+    raw = records(spark, base, name)
     bounds = raw.agg(F.min("timestamp"), F.max("timestamp")).first()
     start, end = bounds[0], bounds[1]
     step = (end - start) / parts
