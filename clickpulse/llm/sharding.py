@@ -88,11 +88,13 @@ def _differenced(units: DataFrame, tasks: int) -> DataFrame:
 
     kind = units.schema["unit"].dataType.simpleString()
     schema = f"unit {kind}, block long, parts array<int>, sums array<long>"
-    return written(mapped(units.repartition(tasks, "unit"), run, schema), "partial-partitions")
+    dealt = units.repartition(tasks, "unit") if tasks > 1 else units.coalesce(1)
+    return written(mapped(dealt, run, schema), "partial-partitions")
 
 
 def balanced_groups(groups: DataFrame, shards: int = SHARDS, block: int = BLOCK) -> DataFrame:
     """``unit``, ``size`` to ``unit``, ``shard``: unit sizes dealt into shards of nearly equal sums."""
+    groups = written(groups, "groups")
     first = F.array(F.col("size"), *[F.lit(0).cast("long")] * (shards - 1))
     level = groups.select("unit", first.alias("sums"))
     count = groups.count()
