@@ -12,16 +12,19 @@ its share of the training texts.
 
 All training texts are counted.  The tree holds at most about ``CONTEXTS`` byte
 counts: beyond that the rarest are left to their shorter contexts, so that every
-task can hold it.  Words are counted in blocks of documents first, and totals
+task can hold it.  Words are counted in blocks of documents first.  The blocks'
+words are then sorted together once, which gives totals and ratings, and these
 return to each block for its own words only; no task holds the vocabulary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.language import SortedHashes
@@ -33,6 +36,10 @@ CONTEXTS = 1_000_000
 #: Kinds with a model of their own; the rarest others share one.
 KINDS = 12
 BLOCK_BYTES = 32 << 20
+#: Words that are counted or rated together.
+TOGETHER = 1 << 17
+#: Ratings return to their blocks in steps of 1 / STEPS.
+STEPS = 4096
 END = b"\n"
 BYTE = np.uint64(8)
 
@@ -149,13 +156,29 @@ class ContextTree:
         return out
 
 
-def packed_places(places: np.ndarray) -> bytes:
-    """32-bit integers with all first bytes together, then all second ones and so on; this compresses well."""
-    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Fixed-size values with all first bytes together, then all second ones and so on; this compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
 
+PLACE = np.dtype("<u4")
 
-def unpacked_places(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined to tables of about ``TOGETHER`` rows; a table with very long words has fewer."""
+    held, rows, size = [], 0, 0
+    for batch in in_slices(batches, "word"):
+        held.append(batch)
+        rows, size = rows + batch.num_rows, size + batch.nbytes
+        if rows >= TOGETHER or size >= 16 << 20:
+            yield pa.Table.from_batches(held)
+            held, rows, size = [], 0, 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _counted(docs: DataFrame, kinds: int) -> DataFrame:
@@ -189,7 +212,7 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
                     "places": pa.nulls(len(text), pa.binary()),
                 }
             ).select(names)
-            own = [packed_places(np.append(place[a:b], len(distinct))) for a, b in zip(found.first[:-1], found.first[1:])]
+            own = [planes(np.append(place[a:b], len(distinct)).astype(PLACE)) for a, b in zip(found.first[:-1], found.first[1:])]
             rows = batch.num_rows
             yield pa.table(
                 {
@@ -213,9 +236,9 @@ def fit(vocabulary: DataFrame, kinds: int, contexts: int = CONTEXTS) -> ContextT
     """The tree of a vocabulary (word, and its count in each kind) with at most about ``contexts`` byte counts."""
 
     def count(batches):
-        for batch in in_slices(batches, "word", 8 << 20):
+        for table in _together(batches):
             for kind in range(kinds):
-                some = batch.filter(pc.greater(batch[f"n{kind}"], 0))
+                some = table.filter(pc.greater(table[f"n{kind}"], 0))
                 if some.num_rows:
                     found, start = grams(some["word"].to_pylist(), kind)
                     n = np.repeat(some[f"n{kind}"].to_numpy(), np.diff(np.append(start, len(found))))
@@ -223,6 +246,7 @@ def fit(vocabulary: DataFrame, kinds: int, contexts: int = CONTEXTS) -> ContextT
                     yield pa.table([pa.array(distinct.view(np.int64)), pa.array(np.bincount(row, n).astype(np.int64))], ["gram", "n"])
 
     trained = vocabulary.where("n > 0").select("word", *[f"n{k}" for k in range(kinds)])
+
     def shorten(batches):
         found = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("n", pa.int64())]))
         gram, n = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
@@ -263,33 +287,45 @@ def score_texts(docs: DataFrame, train: Column, kind: str | None = None) -> Data
     coded = docs.select("doc_id", F.when(train, code).otherwise(-1).alias("kind"), F.col("text").cast("binary").alias("text"))
     counted = written(_counted(coded, kinds), "blocks")
 
-    own = counted.where("place is not null")
+    # A word has one row for each block that holds it; the first also carries its counts by kind.
     counts = [f"n{k}" for k in range(kinds)]
-    vocabulary = own.groupBy("word").agg(*[F.sum(n).alias(n) for n in counts])
-    vocabulary = written(vocabulary.withColumn("n", sum(map(F.col, counts))), "vocabulary")
+    same = Window.partitionBy("word").orderBy("block")
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = counted.where("place is not null").select("word", "block", "place", *counts).repartitionByRange("word")
+    entries = entries.select("word", "block", "place", F.row_number().over(same).alias("row"), *[F.sum(n).over(whole).alias(n) for n in counts])
+    first = F.col("row") == 1
+    entries = entries.select("word", "block", "place", sum(map(F.col, counts)).alias("n"), first.alias("first"), *[F.when(first, F.col(n)).alias(n) for n in counts])
+    entries = written(entries, "vocabulary")
+    vocabulary = entries.where("first")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     # The end sign's counts are those of texts.
     ends = vocabulary.where(F.col("word") == F.lit(END)).select(*counts).first() or [0] * kinds
     share = np.log10((np.array(ends, float) + 0.5) / (sum(ends) + 0.5 * kinds))
     shared = docs.sparkSession.sparkContext.broadcast(fit(vocabulary, kinds))
-    scores = [f"s{k}" for k in range(kinds)]
+    rating = np.dtype([("place", "<u4"), ("n", "<i8"), ("score", "<i4", (kinds,))])
 
     def rate(batches):
-        for batch in in_slices(batches, "word", 8 << 20):
-            found = shared.value.score(batch["word"].to_pylist(), kinds).astype(np.float32)
-            yield pa.table([batch["word"], batch["n"], *[pa.array(found[:, k].copy()) for k in range(kinds)]], ["word", "total", *scores])
-
-    rated = mapped(vocabulary.select("word", "n").repartitionByRange("word"), rate, "word binary, total long, " + ", ".join(f"{x} float" for x in scores))
-    known = own.select(F.col("block").alias("of_block"), "place", "word").join(rated, "word").drop("word")
+        for table in _together(batches):
+            table = table.sort_by("block")
+            distinct_words = table["word"].combine_chunks().dictionary_encode()
+            found = shared.value.score(distinct_words.dictionary.to_pylist(), kinds)
+            out = np.zeros(table.num_rows, rating)
+            out["place"], out["n"] = table["place"].to_numpy(), table["n"].to_numpy()
+            out["score"] = np.rint(found * STEPS)[distinct_words.indices.to_numpy()]
+            blocks, start = np.unique(table["block"].to_numpy(), return_index=True)
+            yield pa.table([pa.array(blocks), pa.array([planes(x) for x in np.split(out, start[1:])], pa.binary())], ["of_block", "ratings"])
+
+    known = mapped(entries.select("word", "block", "place", "n"), rate, "of_block long, ratings binary")
 
     def total(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["place"].to_numpy())
-        seen = known["total"].to_numpy()[order]
+        rated = np.concatenate([np.zeros(0, rating), *[from_planes(x, rating) for x in known["ratings"].to_pylist()]])
+        rated = rated[np.argsort(rated["place"])]
+        seen = rated["n"]
         base = np.log10((seen + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        by_kind = np.stack([known[x].to_numpy()[order] for x in scores], axis=1).astype(float)
+        by_kind = rated["score"] / STEPS
         rows = []
         for places in texts["places"].to_pylist():
-            places = unpacked_places(places)
+            places = from_planes(places, PLACE)
             each = share + by_kind[places].sum(axis=0)
             score = each.max() + np.log10((10.0 ** (each - each.max())).sum())
             rows.append((len(places), int((seen[places] > 0).sum()), tokens, float(base[places].sum()), float(score)))
