@@ -35,7 +35,7 @@ DEPTH = 7
 CONTEXTS = 1_000_000
 #: Kinds with a model of their own; the rarest others share one.
 KINDS = 12
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Words that are counted or rated together.
 TOGETHER = 1 << 17
 #: Ratings return to their blocks in steps of 1 / STEPS.
@@ -195,9 +195,9 @@ def _counted(docs: DataFrame, kinds: int) -> DataFrame:
             distinct, first, place, times = np.unique(found.hash, return_index=True, return_inverse=True, return_counts=True)
             # Frequent words come first, so that most places are small numbers.
             order = np.argsort(-times, kind="stable")
-            first, place = first[order], np.argsort(order)[place]
+            first, place = first[order], np.argsort(order).astype(PLACE)[place]
             kind = batch["kind"].to_numpy()  # -1 for texts to score only
-            of_word = np.repeat(kind, found.counts)
+            of_word = np.repeat(kind.astype(np.int8), found.counts)
             trained = [np.append(np.bincount(place[of_word == k], minlength=len(distinct)), (kind == k).sum()) for k in range(kinds)]
             data = found.data.tobytes().lower()
             text = [data[a:b] + b" " for a, b in zip(found.start[first].tolist(), found.end[first].tolist())] + [END]
