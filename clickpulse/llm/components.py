@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.tables import mapped, written
 
+#: Edges that a task contracts at a time.
+EDGES_PER_TASK = 200_000
+
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """Edges from each node to the smallest one that its task's edges connect it with: no more edges, same components."""
@@ -51,4 +54,6 @@ def components(edges: DataFrame) -> DataFrame:
         larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        current = written(_contracted(smaller.distinct()), "edges")
+        # A task that sees more edges contracts more of them, which saves turns.
+        tasks = edges.sparkSession.sparkContext.defaultParallelism + state[0] // EDGES_PER_TASK
+        current = written(_contracted(smaller.distinct().coalesce(tasks)), "edges")
