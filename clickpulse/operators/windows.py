@@ -7,23 +7,21 @@ per-partition, per-course and all-partition forms.
 
 Plans are written for large inputs:
 
-* counts are first taken per slide-sized pane and key (partial aggregation
-  runs map-side), and only the small pane counts are copied into the windows
-  that cover them, after grouping each key's panes by window-length span so
-  the copies are summed before the window shuffle;
-* distinct counts deduplicate (pane, key, value) before the copy into
-  windows, so a busy user costs one row per pane, not one per event.
-
-No group is ever gathered into one place: both aggregations are hash
-aggregates whose state per group is a counter, and a hot key is spread over
-its windows.
+* rows are first reduced to one per slide-sized pane and key (for distinct
+  counts, per pane, key and value), partly before the shuffle;
+* a pane adds to the windows from its own end on and leaves them one window
+  length later, so it becomes two changes, however many windows cover it; a
+  running sum of each key's changes gives the windows.
+
+No group of raw rows is gathered in one place: the running sum sees at most two
+changes per pane of a key, so its size grows with the time span, not the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import duration_us, floor_to
@@ -62,6 +60,24 @@ def explode_windows(
     return spread.select(F.timestamp_micros("_end_us").alias(out), *cols)
 
 
+def _running_totals(changes: DataFrame, keys: Sequence[str], slide: str, out: str) -> DataFrame:
+    """Sum of ``_change`` up to every window end ``_end`` (epoch micros) where it is not zero.
+
+    A total holds from one change to the next, so the ends between them are filled in.
+    """
+    step = F.lit(duration_us(slide))
+    changes = changes.groupBy(*keys, "_end").agg(F.sum("_change").alias("_change")).where("_change <> 0")
+    in_order = Window.partitionBy(*keys).orderBy("_end")
+    totals = changes.select(
+        *keys,
+        "_end",
+        F.lead("_end").over(in_order).alias("_next"),
+        F.sum("_change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias(out),
+    ).where(F.col(out) > 0)
+    ends = F.explode(F.sequence(F.col("_end"), F.col("_next") - step, step)).alias("_end")
+    return totals.select(ends, *keys, out).select(F.timestamp_micros("_end").alias("window_end"), *keys, out)
+
+
 def windowed_distinct(
     df: DataFrame,
     time_col: str,
@@ -73,17 +89,29 @@ def windowed_distinct(
 ) -> DataFrame:
     """Exact number of distinct ``value_col`` per window and key.
 
-    One row per window and key holding rows; empty windows give none.
+    One row per window and key holding rows; empty windows give none.  A value counts
+    from the end of its pane until one window length later or, if that comes first,
+    until its next pane takes over.
     """
+    size_us, slide_us, _ = _sizes(size, slide)
     panes = (
         df.select(pane_micros(time_col, slide).alias("_pane"), *keys, value_col)
         .where(F.col(value_col).isNotNull())
         .distinct()
     )
-    spread = explode_windows(panes, "_pane", size, slide)
-    return spread.groupBy("window_end", *keys).agg(
-        F.count_distinct(value_col).cast("long").alias(out)
+    following = F.lead("_pane").over(Window.partitionBy(*keys, value_col).orderBy("_pane"))
+    until = F.least(F.col("_pane") + F.lit(size_us), following) + F.lit(slide_us)
+    spans = panes.select(*keys, (F.col("_pane") + F.lit(slide_us)).alias("_from"), until.alias("_until"))
+    return _running_totals(_changes(spans, keys, F.lit(1)), keys, slide, out)
+
+
+def _changes(spans: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """``amount`` added at ``_from`` and taken away again at ``_until``."""
+    both = F.array(
+        F.struct(F.col("_from").alias("_end"), amount.alias("_change")),
+        F.struct(F.col("_until").alias("_end"), (-amount).alias("_change")),
     )
+    return spans.select(*keys, F.inline(both))
 
 
 def windowed_count(
@@ -94,20 +122,16 @@ def windowed_count(
     slide: str,
     out: str = "event_count",
 ) -> DataFrame:
-    """Rows per window and key; repeats count.  Pane counts are summed into windows."""
-    size_us, _, _ = _sizes(size, slide)
+    """Rows per window and key; repeats count."""
+    size_us, slide_us, _ = _sizes(size, slide)
     panes = (
         df.select(pane_micros(time_col, slide).alias("_pane"), *keys)
         .groupBy("_pane", *keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    # Co-locate each key's panes of one window-length span: the copies of a
-    # pane into its windows are then summed map-side, and the window shuffle
-    # carries about two partial sums per window and key instead of one per
-    # covered pane.  Spans keep the work spread when there are few keys.
-    panes = panes.repartition(*keys, F.floor(F.col("_pane") / F.lit(size_us)))
-    spread = explode_windows(panes, "_pane", size, slide)
-    return spread.groupBy("window_end", *keys).agg(F.sum("_rows").cast("long").alias(out))
+    first = F.col("_pane") + F.lit(slide_us)
+    spans = panes.select(*keys, "_rows", first.alias("_from"), (first + F.lit(size_us)).alias("_until"))
+    return _running_totals(_changes(spans, keys, F.col("_rows")), keys, slide, out)
 
 
 def windowed_sketch(

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import offsets
-from clickpulse.operators.windows import latest_per_key
-from clickpulse.plans import metrics, playback
 from clickpulse.plans.tables import (
     COMMITTED_OFFSETS,
     COURSE_RECORDS,
@@ -27,7 +25,7 @@ from clickpulse.plans.tables import (
     table_path,
 )
 from clickpulse.sinks.store import LatestValueStore
-from clickpulse.sinks.versioned import VersionedTable, run_folder
+from clickpulse.sinks.versioned import VersionedTable, run_folder, state_root
 from clickpulse.sources.records import read_record_stream
 from clickpulse.streaming import event_time as stream_event_time
 from clickpulse.streaming import jobs
@@ -143,18 +141,12 @@ def event_log_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_backup_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw backup job restarted from its group's commits: the lines it archives.
-
-    The archive holds only lines, so the rows are returned with their
-    partition and offset from the same resumed read that feeds
-    :func:`clickpulse.streaming.jobs.start_raw_backup`.
-    """
+    """The raw backup job restarted from its group's commits: the lines it archives, with their positions."""
     starts = resume_positions(spark, base_dir, RAW_BACKUP, COURSE_RECORDS)
-    resumed = offsets.from_positions(records(spark, base_dir, COURSE_RECORDS), starts)
-    lines = jobs.archive_lines(resumed, "partition", "offset")
-    return lines.select(
-        "partition", "offset", F.timestamp_seconds("batch").alias("batch_end"), F.col("value").alias("line")
-    )
+    paths = jobs.JobPaths(run_folder(spark, "raw_backup_resume"))
+    stream = offsets.from_positions(read_record_stream(spark, table_path(base_dir, COURSE_RECORDS)), starts)
+    jobs.start_raw_backup(stream, paths, positions=True).awaitTermination()
+    return jobs.read_archive(spark, paths, positions=True)
 
 
 def course_played_time_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +168,7 @@ def _merge_into_stored(spark: SparkSession, stored: DataFrame, latest: DataFrame
         *keys, F.col(value).cast("long").alias(value), F.lit(None).cast("timestamp").alias("window_end")
     )
     merged = latest.select(*keys, value, "window_end").unionByName(kept)
-    version_table = VersionedTable(spark, run_folder(spark, name))
+    version_table = VersionedTable(spark, f"{state_root(spark)}/{name}")
     version = version_table.next_version()
     version_table.write(merged, version)
     return version_table.read(version)
@@ -184,14 +176,14 @@ def _merge_into_stored(spark: SparkSession, stored: DataFrame, latest: DataFrame
 
 def active_users_in_course_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest active-users-per-course values merged into the stored table, written as a new version."""
-    latest = latest_per_key(metrics.active_users_in_course_windows(spark, base_dir), ["course_id", "partition"], "user_count")
+    latest = jobs.newest_values(records(spark, base_dir, COURSE_RECORDS), jobs.ACTIVE_USERS_IN_COURSE)
     stored = table(spark, base_dir, STORED_ACTIVE_USERS_IN_COURSE)
     return _merge_into_stored(spark, stored, latest, "user_count", "active_users_in_course_upsert")
 
 
 def course_played_time_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest played-time values merged into the stored table, written as a new version."""
-    latest = latest_per_key(playback.course_played_time_windows(spark, base_dir), ["course_id", "partition"], "play_time")
+    latest = jobs.newest_values(records(spark, base_dir, VIDEO_RECORDS), jobs.COURSE_PLAYED_TIME)
     stored = table(spark, base_dir, STORED_COURSE_PLAYED_TIME)
     return _merge_into_stored(spark, stored, latest, "play_time", "course_played_time_upsert")
 
@@ -199,11 +191,11 @@ def course_played_time_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored played time against the job's new final values, key by key.
 
-    The job's final values are each key's newest window, computed here from
-    the batch history (the same rows the streaming job leaves in its store).
+    The job's final values are those of each key's newest window, which only
+    need the last minute of each key.
     """
     keys = ["course_id", "partition"]
-    latest = latest_per_key(playback.course_played_time_windows(spark, base_dir), keys, "play_time")
+    latest = jobs.newest_values(records(spark, base_dir, VIDEO_RECORDS), jobs.COURSE_PLAYED_TIME)
     stored = table(spark, base_dir, STORED_COURSE_PLAYED_TIME).select(
         *keys, F.col("play_time").cast("long").alias("stored_play_time"), F.lit(True).alias("_stored")
     )

@@ -116,31 +116,25 @@ def records_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid course-topic events that a 1-minute event-time watermark would drop.
 
-    Rows are taken in arrival order (timestamp, partition, offset).  The
-    running maximum of event time is split in two: per arrival minute, the
-    maximum over all earlier minutes (a running max over one row per minute),
-    and inside the minute, the maximum over earlier rows (a window partitioned
-    by minute).  Copies of a message share a position, so they are folded
-    into one row with a count and neither counts as earlier than the other.
+    Rows are taken in arrival order (timestamp, partition, offset) and cut into
+    ranges of about equal size.  The running maximum of event time is that of the
+    earlier ranges (a running maximum over one row per range) or that of earlier
+    rows of the same range.  Copies of a message share a position, so they are
+    folded into one row with a count and neither counts as earlier than the other.
     """
+    order = ["timestamp", "partition", "offset"]
     valid = decode.decode_events(records(spark, base_dir, COURSE_RECORDS))
-    minute = floor_to(F.unix_micros("timestamp"), 60_000_000)
-    positions = valid.groupBy("timestamp", "partition", "offset", "event_time").agg(
-        F.count(F.lit(1)).alias("_copies")
-    ).withColumn("_minute", minute)
-    # Both the per-minute maxima and the in-minute running maxima read the
-    # positions; write them once instead of decoding twice.
-    positions = checkpointed(positions)
-
-    per_minute = positions.groupBy("_minute").agg(F.max("event_time").alias("_minute_max"))
-    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_minutes = per_minute.select("_minute", F.max("_minute_max").over(before).alias("_prior_max"))
-
-    inside = Window.partitionBy("_minute").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    positions = valid.groupBy(*order, "event_time").agg(F.count(F.lit(1)).alias("_copies"))
+    # Written once: the ranges must stay as they are for both maxima.
+    positions = checkpointed(positions.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+    per_range = positions.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = per_range.select("_range", F.max("_range_max").over(before).alias("_prior_max"))
+
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     running = positions.withColumn("_inner_max", F.max("event_time").over(inside))
-    joined = running.join(earlier_minutes, "_minute", "left")
+    joined = running.join(earlier_ranges, "_range", "left")
     newest = F.greatest("_prior_max", "_inner_max")
     marked = joined.withColumn("watermark", newest - F.expr("INTERVAL 1 MINUTE"))
     late = marked.where(F.col("event_time") < F.col("watermark"))

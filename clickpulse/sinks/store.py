@@ -7,13 +7,12 @@ behaves under repeated inserts.  Rows carry ``window_end`` so stale keys are
 visible.
 
 :class:`LatestValueStore` keeps the table as versioned Parquet snapshots; the
-same merge can feed a Cassandra table (:func:`cassandra_options`) when its
-connector is installed.
+jobs can write to a Cassandra table instead (:func:`cassandra_sink`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,17 +61,15 @@ class LatestValueStore:
         return self.table.read()
 
 
-def cassandra_options(keyspace: str, table: str) -> dict[str, str]:
-    """Writer options for the Cassandra data source (connector jar required)."""
-    return {"keyspace": keyspace, "table": table}
+def cassandra_sink(keyspace: str, table: str, **columns: str) -> Callable[[DataFrame, int], None]:
+    """A job's sink that upserts into a Cassandra table (the connector must be on the classpath).
 
+    ``columns`` maps table columns to those of the job.  An insert replaces the row with
+    the same key there, so a retried micro-batch changes nothing.
+    """
+
+    def write(rows: DataFrame, number: int) -> None:
+        named = rows.select([rows[source].alias(target) for target, source in columns.items()])
+        named.write.format("org.apache.spark.sql.cassandra").options(keyspace=keyspace, table=table).mode("append").save()
 
-def write_cassandra(df: DataFrame, keyspace: str, table: str, columns: Sequence[str]) -> None:
-    """Upsert ``columns`` of ``df`` into a Cassandra table (an insert is an upsert there)."""
-    (
-        df.select(*columns)
-        .write.format("org.apache.spark.sql.cassandra")
-        .options(**cassandra_options(keyspace, table))
-        .mode("append")
-        .save()
-    )
+    return write

@@ -29,7 +29,11 @@ from clickpulse.functions.values import stable_event_id
 from clickpulse.operators import decode
 from clickpulse.operators.playback import PLAY, VIEWER
 from clickpulse.operators.windows import duration_us
-from clickpulse.sinks.versioned import VersionedTable
+from clickpulse.sinks.versioned import VersionedTable, checkpointed, path_exists
+
+#: Takes the rows of a micro-batch and its number; a repeated number comes with the same rows.
+Sink = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -180,8 +184,32 @@ def _newest_panes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined
 
 
+def _pane_rows(records: DataFrame, metric: WindowedMetric) -> DataFrame:
+    """The metric's valid rows in ``records``, condensed by pane."""
+    valid = metric.decode(records) if metric.decode else decode.valid_events(records, metric.members)
+    pane = F.floor(F.unix_micros("timestamp") / duration_us(metric.slide)).cast("long")
+    return metric.condense(valid.withColumn("_pane", pane), metric.keys)
+
+
+def _window_values(panes: DataFrame, metric: WindowedMetric) -> DataFrame:
+    """The value of every key's newest window, from the rows of its newest pane."""
+    end = F.timestamp_micros(F.col("_pane") * duration_us(metric.slide) + duration_us(metric.size))
+    extras = [F.lit(value).alias(name) for name, value in metric.extra]
+    return metric.total(panes, metric.keys).select(*extras, *metric.keys, metric.value, end.alias("window_end"))
+
+
+def newest_values(records: DataFrame, metric: WindowedMetric) -> DataFrame:
+    """What the metric's job leaves in its store after reading all ``records``, as a batch plan."""
+    return _window_values(_newest_panes(checkpointed(_pane_rows(records, metric)), metric.keys), metric)
+
+
 def start_windowed_metric(
-    stream: DataFrame, metric: WindowedMetric, paths: JobPaths, available_now: bool = True, interval: str = "10 seconds"
+    stream: DataFrame,
+    metric: WindowedMetric,
+    paths: JobPaths,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Start a metric job: one query for the metric and its quarantine.
 
@@ -189,11 +217,13 @@ def start_windowed_metric(
     pane replaces it, the same pane grows, an older one changes nothing.  So the
     result does not depend on how records are split into batches or in which order
     the partitions are read, and nothing is dropped for being late.
+
+    All keys' newest values go to ``sink`` after every micro-batch, by default to a
+    latest-value table at ``paths.store``.
     """
     spark = stream.sparkSession
     panes, store = VersionedTable(spark, paths.panes), VersionedTable(spark, paths.store)
-    first = store.first_version(paths.checkpoint)
-    slide = duration_us(metric.slide)
+    first = panes.first_version(paths.checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
@@ -201,18 +231,14 @@ def start_windowed_metric(
         try:
             bad = decode.invalid_events(batch, metric.members)
             bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={version}")
-            valid = metric.decode(batch) if metric.decode else decode.valid_events(batch, metric.members)
-            rows = metric.condense(valid.withColumn("_pane", F.floor(F.unix_micros("timestamp") / slide).cast("long")), metric.keys)
+            rows = _pane_rows(batch, metric)
             stored = panes.read(before=version)
             if stored is not None:
                 rows = metric.condense(stored.unionByName(rows), metric.keys)
             panes.write(_newest_panes(rows, metric.keys), version)
         finally:
             batch.unpersist()
-        end = F.timestamp_micros(F.col("_pane") * slide + duration_us(metric.size))
-        extras = [F.lit(value).alias(name) for name, value in metric.extra]
-        totals = metric.total(panes.read(version), metric.keys)
-        store.write(totals.select(*extras, *metric.keys, metric.value, end.alias("window_end")), version)
+        (sink or store.write)(_window_values(panes.read(version), metric), version)
         for table in (panes, store):
             table.drop_superseded()
 
@@ -233,15 +259,21 @@ def start_event_log(
     available_now: bool = True,
     interval: str = "10 seconds",
     stable_ids: bool = False,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Append every valid event, typed and with an id, to the event table.
 
+    ``sink`` takes the events instead of the table at ``paths.table``.
+
     Each micro-batch becomes one folder with a number of its own, also under a new
     checkpoint, and is replaced if the batch is retried.  Ids are random UUIDs, or with ``stable_ids``
     derived from the message position so a replayed message keeps its id.
     """
     first = VersionedTable(stream.sparkSession, paths.table).first_version(paths.checkpoint)
 
+    def append(events: DataFrame, number: int) -> None:
+        events.write.mode("overwrite").parquet(f"{paths.table}/batch={number}")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_id += first
         checked = decode.check_events(batch, decode.ALL_MEMBERS, keep_text=True).cache()
@@ -260,7 +292,7 @@ def start_event_log(
                 "event_type",
                 "event_time",
             )
-            events.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+            (sink or append)(events, batch_id)
             bad = checked.where(F.col("reason").isNotNull()).select(
                 "partition", "offset", "timestamp", F.col("value_text").alias("value"), "reason", "field"
             )
@@ -272,43 +304,59 @@ def start_event_log(
     return _trigger(writer, available_now, interval).start()
 
 
-def archive_lines(records: DataFrame, *carry: str) -> DataFrame:
+#: Ends an archived line: the byte FF, which UTF-8 text never holds, and a line break for human readers.
+LINE_END = {"encoding": "ISO-8859-1", "lineSep": "\u00ff\n"}
+
+
+def archive_lines(records: DataFrame) -> DataFrame:
     """'(key,value)' lines with their 10-second arrival batch (epoch seconds of its end).
 
     Key and value are written unescaped as UTF-8 text; a null key is written
-    as ``null``.  ``carry`` names input columns to keep beside the line.
+    as ``null``.
     """
     line = F.format_string("(%s,%s)", utf8_text("key"), F.coalesce(utf8_text("value"), F.lit("")))
     batch = (F.floor(F.unix_micros("timestamp") / 10_000_000) * 10 + 10).cast("long")
-    return records.select(*carry, line.alias("value"), batch.alias("batch"))
+    return records.select("partition", "offset", line.alias("value"), batch.alias("batch"))
 
 
 def start_raw_backup(
-    stream: DataFrame, paths: JobPaths, available_now: bool = True, interval: str = "10 seconds"
+    stream: DataFrame,
+    paths: JobPaths,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    positions: bool = False,
 ) -> StreamingQuery:
     """Archive every record unparsed as a text line, one folder per 10-second arrival batch.
 
-    The file sink records committed files in its own log, so a retried
-    micro-batch replaces its output instead of adding a second copy.
+    Each micro-batch has a folder ``load=<number>`` of its own above those of the
+    arrival batches, which is replaced if the micro-batch is retried.  Tasks write what
+    they read, so a busy arrival batch is spread over as many files as tasks read it.
+    With ``positions``, a line starts with its partition and offset, each before a tab.
     """
-    # All lines of one 10-second batch go to one task, so each batch folder
-    # gets one file per micro-batch instead of one per task.
-    writer = (
-        archive_lines(stream)
-        .repartition("batch")
-        .writeStream.format("text")
-        .partitionBy("batch")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
+    first = VersionedTable(stream.sparkSession, paths.table).first_version(paths.checkpoint)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        lines = archive_lines(records)
+        if positions:
+            lines = lines.withColumn("value", F.concat_ws("\t", F.col("partition"), F.col("offset"), F.col("value")))
+        lines = lines.select("value", "batch")
+        lines.write.mode("overwrite").partitionBy("batch").options(**LINE_END).text(f"{paths.table}/load={first + batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_archive(spark: SparkSession, paths: JobPaths) -> DataFrame:
-    """The archive as (batch_end, line)."""
-    lines = spark.read.text(paths.table)
-    return lines.select(F.timestamp_seconds(F.col("batch")).alias("batch_end"), F.col("value").alias("line"))
+def read_archive(spark: SparkSession, paths: JobPaths, positions: bool = False) -> DataFrame:
+    """The archive as (batch_end, line), after partition and offset if it was written with ``positions``."""
+    lines = spark.read.options(**LINE_END).text(paths.table) if path_exists(spark, paths.table) else None
+    # Spark finds the column of the folders only once there are some.
+    if lines is None or "batch" not in lines.columns:
+        lines = spark.createDataFrame([], "value string, batch long")
+    end = F.timestamp_seconds("batch").alias("batch_end")
+    if not positions:
+        return lines.select(end, F.col("value").alias("line"))
+    parts = F.split("value", "\t", 3)
+    return lines.select(parts[0].cast("int").alias("partition"), parts[1].cast("long").alias("offset"), end, parts[2].alias("line"))
 
 
 def read_event_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
