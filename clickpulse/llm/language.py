@@ -28,6 +28,8 @@ UNKNOWN = "und"
 SAMPLE = 1500
 #: Bits for a character in a packed sequence.
 BITS = 12
+#: Bytes of text, and characters, that are scored together.
+TOGETHER = 1 << 20
 #: A text is rejected when its cross-entropy (nats a character) lies this far above its language's mean.
 MARGIN = 1.2
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -151,10 +153,13 @@ class Languages:
         keys = sequences(codes)
         # A sequence belongs to the text of its last character; of a run of blanks the first counts.
         counted = np.flatnonzero(keys & np.uint64((1 << 2 * BITS) - 1))
-        text = np.searchsorted(starts, counted + ORDER - 1, "right") - 1
-        logs = self._log(keys[counted])
-        count = np.bincount(text, minlength=len(texts))
-        total = np.stack([np.bincount(text, logs[:, k], len(texts)) for k in range(len(self.names))], axis=1)
+        count, total = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.names)))
+        for low in range(0, len(counted), TOGETHER):
+            some = counted[low : low + TOGETHER]
+            text = np.searchsorted(starts, some + ORDER - 1, "right") - 1
+            logs = self._log(keys[some])
+            count += np.bincount(text, minlength=len(texts))
+            total += np.stack([np.bincount(text, logs[:, k], len(texts)) for k in range(len(self.names))], axis=1)
         return -total / np.maximum(count, 1)[:, None], count
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -182,7 +187,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
     texts = labelled.where(chosen).select("text", "lang")
 
     def count(batches):
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", TOGETHER):
             language = np.array([names.index(x) for x in batch["lang"].to_pylist()])
             found = [np.zeros((0, 3), np.int64)]
             for k in np.unique(language):
@@ -198,7 +203,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Languages:
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches):
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", TOGETHER):
             entropy, count = shared.value.entropy(batch["text"].to_pylist())
             own = np.array([names.index(x) for x in batch["lang"].to_pylist()])
             yield pa.table([pa.array(own), pa.array(entropy[np.arange(len(own)), own] * count), pa.array(count)], ["language", "nats", "count"])
@@ -215,7 +220,7 @@ def identify(docs: DataFrame, model: Languages) -> DataFrame:
     names = docs.columns
 
     def predict(batches):
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", TOGETHER):
             found, score, rejected = shared.value.predict([text or "" for text in batch["text"].to_pylist()])
             yield pa.table([*batch.columns, pa.array(found, pa.string()), pa.array(score), pa.array(rejected)], [*names, "lang_pred", "lang_score", "lang_rejected"])
 
@@ -228,7 +233,7 @@ def accepted(docs: DataFrame, model: Languages) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", TOGETHER):
             _, _, rejected = shared.value.predict([text or "" for text in batch["text"].to_pylist()])
             yield batch.filter(pa.array(~rejected))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from clickpulse.llm.tables import corpus_table, in_slices, mapped, written
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
-#: Words whose ids a worker keeps; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+#: Words whose ids a task remembers; beyond it only the first ones stay, most of which are frequent.
+KNOWN_WORDS = 200_000
+FIRST_WORDS = 50_000
 
 _tokenizers: dict = {}
 
@@ -44,6 +46,13 @@ def _word_ids(path: str) -> tuple[object, dict[bytes, bytes]]:
     return _tokenizers[path]
 
 
+def _forget(known: dict[bytes, bytes]) -> None:
+    """Keep the ``FIRST_WORDS`` only."""
+    first = list(islice(known.items(), FIRST_WORDS))
+    known.clear()
+    known.update(first)
+
+
 def encode(texts: Sequence[bytes], path: str) -> list[bytes]:
     """Token ids of UTF-8 texts, as 32-bit little-endian integers.
 
@@ -58,7 +67,7 @@ def encode(texts: Sequence[bytes], path: str) -> list[bytes]:
     for words in split:
         new.update(words)
     if len(known) > KNOWN_WORDS:
-        known.clear()
+        _forget(known)
     parts = {}
     for word in new - known.keys():
         stem = word.rstrip(b".,")
@@ -102,6 +111,8 @@ def token_pieces(
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
+        # The worker goes on to other work.
+        _forget(_word_ids(tokenizer_file)[1])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return mapped(rows, pieces, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary")

@@ -52,5 +52,7 @@ def mapped(df: DataFrame, function: Callable, schema: str) -> DataFrame:
                 yield from out.combine_chunks().to_batches()
             else:
                 yield out
+        # Workers are used again: what Arrow holds in reserve would add to the next task's memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
