@@ -30,8 +30,8 @@ from clickpulse.llm.tables import corpus_table, in_slices, mapped, written
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
 #: Words whose ids a task remembers; beyond it only the first ones stay, most of which are frequent.
-KNOWN_WORDS = 200_000
-FIRST_WORDS = 50_000
+KNOWN_WORDS = 400_000
+FIRST_WORDS = 200_000
 
 _tokenizers: dict = {}
 
