@@ -6,10 +6,14 @@ of one key from either collection is the key of a table.  So 32 minima give 64
 tables of four, which miss a pair at a similarity of 0.8 about once in 2,000.
 
 Documents with equal sets are represented by one of them.  Rows are sorted by
-table key and a further band key, and each is compared with the next ones only:
-a bucket of any size costs in proportion to its rows, and is spread over tasks.
-As similar documents meet in some 26 tables in different orders, chains of
-neighbours connect them.  Every link is confirmed on the full sets.
+table key and a further band key, and each is compared with the next ones, which
+settles small buckets.  In larger ones every row is also compared with a pivot,
+the row whose buckets are the fullest: altered copies of one original agree with
+it more than with each other, so the original becomes the pivot and links them.
+Buckets that still hold several components get more pivots, until every two
+documents of a bucket are in one component or were compared.  So a bucket of
+similar documents costs in proportion to its rows; only rows that stay apart
+are compared in pairs.  Every link is confirmed on the full sets.
 
 Texts with fewer words than a shingle are one shingle; null texts and texts
 without words have none and are linked with nothing.
@@ -29,6 +33,8 @@ from clickpulse.llm.words import joined, mix, words
 KEYS = 8
 MINIMA = 2
 NEIGHBOURS = 2
+#: Each turn takes so many times the pivots of the one before it.
+MORE_PIVOTS = 4
 
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 1 << 63, 2 * KEYS * MINIMA).astype(np.uint64)
@@ -78,12 +84,16 @@ def sketches(docs: DataFrame, length: int) -> DataFrame:
     return mapped(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, schema)
 
 
-def candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that are neighbours in some table, and in how many."""
+def table_rows(sketched: DataFrame) -> DataFrame:
+    """A row for each document in each table: the bucket's key, a further band key to sort by, doc_id and n_shingles."""
     turned = lambda keys, place: F.element_at(keys, (F.col(place) + 1) % KEYS + 1).bitwiseAND(0x7FFFFFFF).cast("int")
-    rows = sketched.select("doc_id", "left", "right", F.posexplode("left").alias("i", "x"))
-    rows = rows.select("doc_id", "left", "i", "x", F.posexplode("right").alias("j", "y"))
-    rows = rows.select(F.xxhash64("i", "j", "x", "y").alias("key"), turned("left", "i").alias("near"), "doc_id")
+    rows = sketched.select("doc_id", "n_shingles", "left", "right", F.posexplode("left").alias("i", "x"))
+    rows = rows.select("doc_id", "n_shingles", "left", "i", "x", F.posexplode("right").alias("j", "y"))
+    return rows.select(F.xxhash64("i", "j", "x", "y").alias("key"), turned("left", "i").alias("near"), "doc_id", "n_shingles")
+
+
+def neighbours(rows: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` that are neighbours in a table, once for each table."""
 
     def run(batches):
         key, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -99,8 +109,32 @@ def candidates(sketched: DataFrame) -> DataFrame:
             yield pa.table([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
             key, doc = key[-NEIGHBOURS:], doc[-NEIGHBOURS:]
 
-    ordered = rows.repartitionByRange("key", "near", "doc_id").sortWithinPartitions("key", "near", "doc_id")
-    return mapped(ordered, run, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("tables"))
+    ordered = rows.select("key", "near", "doc_id").repartitionByRange("key", "near", "doc_id").sortWithinPartitions("key", "near", "doc_id")
+    return mapped(ordered, run, "a long, b long")
+
+
+def crowds(rows: DataFrame) -> DataFrame:
+    """Rows of the buckets in which not all are neighbours, with the ``weight`` of each document: the sum of its buckets' sizes."""
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > NEIGHBOURS + 1)
+    crowded = written(rows.join(sizes, "key").select("key", "doc_id", "n_shingles", "size"), "crowds")
+    return crowded.drop("size").join(crowded.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id")
+
+
+def pivots(rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows of every bucket, the heaviest among them."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    heaviest = F.max(F.struct("weight", (-F.col("doc_id")).alias("_order"), *[c for c in rows.columns if c not in ("key", "weight")])).alias("pivot")
+    return rows.groupBy("key", part).agg(heaviest).select("key", "pivot.*").drop("weight", "_order")
+
+
+def with_pivots(rows: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a row and a pivot of its bucket whose sizes allow the similarity, once for each table."""
+    pivot = chosen.select("key", *[F.col(c).alias(f"_{c}") for c in chosen.columns if c != "key"])
+    met = rows.join(pivot, "key").where("doc_id != _doc_id")
+    met = met.where(100 * F.least("n_shingles", "_n_shingles") >= percent * F.greatest("n_shingles", "_n_shingles"))
+    if "component" in rows.columns:
+        met = met.where("component != _component")
+    return met.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -140,7 +174,11 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     same = same.where("_rows > 1").drop("_rows")
     sketched = sketched.join(same, ["set_a", "set_b"], "left").withColumn("first", F.coalesce("_first", "doc_id")).drop("_first", "set_a", "set_b")
     sketched = written(sketched, "first-of-equals")
-    pairs = written(candidates(sketched.where("n_shingles > 0 and doc_id = first")), "candidates")
+    rows = table_rows(sketched.where("n_shingles > 0 and doc_id = first"))
+    crowded = written(crowds(rows), "crowds")
+    chosen = written(pivots(crowded, 1), "pivots")
+    pairs = neighbours(rows).union(with_pivots(crowded, chosen, percent))
+    pairs = written(pairs.groupBy("a", "b").agg(F.count("*").alias("tables")), "candidates")
 
     # Each document's likeliest partner first.  What these links connect needs no further proof.
     sides = pairs.union(pairs.select("b", "a", "tables"))
@@ -151,7 +189,24 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     group = lambda name: known.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
     rest = pairs.join(likeliest, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left")
     rest = written(rest.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b"), "candidates")
-    found = components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(rest, docs, length, percent)))
+    edges = lambda known: known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    found = components(edges(known).union(confirmed(rest, docs, length, percent)))
+
+    # A pivot has met its whole bucket and leaves it; buckets of one component are settled.
+    count = 1
+    while True:
+        crowded = crowded.join(chosen.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
+        placed = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        placed = written(placed, "crowds")
+        mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+        placed = written(placed.join(mixed.select("key"), "key", "left_semi"), "crowds")
+        if placed.isEmpty():
+            break
+        count *= MORE_PIVOTS
+        chosen = written(pivots(placed, count), "pivots")
+        pairs = written(with_pivots(placed, chosen, percent).distinct(), "candidates")
+        found = components(edges(found).union(confirmed(pairs, docs, length, percent)))
+        crowded = placed.drop("component")
 
     result = sketched.join(found, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")

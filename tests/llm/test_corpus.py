@@ -127,6 +127,22 @@ def test_near_duplicates_equal_brute_force(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_copies_that_only_their_original_links_are_one_component(spark):
+    # Made-up texts: two originals, and copies with four words changed that are less alike than the limit.
+    rng = random.Random(5)
+    rows = []
+    for first in (0, 1000):
+        original = [f"w{rng.randrange(10**6)}" for _ in range(203)]
+        rows.append((first + 500, " ".join(original), None, None, None))
+        for k in range(300):
+            changed = list(original)
+            for at in rng.sample(range(5, 198), 4):
+                changed[at] = f"c{rng.randrange(10**6)}"
+            rows.append((first + k, " ".join(changed), None, None, None))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, DOCUMENTS), length=4).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i // 1000 * 1000) for i, *_ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 50)]
     found = components(spark.createDataFrame(edges, "a long, b long").repartition(16)).collect()
