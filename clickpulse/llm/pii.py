@@ -78,12 +78,13 @@ def runs(text: str) -> list[list[tuple[int, int]]]:
     found = []
     if _DIGIT.search(text):
         found += [m.span() for m in _NUMBERS.finditer(text)]
-    at = text.find("@")
+    at, start = text.find("@"), 0
     while at >= 0:
-        m = _ADDRESS.search(text, max(0, at - 66), at + 512)
-        if m:
+        m = _ADDRESS.search(text, max(start, at - 66), at + 512)
+        if m and m.start() < at:  # otherwise it belongs to a later sign
             found.append(m.span())
-        at = text.find("@", max(at + 1, m.end() if m else 0))
+        start = at + 1
+        at = text.find("@", start)
     return [[g.span() for g in _GROUP.finditer(text, *span)] for span in found]
 
 

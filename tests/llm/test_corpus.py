@@ -238,6 +238,13 @@ def test_personal_data_by_pattern_and_model(spark, none):
     assert pii.redact(none, pii.fit(none)).count() == 0
 
 
+def test_every_address_of_a_list_is_looked_at():
+    # Made-up addresses.
+    text = "ann @ mail.example, bob @ mail.example, cy@mail.example, dee @ mail.example or me @ eve @ mail.example @"
+    found = [text[groups[0][0] : groups[-1][1]] for groups in pii.runs(text)]
+    assert found == ["ann @ mail.example", "bob @ mail.example", "cy@mail.example", "dee @ mail.example", "me @ eve", "eve @ mail.example"]
+
+
 def test_checksums_of_pieces(docs):
     found = packing.token_pieces(docs, packing.default_tokenizer()).select("ids", F.crc32("ids").alias("crc")).collect()
     assert all(zlib.crc32(row["ids"]) == row["crc"] for row in found)
