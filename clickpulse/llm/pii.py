@@ -25,6 +25,7 @@ from clickpulse.llm.tables import corpus_table, in_slices, mapped
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 8  # groups in a segment
+TOGETHER = 400  # groups whose segments are scored at a time
 SAMPLE_DOCS = 4000
 SAMPLE_RUNS = 600
 
@@ -165,16 +166,14 @@ class SpanModel:
 
     def best(self, text: str, groups: list[tuple[int, int]]) -> list[tuple[str, int, int]]:
         """The likeliest spans of a run.  Segments are bounded, so this is linear in the run's length."""
-        if len(groups) > 400:  # very long runs go piece by piece
-            return [span for at in range(0, len(groups), 400) for span in self.best(text, groups[at : at + 400])]
-        spans, rows = self.segments(text, groups)
-        scores = self.scores(spans, rows)
-        label = scores.argmax(axis=1)
-        top = scores.max(axis=1)
         best, back = [0.0] + [-np.inf] * len(groups), [None] * (len(groups) + 1)
-        for (i, j), score, kind in zip(spans, top, label):
-            if best[i] + score > best[j]:
-                best[j], back[j] = best[i] + score, (i, kind)
+        for at in range(0, len(groups), TOGETHER):
+            # Segments that start among these groups may end behind them.
+            spans, rows = self.segments(text, groups[at : at + TOGETHER + LONGEST - 1])
+            scores = self.scores(spans, rows)
+            for (i, j), score, kind in zip(spans, scores.max(axis=1), scores.argmax(axis=1)):
+                if i < TOGETHER and best[at + i] + score > best[at + j]:
+                    best[at + j], back[at + j] = best[at + i] + score, (at + i, kind)
         found, j = [], len(groups)
         while j:
             i, kind = back[j]

@@ -245,6 +245,17 @@ def test_every_address_of_a_list_is_looked_at():
     assert found == ["ann @ mail.example", "bob @ mail.example", "cy@mail.example", "dee @ mail.example", "me @ eve", "eve @ mail.example"]
 
 
+def test_spans_anywhere_in_a_very_long_run_are_found():
+    model = pii.SpanModel()
+    model.weights[1:, 0] = -1
+    model.weights[3, 11] = 10  # cards by their check digit
+    for before in range(395, 402):
+        # A made-up card number that only passes the check digit.
+        text = "7 " * before + "4111 1111 1111 1111" + " 7" * 20
+        (groups,) = pii.runs(text)
+        assert model.best(text, groups) == [("card", 2 * before, 2 * before + 19)]
+
+
 def test_checksums_of_pieces(docs):
     found = packing.token_pieces(docs, packing.default_tokenizer()).select("ids", F.crc32("ids").alias("crc")).collect()
     assert all(zlib.crc32(row["ids"]) == row["crc"] for row in found)
