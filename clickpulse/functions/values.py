@@ -52,11 +52,11 @@ def user_id_value(text: Column) -> Column:
     )
 
 
-def event_time_value(text: Column) -> Column:
+def event_time_value(text: Column, zone: str = "UTC") -> Column:
     """An event time string as a TIMESTAMP, or null.
 
-    The local date-time is read as UTC (any offset or region is ignored) and
-    cut to milliseconds.  Strings of another shape and impossible dates or
+    The local date-time is read as one of ``zone`` (any offset or region in the
+    text is ignored) and cut to milliseconds.  Strings of another shape and impossible dates or
     times give null.
     """
     local = F.upper(F.regexp_extract(text, EVENT_TIME_PATTERN, 1))
@@ -64,6 +64,8 @@ def event_time_value(text: Column) -> Column:
     # whatever the session time zone is.
     local = F.when(F.length(local) == 16, F.concat(local, F.lit(":00"))).otherwise(local)
     parsed = F.when(local != "", F.concat(local, F.lit("Z")).try_cast("timestamp"))
+    if zone != "UTC":
+        parsed = F.to_utc_timestamp(parsed, zone)
     return F.date_trunc("millisecond", parsed)
 
 

@@ -80,7 +80,7 @@ def _barrier(df: DataFrame) -> DataFrame:
 
 
 def check_events(
-    records: DataFrame, members: Sequence[str] = MEMBERS, keep_text: bool = False
+    records: DataFrame, members: Sequence[str] = MEMBERS, keep_text: bool = False, zone: str = "UTC"
 ) -> DataFrame:
     """Parse and validate; adds typed members plus ``reason`` and ``field``.
 
@@ -88,7 +88,8 @@ def check_events(
     INT and ``event_time`` as TIMESTAMP.  ``reason``/``field`` describe the
     first failure in member order and are null for valid rows.  The raw
     ``value`` bytes are dropped after parsing; ``value_text`` is kept only
-    with ``keep_text`` (the quarantine needs it, metrics do not).
+    with ``keep_text`` (the quarantine needs it, metrics do not).  Event times
+    are read as local times of ``zone``.
     """
     parsed = parse_payload(records, members).drop("value")
     if not keep_text:
@@ -98,7 +99,7 @@ def check_events(
         if name == "user_id":
             typed.append(user_id_value(F.col("user_id_text")).alias("user_id"))
         elif name == "event_time":
-            typed.append(event_time_value(F.col("event_time_text")).alias("event_time"))
+            typed.append(event_time_value(F.col("event_time_text"), zone).alias("event_time"))
         else:
             typed.append(F.col(f"{name}_text").alias(name))
     parsed = _barrier(parsed.select("*", *typed))

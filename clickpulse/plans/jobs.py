@@ -25,11 +25,11 @@ from clickpulse.plans.tables import (
     table_path,
 )
 from clickpulse.sinks.store import LatestValueStore
-from clickpulse.sinks.versioned import VersionedTable, run_folder, state_root
-from clickpulse.sources.records import read_record_stream
+from clickpulse.sinks.versioned import VersionedTable, path_exists, run_folder, state_root
+from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC, read_record_stream
 from clickpulse.streaming import event_time as stream_event_time
-from clickpulse.streaming import jobs
-from clickpulse.streaming.presets import COURSE_PLAYED_TIME, EVENT_LOG, RAW_BACKUP, JobPreset
+from clickpulse.streaming import archive, jobs, launch
+from clickpulse.streaming.presets import ALL_JOBS, COURSE_PLAYED_TIME, EVENT_LOG, RAW_BACKUP, JobPreset
 
 
 def _store_result(spark: SparkSession, paths: jobs.JobPaths, keys, columns: list[str], schema: str) -> DataFrame:
@@ -112,8 +112,37 @@ def raw_backup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw backup job: every course-topic record as a text line in its arrival batch folder."""
     paths = jobs.JobPaths(run_folder(spark, "raw_backup"))
     stream = read_record_stream(spark, table_path(base_dir, COURSE_RECORDS))
-    jobs.start_raw_backup(stream, paths).awaitTermination()
-    return jobs.read_archive(spark, paths)
+    archive.start_raw_backup(stream, paths).awaitTermination()
+    return archive.read_archive(spark, paths)
+
+
+def event_log_restore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event table rebuilt from the raw backup: archived lines read back, validated, typed and stored again."""
+    backup = jobs.JobPaths(run_folder(spark, "event_log_restore/backup"))
+    stream = read_record_stream(spark, table_path(base_dir, COURSE_RECORDS))
+    archive.start_raw_backup(stream, backup).awaitTermination()
+    paths = jobs.JobPaths(run_folder(spark, "event_log_restore/restored"))
+    events = "event_id string, course_id string, user_id int, session_id string, event_type string, event_time timestamp"
+    if not path_exists(spark, backup.table):
+        return spark.createDataFrame([], events)
+    archive.start_event_log_restore(spark, backup, paths).awaitTermination()
+    return jobs.read_event_table(spark, paths).select(
+        "event_id", "course_id", "user_id", "session_id", "event_type", "event_time"
+    )
+
+
+TOPIC_RECORDS = {COURSE_TOPIC: COURSE_RECORDS, USER_TOPIC: USER_RECORDS, VIDEO_TOPIC: VIDEO_RECORDS}
+
+
+def run_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven jobs started by name over the captured topics: what each read, rejected and stored."""
+    root = run_folder(spark, "run_jobs")
+    runs = [
+        launch.start(spark, preset.name, f"{root}/{preset.name}", table_path(base_dir, TOPIC_RECORDS[preset.topic]))
+        for preset in ALL_JOBS
+    ]
+    jobs.await_all([run.query for run in runs])
+    return launch.report(spark, runs)
 
 
 # Restarts ------------------------------------------------------------------
@@ -145,8 +174,8 @@ def raw_backup_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     starts = resume_positions(spark, base_dir, RAW_BACKUP, COURSE_RECORDS)
     paths = jobs.JobPaths(run_folder(spark, "raw_backup_resume"))
     stream = offsets.from_positions(read_record_stream(spark, table_path(base_dir, COURSE_RECORDS)), starts)
-    jobs.start_raw_backup(stream, paths, positions=True).awaitTermination()
-    return jobs.read_archive(spark, paths, positions=True)
+    archive.start_raw_backup(stream, paths, positions=True).awaitTermination()
+    return archive.read_archive(spark, paths, positions=True)
 
 
 def course_played_time_resume(spark: SparkSession, base_dir: str) -> DataFrame:

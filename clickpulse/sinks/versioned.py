@@ -112,16 +112,16 @@ class VersionedTable:
             fs.delete(hpath, True)
         self._written = self._written[-keep:]
 
-    def first_version(self, checkpoint: str) -> int:
-        """The number that batch 0 of the query at ``checkpoint`` writes.
+    def first_version(self, checkpoint: str, folders: str = "*") -> int:
+        """The number that batch 0 of the query at ``checkpoint`` writes; ``folders`` is where the numbers are.
 
         It lies above all that the table holds when the checkpoint is new, and is
         kept in the checkpoint, so that a restarted query goes on counting.
         """
         kept = f"{checkpoint}/first-version"
         if not path_exists(self.spark, f"{kept}/_SUCCESS"):
-            fs, hpath = _fs(self.spark, self.path)
-            names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+            fs, hpath = _fs(self.spark, f"{self.path}/{folders}")
+            names = [s.getPath().getName() for s in fs.globStatus(hpath) or []]
             numbers = [int(n.partition("=")[2]) for n in names if n.partition("=")[2].isdigit()]
             self.spark.range(1).select(F.lit(max(numbers, default=-1) + 1).cast("long").alias("first")).write.mode("overwrite").parquet(kept)
         return self.spark.read.parquet(kept).first()[0]

@@ -1,4 +1,4 @@
-"""The platform's long-running jobs on Structured Streaming.
+"""The platform's metric jobs and event log on Structured Streaming.
 
 Every job reads one topic as a stream (Kafka, or a folder of captures for
 replay), decodes and validates it, sends failing records to a quarantine
@@ -20,16 +20,15 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.functions.payload import utf8_text
-from clickpulse.functions.values import stable_event_id
+from clickpulse.functions.values import epoch_second, stable_event_id
 from clickpulse.operators import decode
 from clickpulse.operators.playback import PLAY, VIEWER
 from clickpulse.operators.windows import duration_us
-from clickpulse.sinks.versioned import VersionedTable, checkpointed, path_exists
+from clickpulse.sinks.versioned import VersionedTable, checkpointed
 
 #: Takes the rows of a micro-batch and its number; a repeated number comes with the same rows.
 Sink = Callable[[DataFrame, int], None]
@@ -66,6 +65,31 @@ class JobPaths:
         return f"{self.root}/table"
 
 
+class JobCounts:
+    """Records that a job has read and rejected since it was started."""
+
+    def __init__(self):
+        self.read = self.rejected = 0
+
+    def watched(self, rows: DataFrame, rejected: Column) -> tuple[DataFrame, Observation]:
+        """``rows``, counted as they pass through the next action."""
+        seen = Observation()
+        return rows.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(rejected).alias("rejected")), seen
+
+    def add(self, seen: Observation) -> None:
+        self.read += seen.get["read"]
+        self.rejected += seen.get["rejected"]
+
+
+def _quarantine(checked: DataFrame, path: str, counts: JobCounts) -> None:
+    """Write the checked records that fail validation, with their reason, and count all."""
+    failed = F.col("reason").isNotNull()
+    checked, seen = counts.watched(checked, failed)
+    bad = checked.where(failed).select("partition", "offset", "timestamp", F.col("value_text").alias("value"), "reason", "field")
+    bad.write.mode("overwrite").parquet(path)
+    counts.add(seen)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -128,7 +152,6 @@ class WindowedMetric:
     condense: Callable[[DataFrame, Sequence[str]], DataFrame]
     total: Callable[[DataFrame, Sequence[str]], DataFrame]
     extra: Sequence[tuple[str, int]] = ()  # constant columns written with each row
-    decode: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _users(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -171,8 +194,7 @@ EVENT_TYPE_COUNT_IN_COURSE = WindowedMetric(
     decode.ALL_MEMBERS, ("course_id", "event_type", "partition"), "60 minutes", "1 minute", "event_count", _rows, _event_count
 )
 COURSE_PLAYED_TIME = WindowedMetric(
-    decode.VIDEO_MEMBERS, ("course_id", "partition"), "60 minutes", "1 minute", "play_time", _actions, _played,
-    decode=decode.decode_video_events,
+    decode.VIDEO_MEMBERS, ("course_id", "partition"), "60 minutes", "1 minute", "play_time", _actions, _played
 )
 
 
@@ -184,9 +206,10 @@ def _newest_panes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined
 
 
-def _pane_rows(records: DataFrame, metric: WindowedMetric) -> DataFrame:
-    """The metric's valid rows in ``records``, condensed by pane."""
-    valid = metric.decode(records) if metric.decode else decode.valid_events(records, metric.members)
+def _pane_rows(valid: DataFrame, metric: WindowedMetric) -> DataFrame:
+    """Valid events condensed by pane as the metric needs them."""
+    if "event_time" in metric.members:
+        valid = valid.withColumn("event_second", epoch_second(F.col("event_time")))
     pane = F.floor(F.unix_micros("timestamp") / duration_us(metric.slide)).cast("long")
     return metric.condense(valid.withColumn("_pane", pane), metric.keys)
 
@@ -200,7 +223,8 @@ def _window_values(panes: DataFrame, metric: WindowedMetric) -> DataFrame:
 
 def newest_values(records: DataFrame, metric: WindowedMetric) -> DataFrame:
     """What the metric's job leaves in its store after reading all ``records``, as a batch plan."""
-    return _window_values(_newest_panes(checkpointed(_pane_rows(records, metric)), metric.keys), metric)
+    rows = _pane_rows(decode.valid_events(records, metric.members), metric)
+    return _window_values(_newest_panes(checkpointed(rows), metric.keys), metric)
 
 
 def start_windowed_metric(
@@ -210,6 +234,8 @@ def start_windowed_metric(
     available_now: bool = True,
     interval: str = "10 seconds",
     sink: Sink | None = None,
+    zone: str = "UTC",
+    counts: JobCounts | None = None,
 ) -> list[StreamingQuery]:
     """Start a metric job: one query for the metric and its quarantine.
 
@@ -219,7 +245,8 @@ def start_windowed_metric(
     the partitions are read, and nothing is dropped for being late.
 
     All keys' newest values go to ``sink`` after every micro-batch, by default to a
-    latest-value table at ``paths.store``.
+    latest-value table at ``paths.store``.  Event times are local times of ``zone``.
+    ``counts`` adds up what is read and rejected.
     """
     spark = stream.sparkSession
     panes, store = VersionedTable(spark, paths.panes), VersionedTable(spark, paths.store)
@@ -227,17 +254,16 @@ def start_windowed_metric(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
-        batch = batch.persist()
+        checked = decode.check_events(batch, metric.members, keep_text=True, zone=zone).persist()
         try:
-            bad = decode.invalid_events(batch, metric.members)
-            bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={version}")
-            rows = _pane_rows(batch, metric)
+            _quarantine(checked, f"{paths.quarantine}/batch={version}", counts or JobCounts())
+            rows = _pane_rows(checked.where(F.col("reason").isNull()), metric)
             stored = panes.read(before=version)
             if stored is not None:
                 rows = metric.condense(stored.unionByName(rows), metric.keys)
             panes.write(_newest_panes(rows, metric.keys), version)
         finally:
-            batch.unpersist()
+            checked.unpersist()
         (sink or store.write)(_window_values(panes.read(version), metric), version)
         for table in (panes, store):
             table.drop_superseded()
@@ -260,10 +286,13 @@ def start_event_log(
     interval: str = "10 seconds",
     stable_ids: bool = False,
     sink: Sink | None = None,
+    zone: str = "UTC",
+    counts: JobCounts | None = None,
 ) -> StreamingQuery:
     """Append every valid event, typed and with an id, to the event table.
 
-    ``sink`` takes the events instead of the table at ``paths.table``.
+    ``sink`` takes the events instead of the table at ``paths.table``.  Event times are
+    local times of ``zone``.  ``counts`` adds up what is read and rejected.
 
     Each micro-batch becomes one folder with a number of its own, also under a new
     checkpoint, and is replaced if the batch is retried.  Ids are random UUIDs, or with ``stable_ids``
@@ -276,7 +305,7 @@ def start_event_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_id += first
-        checked = decode.check_events(batch, decode.ALL_MEMBERS, keep_text=True).cache()
+        checked = decode.check_events(batch, decode.ALL_MEMBERS, keep_text=True, zone=zone).cache()
         try:
             valid = checked.where(F.col("reason").isNull())
             event_id = (
@@ -293,10 +322,7 @@ def start_event_log(
                 "event_time",
             )
             (sink or append)(events, batch_id)
-            bad = checked.where(F.col("reason").isNotNull()).select(
-                "partition", "offset", "timestamp", F.col("value_text").alias("value"), "reason", "field"
-            )
-            bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}")
+            _quarantine(checked, f"{paths.quarantine}/batch={batch_id}", counts or JobCounts())
         finally:
             checked.unpersist()
 
@@ -304,61 +330,6 @@ def start_event_log(
     return _trigger(writer, available_now, interval).start()
 
 
-#: Ends an archived line: the byte FF, which UTF-8 text never holds, and a line break for human readers.
-LINE_END = {"encoding": "ISO-8859-1", "lineSep": "\u00ff\n"}
-
-
-def archive_lines(records: DataFrame) -> DataFrame:
-    """'(key,value)' lines with their 10-second arrival batch (epoch seconds of its end).
-
-    Key and value are written unescaped as UTF-8 text; a null key is written
-    as ``null``.
-    """
-    line = F.format_string("(%s,%s)", utf8_text("key"), F.coalesce(utf8_text("value"), F.lit("")))
-    batch = (F.floor(F.unix_micros("timestamp") / 10_000_000) * 10 + 10).cast("long")
-    return records.select("partition", "offset", line.alias("value"), batch.alias("batch"))
-
-
-def start_raw_backup(
-    stream: DataFrame,
-    paths: JobPaths,
-    available_now: bool = True,
-    interval: str = "10 seconds",
-    positions: bool = False,
-) -> StreamingQuery:
-    """Archive every record unparsed as a text line, one folder per 10-second arrival batch.
-
-    Each micro-batch has a folder ``load=<number>`` of its own above those of the
-    arrival batches, which is replaced if the micro-batch is retried.  Tasks write what
-    they read, so a busy arrival batch is spread over as many files as tasks read it.
-    With ``positions``, a line starts with its partition and offset, each before a tab.
-    """
-    first = VersionedTable(stream.sparkSession, paths.table).first_version(paths.checkpoint)
-
-    def write(records: DataFrame, batch_id: int) -> None:
-        lines = archive_lines(records)
-        if positions:
-            lines = lines.withColumn("value", F.concat_ws("\t", F.col("partition"), F.col("offset"), F.col("value")))
-        lines = lines.select("value", "batch")
-        lines.write.mode("overwrite").partitionBy("batch").options(**LINE_END).text(f"{paths.table}/load={first + batch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, interval).start()
-
-
-def read_archive(spark: SparkSession, paths: JobPaths, positions: bool = False) -> DataFrame:
-    """The archive as (batch_end, line), after partition and offset if it was written with ``positions``."""
-    lines = spark.read.options(**LINE_END).text(paths.table) if path_exists(spark, paths.table) else None
-    # Spark finds the column of the folders only once there are some.
-    if lines is None or "batch" not in lines.columns:
-        lines = spark.createDataFrame([], "value string, batch long")
-    end = F.timestamp_seconds("batch").alias("batch_end")
-    if not positions:
-        return lines.select(end, F.col("value").alias("line"))
-    parts = F.split("value", "\t", 3)
-    return lines.select(parts[0].cast("int").alias("partition"), parts[1].cast("long").alias("offset"), end, parts[2].alias("line"))
-
-
 def read_event_table(spark: SparkSession, paths: JobPaths) -> DataFrame:
     return spark.read.parquet(paths.table).drop("batch")
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC
 
 
-
 @dataclass(frozen=True)
 class JobPreset:
     name: str
@@ -53,3 +52,11 @@ ALL_JOBS = (
     EVENT_LOG,
     RAW_BACKUP,
 )
+
+
+def named(name: str) -> JobPreset:
+    """The job of this name; change single settings with ``dataclasses.replace``."""
+    for preset in ALL_JOBS:
+        if preset.name == name:
+            return preset
+    raise ValueError(f"no job {name!r}; there are {', '.join(preset.name for preset in ALL_JOBS)}")

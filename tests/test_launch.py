@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.plans import jobs as plans
 from clickpulse.sources.records import read_record_stream
-from clickpulse.streaming import jobs, presets
+from clickpulse.streaming import archive, jobs, presets
 from clickpulse.streaming.launch import start_job, table_columns
 
 
@@ -25,7 +25,7 @@ def test_each_preset_writes_its_table(spark, scratch, preset):
     paths = jobs.JobPaths(f"{scratch}/own")
     start_job(preset, read_record_stream(spark, folder), paths.root).awaitTermination()
     if preset == presets.RAW_BACKUP:
-        assert jobs.read_archive(spark, paths).count() == 2
+        assert archive.read_archive(spark, paths).count() == 2
         with pytest.raises(ValueError):
             start_job(preset, read_record_stream(spark, folder), f"{scratch}/other", keyspace="k")
         return
@@ -58,8 +58,8 @@ def test_archive_keeps_line_breaks_and_replaces_a_retried_batch(spark, scratch,
     paths = jobs.JobPaths(f"{scratch}/archive")
     expected = sorted(["(k,%s)" % (value or b"").decode("utf-8", "replace") for value in values])
     for turn in range(2):
-        jobs.start_raw_backup(read_record_stream(spark, folder), paths, positions=positions).awaitTermination()
-        found = jobs.read_archive(spark, paths, positions).collect()
+        archive.start_raw_backup(read_record_stream(spark, folder), paths, positions=positions).awaitTermination()
+        found = archive.read_archive(spark, paths, positions).collect()
         assert sorted(row["line"] for row in found) == expected
         if positions:
             assert sorted((row["partition"], row["offset"]) for row in found) == [(0, n) for n in range(len(values))]
@@ -71,8 +71,8 @@ def test_archive_keeps_line_breaks_and_replaces_a_retried_batch(spark, scratch,
 def test_archive_of_an_empty_topic(spark, scratch):
     folder = capture(spark, scratch, [])
     paths = jobs.JobPaths(f"{scratch}/archive")
-    jobs.start_raw_backup(read_record_stream(spark, folder), paths).awaitTermination()
-    assert jobs.read_archive(spark, paths).collect() == []
+    archive.start_raw_backup(read_record_stream(spark, folder), paths).awaitTermination()
+    assert archive.read_archive(spark, paths).collect() == []
 
 
 def test_a_second_upsert_gives_the_same_table(spark, small_dir):

@@ -1,4 +1,4 @@
-"""The played-time rule against a step-by-step walk, and plan shape checks."""
+"""The played-time rule against a count of the seconds that a viewer plays, and plan shape checks."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,40 +15,25 @@ timelines = st.lists(
 )
 
 
-def walk(events):
-    """Play/stop walk over a sorted timeline, starting stopped.
-
-    A play opens an interval unless one is open; any other type closes an
-    open interval; a stop as the very first event adds its distance from the
-    timeline's first second (always 0); an interval still open at the end
-    closes at the last event.
-    """
-    first = min(second for second, _ in events)
-    last = max(second for second, _ in events)
-    total, start, playing = 0, None, False
-    for position, (second, kind) in enumerate(events):
-        if kind == "play_video":
-            if not playing:
-                start, playing = second, True
-        elif playing:
-            total += second - start
-            playing = False
-        elif position == 0:
-            total += max(second - first, 0)
-    if playing:
-        total += last - start
-    return total
+def playing_seconds(events):
+    """Seconds before the last entry in which the latest entry so far is a play; ``events`` are in order."""
+    latest = dict(events)
+    count, kind = 0, None
+    for second in range(events[0][0], events[-1][0]):
+        kind = latest.get(second, kind)
+        count += kind == "play_video"
+    return count
 
 
 @settings(max_examples=2000, deadline=None)
 @given(timelines)
-def test_gap_rule_equals_walk(events):
+def test_gap_rule_counts_playing_seconds(events):
     ordered = sorted(enumerate(events), key=lambda item: (item[1][0], item[0]))
     sorted_events = [event for _, event in ordered]
-    assert brute.played_seconds([(second, kind) for second, kind in sorted_events]) == walk(sorted_events)
+    assert brute.played_seconds([(second, kind) for second, kind in sorted_events]) == playing_seconds(sorted_events)
 
 
-def test_array_fold_equals_walk(spark):
+def test_array_fold_counts_playing_seconds(spark):
     import random
 
     rng = random.Random(7)
@@ -59,7 +44,7 @@ def test_array_fold_equals_walk(spark):
         for offset, (second, kind) in enumerate(events):
             rows.append((viewer, second, offset, kind))
         ordered = sorted(((s, o, k) for o, (s, k) in enumerate(events)))
-        expected[viewer] = walk([(s, k) for s, _, k in ordered])
+        expected[viewer] = playing_seconds([(s, k) for s, _, k in ordered])
     df = spark.createDataFrame(rows, "viewer int, event_second long, offset long, event_type string")
     folded = df.groupBy("viewer").agg(
         played_seconds(F.collect_list(timeline_entry())).alias("play_time")

@@ -10,7 +10,7 @@ from clickpulse.plans import metrics, playback
 from clickpulse.plans.tables import COURSE_RECORDS, VIDEO_RECORDS, records
 from clickpulse.sinks.store import LatestValueStore
 from clickpulse.sources.records import read_record_stream
-from clickpulse.streaming import event_time, jobs
+from clickpulse.streaming import archive, event_time, jobs
 
 
 def split_capture(spark, base, name, folder, parts=4):
@@ -81,8 +81,8 @@ def test_archive_lines_and_event_log(spark, scratch):
     folder = os.path.join(scratch, "capture")
     records_df(spark, items).coalesce(1).write.parquet(folder)
     paths = jobs.JobPaths(os.path.join(scratch, "archive"))
-    jobs.start_raw_backup(read_record_stream(spark, folder), paths).awaitTermination()
-    archived = sorted((r["batch_end"], r["line"]) for r in jobs.read_archive(spark, paths).collect())
+    archive.start_raw_backup(read_record_stream(spark, folder), paths).awaitTermination()
+    archived = sorted((r["batch_end"], r["line"]) for r in archive.read_archive(spark, paths).collect())
     tenth = T0 + dt.timedelta(seconds=10)
     lines = [(b.replace(tzinfo=dt.timezone.utc), line) for b, line in archived]
     assert (tenth, '(k,{"a":1})') in lines
