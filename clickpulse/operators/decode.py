@@ -211,3 +211,40 @@ def decode_video_events_timed(records: DataFrame) -> DataFrame:
         "event_time",
         epoch_second(F.col("event_time")).alias("event_second"),
     )
+
+
+def decode_videos(records: DataFrame) -> DataFrame:
+    """:func:`decode_video_events` for records that also name their video, with ``video_id``."""
+    return valid_events(records, (*VIDEO_MEMBERS, "video_id")).select(
+        "partition",
+        "offset",
+        "course_id",
+        "video_id",
+        "user_id",
+        "event_type",
+        epoch_second(F.col("event_time")).alias("event_second"),
+    )
+
+
+def decode_video_positions(records: DataFrame) -> DataFrame:
+    """:func:`decode_video_events` with the video and the second in it, each null if not given properly.
+
+    ``video_id`` must be a JSON string and ``position`` a JSON number from 0 to the
+    largest 32-bit integer, which is rounded down.
+    """
+    valid = check_events(records, VIDEO_MEMBERS, keep_text=True).where(F.col("reason").isNull())
+    whole = valid.withColumn("_payload", F.try_parse_json("value_text"))
+    member = lambda name: F.try_variant_get("_payload", f"$.{name}", "variant")
+    whole = whole.withColumn("_video", member("video_id")).withColumn("_position", member("position"))
+    number = F.schema_of_variant("_position").rlike("^(BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    position = F.when(number, F.try_variant_get("_position", "$", "double"))
+    return whole.select(
+        "partition",
+        "offset",
+        "course_id",
+        "user_id",
+        "event_type",
+        epoch_second(F.col("event_time")).alias("event_second"),
+        variant_string(F.col("_video"), variant_kind(F.col("_video"))).alias("video_id"),
+        F.when(position.between(0, 2**31 - 1), F.floor(position)).alias("position"),
+    )

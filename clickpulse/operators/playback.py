@@ -122,10 +122,12 @@ def with_next_second(rows: DataFrame, viewer: Sequence[str], order: Sequence[str
     per-bucket table has one row per viewer and hour, so even a viewer that
     sends a large share of all rows is spread over many tasks.
     """
-    bucketed = rows.withColumn("_bucket", F.floor(F.col("event_second") / BUCKET_SECONDS))
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("event_second") / BUCKET_SECONDS)).repartition(*viewer, "_bucket")
     inner = Window.partitionBy(*viewer, "_bucket").orderBy(*order)
+    # The first row with all its columns: so both uses read the same shuffle, and rows are decoded once.
+    others = [c for c in rows.columns if c not in (*viewer, *order)]
+    firsts = bucketed.groupBy(*viewer, "_bucket").agg(F.min(F.struct(*order, *others))["event_second"].alias("_first"))
     bucketed = bucketed.withColumn("_next", F.lead("event_second").over(inner))
-    firsts = bucketed.groupBy(*viewer, "_bucket").agg(F.min("event_second").alias("_first"))
     following = Window.partitionBy(*viewer).orderBy("_bucket")
     firsts = firsts.select(*viewer, "_bucket", F.lead("_first").over(following).alias("_next_bucket_first"))
     joined = bucketed.join(firsts, [*viewer, "_bucket"], "left")
@@ -350,20 +352,18 @@ def course_played_time_by_event_time(
     ``video`` needs ``event_time`` (TIMESTAMP) besides the decoded columns.
     """
     size_s, slide_s = duration_us(size) // 1_000_000, duration_us(slide) // 1_000_000
-    if size_s > BUCKET_SECONDS:
-        raise ValueError("windows longer than the bucket are not supported")
 
     # Windows holding rows, from per-pane key sets.
     panes = video.select(pane_micros("event_time", slide).alias("_pane"), *keys).distinct()
     present = explode_windows(panes, "_pane", size, slide).distinct()
 
-    # A play's gap counts in the windows that hold both it and its successor:
-    # window ends in (next_second, event_second + size].
-    rows = video.select(*VIEWER, "offset", "event_second", "event_type")
-    scored = with_next_second(rows, VIEWER, ("event_second", "offset"))
+    # A play's gap counts in the windows that hold both it and its successor.  Windows go by
+    # seconds rounded down; event seconds before 1970 are rounded up.
+    second = F.floor(F.unix_millis("event_time") / 1000).alias("_pane")
+    scored = with_successor(video.select(*VIEWER, "offset", "event_second", "event_type", second), VIEWER, ("event_second", "offset"))
     gains = scored.where((F.col("event_type") == PLAY) & F.col("next_second").isNotNull())
-    lo = (F.floor(F.col("next_second") / slide_s) + 1) * slide_s
-    hi = F.floor((F.col("event_second") + size_s) / slide_s) * slide_s
+    lo = (F.floor(F.greatest("_pane", "next_pane") / slide_s) + 1) * slide_s
+    hi = F.floor((F.least("_pane", "next_pane") + size_s) / slide_s) * slide_s
     ranges = (
         gains.select(*keys, lo.alias("_lo"), hi.alias("_hi"), (F.col("next_second") - F.col("event_second")).alias("_gain"))
         .where(F.col("_lo") <= F.col("_hi"))

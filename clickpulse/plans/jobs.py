@@ -24,6 +24,7 @@ from clickpulse.plans.tables import (
     table,
     table_path,
 )
+from clickpulse.sinks.board import CourseBoard
 from clickpulse.sinks.store import LatestValueStore
 from clickpulse.sinks.versioned import VersionedTable, path_exists, run_folder, state_root
 from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC, read_record_stream
@@ -190,14 +191,27 @@ def course_played_time_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 # Store merges -----------------------------------------------------------------
 
 
-def _merge_into_stored(spark: SparkSession, stored: DataFrame, latest: DataFrame, value: str, name: str) -> DataFrame:
+def _merged(stored: DataFrame, latest: DataFrame, value: str) -> DataFrame:
     """Keys with new values take them (and their window_end); other stored keys stay."""
     keys = ["course_id", "partition"]
     kept = stored.join(latest.select(*keys), keys, "left_anti").select(
         *keys, F.col(value).cast("long").alias(value), F.lit(None).cast("timestamp").alias("window_end")
     )
-    merged = latest.select(*keys, value, "window_end").unionByName(kept)
-    version_table = VersionedTable(spark, f"{state_root(spark)}/{name}")
+    return latest.select(*keys, value, "window_end").unionByName(kept)
+
+
+def _refreshed_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = jobs.newest_values(records(spark, base_dir, COURSE_RECORDS), jobs.ACTIVE_USERS_IN_COURSE)
+    return _merged(table(spark, base_dir, STORED_ACTIVE_USERS_IN_COURSE), latest, "user_count")
+
+
+def _refreshed_played_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = jobs.newest_values(records(spark, base_dir, VIDEO_RECORDS), jobs.COURSE_PLAYED_TIME)
+    return _merged(table(spark, base_dir, STORED_COURSE_PLAYED_TIME), latest, "play_time")
+
+
+def _written(merged: DataFrame, name: str) -> DataFrame:
+    version_table = VersionedTable(merged.sparkSession, f"{state_root(merged.sparkSession)}/{name}")
     version = version_table.next_version()
     version_table.write(merged, version)
     return version_table.read(version)
@@ -205,16 +219,19 @@ def _merge_into_stored(spark: SparkSession, stored: DataFrame, latest: DataFrame
 
 def active_users_in_course_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest active-users-per-course values merged into the stored table, written as a new version."""
-    latest = jobs.newest_values(records(spark, base_dir, COURSE_RECORDS), jobs.ACTIVE_USERS_IN_COURSE)
-    stored = table(spark, base_dir, STORED_ACTIVE_USERS_IN_COURSE)
-    return _merge_into_stored(spark, stored, latest, "user_count", "active_users_in_course_upsert")
+    return _written(_refreshed_users(spark, base_dir), "active_users_in_course_upsert")
 
 
 def course_played_time_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest played-time values merged into the stored table, written as a new version."""
-    latest = jobs.newest_values(records(spark, base_dir, VIDEO_RECORDS), jobs.COURSE_PLAYED_TIME)
-    stored = table(spark, base_dir, STORED_COURSE_PLAYED_TIME)
-    return _merge_into_stored(spark, stored, latest, "play_time", "course_played_time_upsert")
+    return _written(_refreshed_played_time(spark, base_dir), "course_played_time_upsert")
+
+
+def course_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both stored metric tables refreshed, and one line per course published from them."""
+    board = CourseBoard(spark, f"{state_root(spark)}/course_board")
+    board.refresh(_refreshed_users(spark, base_dir), _refreshed_played_time(spark, base_dir))
+    return board.lines()
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def course_played_time_by_event_time(spark: SparkSession, base_dir: str) -> Data
     )
 
 
+def course_played_time_total_by_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds played per course over all partitions for 1-hour event-time windows every minute.
+
+    Viewers stay split by partition, as in the per-partition metric.
+    """
+    video = decode.decode_video_events_timed(records(spark, base_dir, VIDEO_RECORDS))
+    return playback.course_played_time_by_event_time(video, *ONE_HOUR_EVERY_MINUTE, keys=("course_id",))
+
+
 def learner_played_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds each learner played per course over the whole video topic."""
     return playback.learner_played_time(_video(spark, base_dir)).select(

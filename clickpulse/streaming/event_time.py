@@ -45,8 +45,11 @@ def start_event_type_count_stream(
     """
     spark = stream.sparkSession
     size, slide = ONE_HOUR_EVERY_MINUTE
+    first = VersionedTable(spark, paths.table).first_version(paths.checkpoint, "day=*/v=*")
+    tables: dict[int, VersionedTable] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        version = first + batch_id
         events = decode.decode_events(batch)
         delta = windowed_count(events, "event_time", list(keys), size, slide)
         delta = delta.withColumn("_day", F.floor(F.unix_seconds("window_end") / 86400).cast("long")).cache()
@@ -54,14 +57,15 @@ def start_event_type_count_stream(
             # One small row per day the batch touches.
             days = sorted(row[0] for row in delta.select("_day").distinct().collect())
             for day in days:
-                table = VersionedTable(spark, _day_path(paths, day))
+                table = tables.setdefault(day, VersionedTable(spark, _day_path(paths, day)))
                 part = delta.where(F.col("_day") == day).drop("_day")
-                base = table.read(before=batch_id)
+                base = table.read(before=version)
                 if base is not None:
                     part = base.unionByName(part).groupBy("window_end", *keys).agg(
                         F.sum("event_count").cast("long").alias("event_count")
                     )
-                table.write(part, batch_id)
+                table.write(part, version)
+                table.drop_superseded()
         finally:
             delta.unpersist()
 

@@ -1,15 +1,18 @@
 """Every job through its start function, and the raw archive's line and retry rules."""
 
+import dataclasses
+import datetime as dt
 import os
 
 import pytest
 from builders import payload, records_df
 from pyspark.sql import functions as F
 
+from clickpulse.operators import decode
 from clickpulse.plans import jobs as plans
 from clickpulse.sources.records import read_record_stream
 from clickpulse.streaming import archive, jobs, presets
-from clickpulse.streaming.launch import start_job, table_columns
+from clickpulse.streaming.launch import start, start_job, table_columns
 
 
 def capture(spark, scratch, items):
@@ -80,3 +83,67 @@ def test_a_second_upsert_gives_the_same_table(spark, small_dir):
     second = plans.active_users_in_course_upsert(spark, small_dir)
     assert first.inputFiles() != second.inputFiles()
     assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
+def test_lines_of_one_arrival_batch_share_a_folder_over_micro_batches(spark, scratch):
+    for number in range(2):
+        items = [(b"k", b"value %d" % n, number, n, 4 * n) for n in range(5)]
+        records_df(spark, items).coalesce(1).write.parquet(f"{scratch}/capture/{number}")
+    # A second checkpoint adds lines, the same one does not.
+    for turn, lines in enumerate([10, 10, 20, 30]):
+        paths = jobs.JobPaths(f"{scratch}/archive")
+        if turn > 1:
+            os.rename(paths.checkpoint, f"{scratch}/earlier-{turn}")
+        stream = read_record_stream(spark, f"{scratch}/capture", max_files_per_trigger=1)
+        archive.start_raw_backup(stream, paths).awaitTermination()
+        folders = [name for name in os.listdir(paths.table) if name.startswith("batch=")]
+        assert len(folders) == 2 and archive.read_archive(spark, paths).count() == lines
+
+
+def test_restored_events_equal_the_event_log_and_are_stored_once(spark, odd_dir, scratch):
+    columns = ["course_id", "user_id", "session_id", "event_type", "event_time"]
+    source = f"{odd_dir}/course_event_records.parquet"
+    # Fewer arrival batches make fewer folders.
+    records = spark.read.parquet(source).withColumn("timestamp", F.date_trunc("hour", "timestamp"))
+    backup, restored = jobs.JobPaths(f"{scratch}/backup"), jobs.JobPaths(f"{scratch}/restored")
+    expected = spark.createDataFrame([], "course_id string, user_id int, session_id string, event_type string, event_time timestamp")
+    for part in range(2):
+        piece = records.where(F.col("partition") % 2 == part)
+        piece.coalesce(1).write.parquet(f"{scratch}/capture/{part}")
+        archive.start_raw_backup(read_record_stream(spark, f"{scratch}/capture"), backup).awaitTermination()
+        expected = expected.unionByName(decode.decode_events(piece).select(columns))
+        for _ in range(2):
+            archive.start_event_log_restore(spark, backup, restored).awaitTermination()
+            found = jobs.read_event_table(spark, restored)
+            assert found.count() == expected.count() == found.select("event_id").distinct().count()
+            assert found.select(columns).exceptAll(expected).count() == 0
+    reasons = spark.read.parquet(restored.quarantine).groupBy("reason", "field").count()
+    assert sorted(map(tuple, reasons.collect()), key=str) == sorted(map(tuple, decode.invalid_events(records).groupBy("reason", "field").count().collect()), key=str)
+
+
+def test_report_of_all_jobs(spark, small_dir):
+    found = {row["job"]: row for row in plans.run_jobs(spark, small_dir).collect()}
+    assert len(found) == 7
+    for name, row in found.items():
+        table = plans.TOPIC_RECORDS[row["topic"]]
+        records = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        members = {"active_users_job": decode.USER_MEMBERS, "course_played_time_job": decode.VIDEO_MEMBERS}.get(name, decode.ALL_MEMBERS)
+        rejected = 0 if name == "raw_backup_job" else decode.invalid_events(records, members).count()
+        stored = getattr(plans, name)(spark, small_dir).count()
+        assert (row["rows_read"], row["rows_rejected"], row["rows_stored"]) == (records.count(), rejected, stored), name
+    assert found["event_log_job"]["target"] == "events_by_user_course" and found["event_log_job"]["start_policy"] == "earliest"
+
+
+def test_a_job_started_by_name_twice_reads_once_and_uses_its_time_zone(spark, scratch):
+    # Made-up events; the second is not valid.
+    folder = capture(spark, scratch, [(b"7:c", payload(event_time="2026-07-01T12:00:00"), 0, 0, 0), (b"7:c", b"[]", 0, 1, 0)])
+    for read in (2, 0):
+        run = start(spark, "event_log", f"{scratch}/log", folder, zone="Asia/Tehran")
+        run.query.awaitTermination()
+        assert (run.counts.read, run.counts.rejected, run.stored(spark)) == (read, read // 2, 1)
+    times = jobs.read_event_table(spark, run.paths).select(F.unix_seconds("event_time")).first()
+    assert times[0] == dt.datetime(2026, 7, 1, 8, 30, tzinfo=dt.timezone.utc).timestamp()
+    renamed = dataclasses.replace(presets.named("active_users"), table="own_table")
+    assert start(spark, renamed, f"{scratch}/users", folder).preset.table == "own_table"
+    with pytest.raises(ValueError, match="active_users"):
+        start(spark, "unknown", scratch, folder)

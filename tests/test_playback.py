@@ -122,6 +122,19 @@ def test_event_time_windows_match_model(spark, base):
         course[(end, c, p)] += brute.played_seconds(sorted(timeline))
     got = {(us(r["window_end"]), r["course_id"], r["partition"]): r["play_time"] for r in playback_plans.course_played_time_by_event_time(spark, base).collect()}
     assert got == dict(course)
+    total = collections.Counter()
+    for (end, c, _), value in course.items():
+        total[(end, c)] += value
+    got = {(us(r["window_end"]), r["course_id"]): r["play_time"] for r in playback_plans.course_played_time_total_by_event_time(spark, base).collect()}
+    assert got == dict(total)
+
+
+def test_long_windows_and_times_before_1970(spark):
+    actions = [("play_video", "1969-12-31T23:59:01"), ("pause_video", "1969-12-31T23:59:59.500"), ("play_video", "1970-01-01T00:30:00"), ("stop_video", "1970-01-01T02:00:00")]
+    items = [(b"5:c", payload(course="c", user="5", event_type=kind, event_time=when), 0, n, n) for n, (kind, when) in enumerate(actions)]
+    video = decode.decode_video_events_timed(records_df(spark, items))
+    found = playback.course_played_time_by_event_time(video, "180 minutes", "60 minutes").select(F.unix_seconds("window_end"), "play_time")
+    assert {r[0] // 3600: r[1] for r in found.collect()} == {0: 59, 1: 59, 2: 59, 3: 5400, 4: 0, 5: 0}
 
 
 def test_learner_totals_match_model(spark, base):
