@@ -10,6 +10,8 @@ offset or the next offset after the current end.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,9 +99,10 @@ def offset_rewinds(commits: DataFrame) -> DataFrame:
 def from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
-    ``starts`` has one row per partition of the topic (partition,
-    start_offset), so its size is bounded by the topic's partition count and
-    it is broadcast.
+    ``starts`` has one row per partition of the topic (partition, start_offset),
+    so its size is bounded by the topic's partition count.  The offsets become
+    conditions of the scan, which skips the files' row groups before them.
     """
-    bounded = F.broadcast(starts.select("partition", "start_offset"))
-    return records.join(bounded, "partition").where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    found = starts.select("partition", "start_offset").collect()
+    wanted = [(F.col("partition") == row["partition"]) & (F.col("offset") >= row["start_offset"]) for row in found]
+    return records.where(reduce(or_, wanted, F.lit(False)))

@@ -29,7 +29,7 @@ from clickpulse.sinks.store import LatestValueStore
 from clickpulse.sinks.versioned import VersionedTable, path_exists, run_folder, state_root
 from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC, read_record_stream
 from clickpulse.streaming import event_time as stream_event_time
-from clickpulse.streaming import archive, jobs, launch
+from clickpulse.streaming import archive, hourly, jobs, launch
 from clickpulse.streaming.presets import ALL_JOBS, COURSE_PLAYED_TIME, EVENT_LOG, RAW_BACKUP, JobPreset
 
 
@@ -132,6 +132,14 @@ def event_log_restore(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def hourly_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events and learners per course and hour of event time, published once, and what came too late."""
+    paths = hourly.ReportPaths(run_folder(spark, "hourly_report"))
+    stream = read_record_stream(spark, table_path(base_dir, COURSE_RECORDS))
+    hourly.start_hourly_report(stream, paths).awaitTermination()
+    return hourly.read_hourly_report(spark, paths)
+
+
 TOPIC_RECORDS = {COURSE_TOPIC: COURSE_RECORDS, USER_TOPIC: USER_RECORDS, VIDEO_TOPIC: VIDEO_RECORDS}
 
 

@@ -48,15 +48,18 @@ def start_raw_backup(
     tasks read it.  With ``positions``, a line starts with its partition and offset, each
     before a tab.  ``counts`` adds up what is read.
     """
-    first = VersionedTable(stream.sparkSession, paths.table).first_version(paths.checkpoint, "batch=*/load=*")
+    spark = stream.sparkSession
+    # Only the first micro-batch after a restart can have been written before.
+    modes = iter(["overwrite"] if path_exists(spark, paths.checkpoint) else [])
+    first = VersionedTable(spark, paths.table).first_version(paths.checkpoint, "batch=*/load=*")
 
     def write(records: DataFrame, batch_id: int) -> None:
         lines, seen = (counts or JobCounts()).watched(archive_lines(records), F.lit(False))
         if positions:
             lines = lines.withColumn("value", F.concat_ws("\t", F.col("partition"), F.col("offset"), F.col("value")))
         lines = lines.select("value", "batch", F.lit(first + batch_id).alias("load"))
-        # Only the folders of this load are replaced.
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "load")
+        # Overwriting replaces the folders of this load alone.
+        writer = lines.write.mode(next(modes, "append")).option("partitionOverwriteMode", "dynamic").partitionBy("batch", "load")
         writer.options(**LINE_END).text(paths.table)
         if counts:
             counts.add(seen)

@@ -10,17 +10,20 @@
 * Active users and played time are not additive; they run as stateful
   aggregations with an event-time watermark in append mode and emit each
   window once it has closed.  Records behind the watermark are dropped by
-  Spark, so the delay is a parameter.
+  Spark, so the delay is a parameter; :func:`dropped_late_rows` counts them.
+  An event dated far ahead of its arrival would move the watermark past all
+  that follow, so it goes to the quarantine instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickpulse.functions.time import duration_us
 from clickpulse.operators import decode
 from clickpulse.operators.playback import VIEWER
 from clickpulse.operators.windows import ONE_HOUR_EVERY_MINUTE, ONE_MINUTE_EVERY_10S, windowed_count
@@ -28,6 +31,29 @@ from clickpulse.sinks.versioned import VersionedTable
 from clickpulse.streaming.jobs import JobPaths, _trigger, played_seconds, start_quarantine, timeline_entry
 
 EVENT_TIME_WATERMARK = "10 minutes"
+#: How far an event's time may lie ahead of its arrival.
+LARGEST_LEAD = "1 hour"
+
+
+def _not_ahead() -> Column:
+    return F.unix_micros("event_time") <= F.unix_micros("timestamp") + duration_us(LARGEST_LEAD)
+
+
+def dropped_late_rows(query: StreamingQuery) -> int:
+    """Rows that the query's recent micro-batches dropped behind the watermark."""
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    return sum(state["numRowsDroppedByWatermark"] for state in states)
+
+
+def _start_quarantine(stream: DataFrame, members: Sequence[str], paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
+    """Append records that fail validation, and those dated too far ahead (reason ``ahead``), to the quarantine table."""
+    checked = decode.check_events(stream, members, keep_text=True)
+    reason = F.when(F.col("reason").isNull() & ~_not_ahead(), "ahead").otherwise(F.col("reason"))
+    field = F.when(F.col("reason").isNull(), "event_time").otherwise(F.col("field"))
+    bad = checked.select("partition", "offset", "timestamp", F.col("value_text").alias("value"), reason.alias("reason"), field.alias("field"))
+    writer = bad.where("reason is not null").writeStream.format("parquet").option("path", paths.quarantine)
+    writer = writer.option("checkpointLocation", paths.quarantine_checkpoint).outputMode("append")
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_event_type_count_stream(
@@ -128,7 +154,7 @@ def start_active_users_stream(
     holds a set of users, then a count per (window, key) once the window
     closes.
     """
-    valid = decode.valid_events(stream, members).withWatermark("event_time", watermark)
+    valid = decode.valid_events(stream, members).where(_not_ahead()).withWatermark("event_time", watermark)
     per_user = valid.groupBy(F.window("event_time", size, slide), *keys, "user_id").agg(
         F.count(F.lit(1)).alias("_rows")
     )
@@ -136,7 +162,7 @@ def start_active_users_stream(
     shaped = counts.select(F.col("window.end").alias("window_end"), *keys, "user_count")
     return [
         _append_to_table(shaped, paths, available_now, interval),
-        start_quarantine(stream, members, paths, available_now, interval),
+        _start_quarantine(stream, members, paths, available_now, interval),
     ]
 
 
@@ -156,7 +182,7 @@ def start_course_played_time_stream(
     closes its viewers' seconds are computed from the sorted timeline and
     summed per key by a second windowed aggregation.
     """
-    video = decode.decode_video_events_timed(stream).withWatermark("event_time", watermark)
+    video = decode.decode_video_events_timed(stream).where(_not_ahead()).withWatermark("event_time", watermark)
     timelines = video.groupBy(F.window("event_time", size, slide), *VIEWER).agg(
         F.collect_list(timeline_entry()).alias("timeline")
     )
@@ -165,5 +191,5 @@ def start_course_played_time_stream(
     shaped = totals.select(F.col("window.end").alias("window_end"), *keys, "play_time")
     return [
         _append_to_table(shaped, paths, available_now, interval),
-        start_quarantine(stream, decode.VIDEO_MEMBERS, paths, available_now, interval),
+        _start_quarantine(stream, decode.VIDEO_MEMBERS, paths, available_now, interval),
     ]
