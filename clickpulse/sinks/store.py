@@ -6,7 +6,7 @@ other key as it was (keys are never deleted), which is how a key-value store
 behaves under repeated inserts.  Rows carry ``window_end`` so stale keys are
 visible.
 
-:class:`LatestValueStore` keeps the table as versioned Parquet snapshots; the
+:class:`LatestValueStore` keeps the table in Parquet; the
 jobs can write to a Cassandra table instead (:func:`cassandra_sink`).
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.sinks.versioned import VersionedTable
+from clickpulse.sinks.versioned import KeyedTable, same_keys
 
 
 def merge_latest(
@@ -40,20 +40,22 @@ def merge_latest(
 
 
 class LatestValueStore:
-    """A latest-value table kept as versioned Parquet snapshots."""
+    """A latest-value table kept in Parquet, of which an upsert writes only the keys it has."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str = "window_end"):
-        self.table = VersionedTable(spark, path)
+        self.table = KeyedTable(spark, path, keys)
         self.keys = list(keys)
         self.order_col = order_col
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Merge ``rows`` into the newest version below ``version`` and write ``version``.
+        """Merge ``rows`` with their keys' values below ``version`` and write them as ``version``.
 
         Reusing a version number (a retried micro-batch) recomputes it from the
         same base, so the result does not depend on how often it ran.
         """
         base = self.table.read(before=version)
+        if base is not None:
+            base = base.join(rows, same_keys(base, rows, self.keys), "left_semi")
         merged = merge_latest(base, rows, self.keys, self.order_col)
         self.table.write(merged, version)
 

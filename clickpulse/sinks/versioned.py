@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG = logging.getLogger(__name__)
@@ -131,6 +134,49 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
 
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition for equal keys, nulls included."""
+    return reduce(and_, [left[key].eqNullSafe(right[key]) for key in keys])
+
+
+class KeyedTable:
+    """A table of which each version holds only the keys that changed, with all their rows.
+
+    A key's rows are those of its newest version.  Every ``full_every`` versions all keys
+    are written together, so that reading never needs more than so many versions, and
+    what a version costs to write grows with its own keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], full_every: int = 16):
+        self.changes, self.full = VersionedTable(spark, f"{path}/changes"), VersionedTable(spark, f"{path}/full")
+        self.keys, self.full_every = list(keys), full_every
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """All keys as of the newest version, or of the newest one below ``before``."""
+        return self._read(self.full.latest_version(before), before)
+
+    def _read(self, base: int | None, before: int | None) -> DataFrame | None:
+        numbers = [n for n in self.changes.versions() if (base is None or n > base) and (before is None or n < before)]
+        parts = [self.full.read(base)] if base is not None else []
+        parts += [self.changes.read(number) for number in numbers]
+        if len(parts) < 2:
+            return parts[0] if parts else None
+        rows = reduce(DataFrame.unionByName, [part.withColumn("_version", F.lit(n)) for n, part in enumerate(parts)])
+        newest = rows.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        current = same_keys(rows, newest, self.keys) & (rows["_version"] == newest["_newest"])
+        return rows.join(newest, current, "left_semi").drop("_version")
+
+    def write(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write the changed keys with all their rows as ``version``; returns what was written."""
+        self.changes.write(rows, version)
+        if version % self.full_every == self.full_every - 1:
+            # A repeated version must not be read from the copy that it replaces.
+            self.full.write(self._read(self.full.latest_version(version), version + 1), version)
+            self.full.drop_superseded()
+            self.changes.drop_superseded(2 * self.full_every)
+        return self.changes.read(version)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's checkpoint folder and read back.
 

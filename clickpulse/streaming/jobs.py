@@ -17,8 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ from clickpulse.functions.values import epoch_second, stable_event_id
 from clickpulse.operators import decode
 from clickpulse.operators.playback import PLAY, VIEWER
 from clickpulse.operators.windows import duration_us
-from clickpulse.sinks.versioned import VersionedTable, checkpointed
+from clickpulse.sinks.versioned import KeyedTable, VersionedTable, checkpointed, same_keys
 
 #: Takes the rows of a micro-batch and its number; a repeated number comes with the same rows.
 Sink = Callable[[DataFrame, int], None]
@@ -201,9 +199,7 @@ COURSE_PLAYED_TIME = WindowedMetric(
 def _newest_panes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in the newest pane of their key."""
     newest = rows.groupBy(*keys).agg(F.max("_pane").alias("_newest"))
-    same = [rows[key].eqNullSafe(newest[key]) for key in keys]
-    joined = rows.join(newest, reduce(and_, same) & (rows["_pane"] == newest["_newest"]), "left_semi")
-    return joined
+    return rows.join(newest, same_keys(rows, newest, keys) & (rows["_pane"] == newest["_newest"]), "left_semi")
 
 
 def _pane_rows(valid: DataFrame, metric: WindowedMetric) -> DataFrame:
@@ -244,13 +240,13 @@ def start_windowed_metric(
     result does not depend on how records are split into batches or in which order
     the partitions are read, and nothing is dropped for being late.
 
-    All keys' newest values go to ``sink`` after every micro-batch, by default to a
-    latest-value table at ``paths.store``.  Event times are local times of ``zone``.
+    The newest values of the keys that a micro-batch holds go to ``sink`` after it, by
+    default to a latest-value table at ``paths.store``; other keys are not written again.  Event times are local times of ``zone``.
     ``counts`` adds up what is read and rejected.
     """
     spark = stream.sparkSession
-    panes, store = VersionedTable(spark, paths.panes), VersionedTable(spark, paths.store)
-    first = panes.first_version(paths.checkpoint)
+    panes, store = KeyedTable(spark, paths.panes, metric.keys), KeyedTable(spark, paths.store, metric.keys)
+    first = panes.changes.first_version(paths.checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
@@ -260,13 +256,13 @@ def start_windowed_metric(
             rows = _pane_rows(checked.where(F.col("reason").isNull()), metric)
             stored = panes.read(before=version)
             if stored is not None:
+                own = rows.select(*metric.keys).distinct()
+                stored = stored.join(own, same_keys(stored, own, metric.keys), "left_semi")
                 rows = metric.condense(stored.unionByName(rows), metric.keys)
-            panes.write(_newest_panes(rows, metric.keys), version)
+            changed = panes.write(_newest_panes(rows, metric.keys), version)
         finally:
             checked.unpersist()
-        (sink or store.write)(_window_values(panes.read(version), metric), version)
-        for table in (panes, store):
-            table.drop_superseded()
+        (sink or store.write)(_window_values(changed, metric), version)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return [_trigger(writer, available_now, interval).start()]

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickpulse.sinks.store import cassandra_sink
+from clickpulse.sinks.store import LatestValueStore, cassandra_sink
 from clickpulse.sinks.versioned import path_exists
 from clickpulse.sources.kafka import kafka_options, read_kafka_stream
 from clickpulse.sources.records import read_record_stream
@@ -91,7 +91,7 @@ class JobRun:
             return archive.read_archive(spark, self.paths).count()
         if self.preset.name == presets.EVENT_LOG.name:
             return spark.read.parquet(self.paths.table).count() if path_exists(spark, self.paths.table) else 0
-        newest = jobs.VersionedTable(spark, self.paths.store).read()
+        newest = LatestValueStore(spark, self.paths.store, METRICS[self.preset.name].keys).read()
         return 0 if newest is None else newest.count()
 
 

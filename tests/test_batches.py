@@ -10,6 +10,8 @@ from clickpulse.functions.values import event_time_value, user_id_value
 from clickpulse.operators import decode
 from clickpulse.operators.windows import latest_per_key
 from clickpulse.plans import metrics, playback
+from clickpulse.sinks.store import LatestValueStore
+from clickpulse.sinks.versioned import KeyedTable
 from clickpulse.sources.records import read_record_stream
 from clickpulse.streaming import jobs
 
@@ -32,10 +34,25 @@ def test_job_over_partitions_read_one_after_the_other(spark, small_dir, scratch,
     jobs.await_all(jobs.start_windowed_metric(read_record_stream(spark, f"{scratch}/topic", max_files_per_trigger=1), metric, paths))
     expected = latest_per_key(history(spark, small_dir), metric.keys, metric.value)
     columns = [*metric.keys, metric.value, "window_end"]
-    newest = max(os.listdir(paths.store))
-    got = spark.read.parquet(f"{paths.store}/{newest}").select(columns)
+    store = LatestValueStore(spark, paths.store, metric.keys)
+    got = store.read().select(columns)
     assert got.exceptAll(expected.select(columns)).count() == 0
     assert got.count() == expected.count() > 0
+    # Keys hold the partition and a batch has a quarter of these, so no batch writes what another one did.
+    written = [store.table.changes.read(number).count() for number in store.table.changes.versions()]
+    assert len(written) == 4 and sum(written) == got.count()
+
+
+@pytest.mark.parametrize("full_every", [2, 16])
+def test_versions_hold_changed_keys_only(spark, scratch, full_every):
+    table = KeyedTable(spark, scratch, ["key"], full_every)
+    rows = lambda text: spark.createDataFrame([(pair[0] if pair[0] != "-" else None, pair[1]) for pair in text.split()], "key string, value string")
+    steps = [("a1 a2 b1 -1", "-1 a1 a2 b1"), ("b2 c1", "-1 a1 a2 b2 c1"), ("a3 -2", "-2 a3 b2 c1"), ("c2 c3", "-2 a3 b2 c2 c3")]
+    for version, (changed, whole) in enumerate(steps):
+        # A repeated version replaces itself.
+        table.write(rows("a9 b9 z9"), version)
+        assert table.write(rows(changed), version).count() == len(changed.split())
+        assert sorted(f"{r['key'] or '-'}{r['value']}" for r in table.read().collect()) == whole.split()
 
 
 def test_a_new_checkpoint_adds_to_the_event_log(spark, small_dir, scratch):

@@ -48,7 +48,7 @@ def test_metric_job_survives_restart(spark, small_dir, scratch):
     store = LatestValueStore(spark, paths.store, ["course_id", "partition"]).read()
     expected = latest_per_key(metrics.active_users_in_course_windows(spark, small_dir), ["course_id", "partition"], "user_count")
     assert sorted(store.select("course_id", "partition", "user_count", "window_end").collect()) == sorted(expected.collect())
-    assert len(LatestValueStore(spark, paths.store, ["course_id", "partition"]).table.versions()) >= 4
+    assert len(LatestValueStore(spark, paths.store, ["course_id", "partition"]).table.changes.versions()) >= 4
     quarantined = spark.read.parquet(paths.quarantine).count()
     assert quarantined == records(spark, small_dir, COURSE_RECORDS).count() - metrics._course_events(spark, small_dir).count()
 
