@@ -229,7 +229,12 @@ def identify(docs: DataFrame, model: Languages) -> DataFrame:
 
 
 def accepted(docs: DataFrame, model: Languages) -> DataFrame:
-    """The ``docs`` whose text is in one of the model's languages, with their columns as they are."""
+    """The ``docs`` whose text is in one of the model's languages, with their columns as they are.
+
+    A model without languages, as labels are missing, rejects nothing.
+    """
+    if not model.names:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
