@@ -6,9 +6,9 @@ are summed for all rows of a block at once with carry-save additions of these
 bitmaps.  The best rows are then selected from the most significant digit of the
 sums downward; rows that tie at the boundary are taken by id.
 
-Vectors that are null, empty or hold a null or non-finite component take no part.
+Vectors that are null or hold a null or non-finite component take no part.
 Rows that share the query's id count as its own.  Missing components of shorter
-vectors count as 0.  Quantised components are held within +-2**27.
+vectors count as 0.  Quantised components beyond +-2**27 stop the job.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     lengths = np.diff(lists.offsets.to_numpy())
     out = np.zeros((len(lists), int(lengths.max(initial=0))), np.int64)
     out[np.arange(out.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return out.clip(-LARGEST, LARGEST)
+    if len(out) and out.size and max(out.max(), -out.min()) > LARGEST:
+        raise ValueError("components of these vectors are too large to be summed exactly; use a smaller scale")
+    return out
 
 
 class BitSlices:
@@ -121,7 +123,7 @@ class BitSlices:
 def quantised(vector: Column, scale: int) -> Column:
     """floor(scale * x) of every component; null for vectors that take no part."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.when(finite & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
