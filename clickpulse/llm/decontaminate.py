@@ -6,11 +6,13 @@ WAND retrieves all items above a threshold and skips those that cannot reach it.
 Common words can only give an item a bounded part of that.  So the other words'
 weights are first summed for each passage and item, and only passages where some
 item may still reach the threshold are searched.  An item found counts as leaked when most of its runs of five words
-stand in the passage, and its answer, if it has one, stands there too.
+stand in the passage, and its answer, if it has one, stands there too.  Long items are
+indexed in parts; once one is found, the runs of all are looked for in the whole text.
 
 A task holds one shard of at most ``SHARD_ITEMS`` items; a larger benchmark takes
 several passes over the documents.  Words are compared in lower case (A-Z).
-Null and empty texts, of documents or items, match nothing.
+Null and empty texts, of documents or items, match nothing, nor do items of fewer
+words than a run, which stand in texts that have nothing to do with them.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from clickpulse.llm.words import words
 
 SHARD_ITEMS = 20_000
 STRIDE = 32
-LONGEST = 256  # words of an item that one passage must be able to hold
+LONGEST = 256  # words of an item's part that one passage must be able to hold
 THRESHOLD = 0.6
 OVERLAP = 0.5
 RUN = 5
@@ -47,10 +49,16 @@ class ItemIndex:
 
     def __init__(self, ids: list, texts: list[str], answers: list[str | None]):
         found = words(pa.array(texts, pa.string()), fold=True)
-        own = [found.hash[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:])]
+        whole = [found.hash[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:])]
         hashed = words(pa.array(answers, pa.string()), fold=True)
         self.answers = [hashed.hash[a:b].tolist() for a, b in zip(hashed.first[:-1], hashed.first[1:])]
+        # Parts share the words of a run but one, so that every run is in a part.
+        parts = [(k, a) for k, x in enumerate(whole) if len(x) >= RUN for a in range(0, max(1, len(x) - RUN + 1), LONGEST - RUN + 1)]
+        self.whole, own = [k for k, _ in parts], [whole[k][a : a + LONGEST] for k, a in parts]
         self.ids, self.items = ids, own
+        self.runs = [_runs(x, RUN) for x in own]
+        self.parts = np.bincount(self.whole, minlength=len(ids)) if parts else np.zeros(len(ids), int)
+        self.all_runs = [_runs(x, RUN) if n > 1 else set() for x, n in zip(whole, self.parts)]
         self.passage = STRIDE + min(LONGEST, max(map(len, own), default=1))
         postings: dict[int, list] = defaultdict(list)
         for item, sequence in enumerate(own):
@@ -135,15 +143,6 @@ class ItemIndex:
             cursors = moved + cursors[pivot + 1 :]
         return out
 
-    def overlap(self, item: int, passage: list[int]) -> float:
-        """Share of the item's runs of words that stand in ``passage``; 0 when its answer does not."""
-        own, answer = self.items[item], self.answers[item]
-        length = min(RUN, len(own))
-        if answer and tuple(answer) not in _runs(passage, len(answer)):
-            return 0.0
-        runs = _runs(own, length)
-        return len(runs & _runs(passage, length)) / len(runs)
-
     def _hopeful(self, terms: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Passages in which some item can reach the threshold."""
         size = self.size[terms]
@@ -172,17 +171,38 @@ class ItemIndex:
         text = np.repeat(np.arange(len(passages)), passages)
         start = found.first[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
         end = np.minimum(start + self.passage, found.first[text + 1])
+        # The best passage for each text and part, and the texts that hold the item's answer near a part.
         best: dict[tuple, tuple] = {}
+        answered = set()
         for k in self._hopeful(terms, start, end):
             a, b = int(start[k]), int(end[k])
             own = np.unique(terms[a:b])
             own = own[own >= 0]
-            for item, score in self.retrieve(own.tolist(), THRESHOLD):
-                share = self.overlap(item, found.hash[a:b].tolist())
-                place = (int(text[k]), item)
-                if share >= OVERLAP and (share, score) > best.get(place, (0, 0))[:2]:
+            for part, score in self.retrieve(own.tolist(), THRESHOLD):
+                passage, item = found.hash[a:b].tolist(), self.whole[part]
+                share = len(self.runs[part] & _runs(passage, RUN)) / len(self.runs[part])
+                answer = self.answers[item]
+                holds = not answer or tuple(answer) in _runs(passage, len(answer))
+                if share < OVERLAP or not holds and self.parts[item] == 1:
+                    continue
+                if holds:
+                    answered.add((int(text[k]), item))
+                place = (int(text[k]), part)
+                if (share, score) > best.get(place, (0, 0))[:2]:
                     best[place] = (share, score, a - int(found.first[text[k]]), b - int(found.first[text[k]]))
-        return [(*place, *values) for place, values in best.items()]
+        leaked: dict[tuple, list] = defaultdict(list)
+        for (number, part), values in best.items():
+            leaked[number, self.whole[part]].append(values)
+        out = []
+        for (number, item), values in leaked.items():
+            shares, scores, starts, ends = zip(*values)
+            share = max(shares)
+            if self.parts[item] > 1:
+                inside = _runs(found.hash[found.first[number] : found.first[number + 1]].tolist(), RUN)
+                share = len(self.all_runs[item] & inside) / len(self.all_runs[item])
+            if (number, item) in answered and share >= OVERLAP:
+                out.append((number, item, share, max(scores), min(starts), max(ends)))
+        return out
 
 
 def leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

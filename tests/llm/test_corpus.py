@@ -103,7 +103,8 @@ def test_nearest_vectors_equal_brute_force(spark):
     vectors += [vectors[0]] * 9 + [None, [], [float("nan")] * 16, [None] * 16, [float("inf")] + [0.0] * 15, [0.0] * 16]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = topk.nearest(rows, F.col("vec_id") % 10 == 0).collect()
-    whole = {k: np.floor(256 * np.array(v, float)).astype(int) for k, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all()}
+    whole = {k: np.floor(256 * np.array(v, float)).astype(int) for k, v in enumerate(vectors) if v is not None and None not in v and np.isfinite(v).all()}
+    whole = {k: x if len(x) else np.zeros(16, int) for k, x in whole.items()}
     expected = set()
     for k in (k for k in whole if k % 10 == 0):
         best = sorted((-int(whole[k] @ x), j) for j, x in whole.items() if j != k)[:5]
@@ -111,6 +112,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(row) for row in found} == expected
 
 
+def test_components_that_cannot_be_summed_exactly_stop_the_search(spark):
+    rows = spark.createDataFrame([(0, [1e7, 1.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="smaller scale"):
+        topk.nearest(rows, F.col("vec_id") == 0).collect()
+
+
 def test_near_duplicates_equal_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_documents():
@@ -160,6 +167,19 @@ def test_benchmark_items_are_found_whole_and_not_by_single_words(spark, none):
     assert decontaminate.leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [5, 200, 256, 257, 500, 1000, 2000])
+def test_long_items_are_found_whole_and_by_more_than_half(spark, length):
+    rng = random.Random(length)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    item, around = text(length), text(300)
+    items = spark.createDataFrame([(7, " ".join(item), " ".join(item[-2:])), (8, "w1", None)], "item_id long, text string, answer string")
+    docs = [around + item + around, around + item[: length // 3] + around, item[length // 4 :], text(2 * length)]
+    found = decontaminate.leaks(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(docs)], "doc_id long, text string"), items).collect()
+    # Of a short item less than its whole may hold none of its runs.
+    assert {(r["doc_id"], r["item_id"]) for r in found} == ({(0, 7), (2, 7)} if length > 5 else {(0, 7)})
+    assert all(r["overlap"] == 1 for r in found if r["doc_id"] == 0)
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -175,6 +195,7 @@ def test_languages_of_held_out_texts(spark, data_root):
 def test_no_labelled_text(none, docs):
     model = language.fit(none)
     assert {r["lang_pred"] for r in language.identify(docs, model).select("lang_pred").collect()} == {"und"}
+    assert language.accepted(docs, model).count() == docs.count()
 
 
 def test_scores_are_probabilities_of_the_whole_text(docs, none):
@@ -231,6 +252,7 @@ def test_personal_data_by_pattern_and_model(spark, none):
     spans = {(kind, text[a:b]) for kind, a, b in pii.pattern_spans(text)}
     assert spans == {("email", "a.b@mail.example.com"), ("ip", "10.0.0.1"), ("phone", "+1 (555) 555-0100"), ("card", "4111 1111 1111 1111")}
     assert pii.pattern_spans("@ @@ a@b a@b.c") == [("email", 9, 14)]
+    assert pii.pattern_spans("0" * 5000 + ".1.1.1 and 256.0.0.0") == [("ip", 0, 5006)]
     rows = [(k, f"word {text} in {1900 + k} word", None, None, None) for k in range(30)] + [(98, None, None, None, None), (99, "9" * 50_000, None, None, None)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
     clean = {r["doc_id"]: r["text"] for r in pii.redact(docs, pii.fit(docs)).collect()}
