@@ -29,7 +29,7 @@ from clickpulse.sinks.store import LatestValueStore
 from clickpulse.sinks.versioned import VersionedTable, path_exists, run_folder, state_root
 from clickpulse.sources.records import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC, read_record_stream
 from clickpulse.streaming import event_time as stream_event_time
-from clickpulse.streaming import archive, hourly, jobs, launch
+from clickpulse.streaming import archive, feed, hourly, jobs, launch
 from clickpulse.streaming.presets import ALL_JOBS, COURSE_PLAYED_TIME, EVENT_LOG, RAW_BACKUP, JobPreset
 
 
@@ -140,6 +140,14 @@ def hourly_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly.read_hourly_report(spark, paths)
 
 
+def topic_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the course topic feeds to the user topic and the video topic, keyed from the payload."""
+    paths = jobs.JobPaths(run_folder(spark, "topic_feed"))
+    stream = read_record_stream(spark, table_path(base_dir, COURSE_RECORDS))
+    feed.start_topic_feed(stream, paths).awaitTermination()
+    return feed.read_fed_topics(spark, paths)
+
+
 TOPIC_RECORDS = {COURSE_TOPIC: COURSE_RECORDS, USER_TOPIC: USER_RECORDS, VIDEO_TOPIC: VIDEO_RECORDS}
 
 
