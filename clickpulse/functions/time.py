@@ -23,10 +23,6 @@ def floor_to(micros: Column, step_us: int) -> Column:
     return micros - F.pmod(micros, F.lit(step_us))
 
 
-def timestamp_of_micros(micros: Column) -> Column:
-    return F.timestamp_micros(micros)
-
-
 def floor_timestamp(ts: Column | str, step: str) -> Column:
     """A timestamp rounded down to an epoch-aligned step, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts

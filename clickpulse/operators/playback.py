@@ -101,18 +101,6 @@ def viewer_played_time(
     return scored.groupBy("window_end", *VIEWER).agg(F.sum("_gain").cast("long").alias("play_time"))
 
 
-def course_played_time(
-    video: DataFrame,
-    size: str,
-    slide: str,
-    keys: Sequence[str] = ("course_id", "partition"),
-    time_col: str = "timestamp",
-) -> DataFrame:
-    """Seconds played per arrival window and ``keys`` (viewers stay split by partition)."""
-    viewers = viewer_played_time(video, size, slide, time_col)
-    return viewers.groupBy("window_end", *keys).agg(F.sum("play_time").cast("long").alias("play_time"))
-
-
 def with_next_second(rows: DataFrame, viewer: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``next_second``: the event second of the following row of the viewer.
 
@@ -225,7 +213,7 @@ def course_played_time_arrival(
       would, but only for those windows.
 
     Arrival order mostly follows event order, so almost all gains take the
-    first route; the result is the same as :func:`course_played_time`.
+    first route; the result is the same as summing :func:`viewer_played_time`.
     """
     slide_us = duration_us(slide)
     panes = duration_us(size) // slide_us

@@ -10,7 +10,6 @@ from a folder of captures as a file stream, or live from Kafka
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.functions.payload import utf8_text
@@ -30,8 +29,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
-
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A captured record table (Parquet file or folder) as a batch DataFrame."""

@@ -10,7 +10,6 @@ import datetime as dt
 import hashlib
 import json
 import re
-from collections import defaultdict
 
 MEMBERS = ("course_id", "user_id", "session_id", "event_type", "event_time")
 
@@ -124,11 +123,3 @@ def played_seconds(timeline):
 def stable_id(topic, partition, offset):
     digest = hashlib.md5(f"{topic}/{partition}/{offset}".encode()).hexdigest()
     return "-".join([digest[:8], digest[8:12], digest[12:16], digest[16:20], digest[20:]])
-
-
-def group_distinct(rows, key_fn, value_fn):
-    sets = defaultdict(set)
-    for row in rows:
-        for key in key_fn(row):
-            sets[key].add(value_fn(row))
-    return {k: len(v) for k, v in sets.items()}
