@@ -10,10 +10,19 @@ table key and a further band key, and each is compared with the next ones, which
 settles small buckets.  In larger ones every row is also compared with a pivot,
 the row whose buckets are the fullest: altered copies of one original agree with
 it more than with each other, so the original becomes the pivot and links them.
-Buckets that still hold several components get more pivots, until every two
-documents of a bucket are in one component or were compared.  So a bucket of
-similar documents costs in proportion to its rows; only rows that stay apart
-are compared in pairs.  Every link is confirmed on the full sets.
+
+Rows that the pivot leaves apart may still be linked with each other.  Two sets
+differ in what exactly one of them has changed against the pivot, so a link to a
+row that the pivot left apart takes a share of changes in common.  Only rows that
+have one of their rarest changes in common are compared, so altered copies that
+stay below the limit are not compared in pairs.  Every link is confirmed on the
+full sets.
+
+Documents that share a passage and little else also fill buckets.  So the shingles
+of all documents in large buckets are counted: one that no other of them has can
+be in no intersection, which bounds the similarity of two documents from above.
+Most documents of such buckets are thereby known to have no partner there and
+leave them, and other pairs below the limit are dropped before they are compared.
 
 Texts with fewer words than a shingle are one shingle; null texts and texts
 without words have none and are linked with nothing.
@@ -23,7 +32,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import components
@@ -33,8 +42,6 @@ from clickpulse.llm.words import joined, mix, words
 KEYS = 8
 MINIMA = 2
 NEIGHBOURS = 2
-#: Each turn takes so many times the pivots of the one before it.
-MORE_PIVOTS = 4
 
 _random = np.random.default_rng(20)
 _FLIPS = _random.integers(0, 1 << 63, 2 * KEYS * MINIMA).astype(np.uint64)
@@ -114,40 +121,111 @@ def neighbours(rows: DataFrame) -> DataFrame:
 
 
 def crowds(rows: DataFrame) -> DataFrame:
-    """Rows of the buckets in which not all are neighbours, with the ``weight`` of each document: the sum of its buckets' sizes."""
-    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > NEIGHBOURS + 1)
-    crowded = written(rows.join(sizes, "key").select("key", "doc_id", "n_shingles", "size"), "crowds")
-    return crowded.drop("size").join(crowded.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id")
+    """Rows of the buckets in which not all are neighbours."""
+    large = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > NEIGHBOURS + 1)
+    return rows.join(large, "key").select("key", "doc_id", "n_shingles")
+
+
+def with_shared(members: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """``members`` (doc_id, n_shingles) with ``shared``: how many of its shingles any other member has too."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
+
+    def shingled(batches):
+        for batch in in_slices(batches, "text"):
+            sets = shingle_sets(batch["text"], length)
+            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.table([batch["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
 
+    holders = mapped(texts, shingled, "doc_id long, shingle long").groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    return members.join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
 
-def pivots(rows: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` rows of every bucket, the heaviest among them."""
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(count))
-    heaviest = F.max(F.struct("weight", (-F.col("doc_id")).alias("_order"), *[c for c in rows.columns if c not in ("key", "weight")])).alias("pivot")
-    return rows.groupBy("key", part).agg(heaviest).select("key", "pivot.*").drop("weight", "_order")
 
+def weighed(rows: DataFrame) -> DataFrame:
+    """Rows of buckets with the ``weight`` of each document: the sum of its buckets' sizes."""
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    sized = written(rows.join(sizes, "key"), "crowds")
+    return sized.drop("size").join(sized.groupBy("doc_id").agg(F.sum("size").alias("weight")), "doc_id")
 
-def with_pivots(rows: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a row and a pivot of its bucket whose sizes allow the similarity, once for each table."""
-    pivot = chosen.select("key", *[F.col(c).alias(f"_{c}") for c in chosen.columns if c != "key"])
-    met = rows.join(pivot, "key").where("doc_id != _doc_id")
-    met = met.where(100 * F.least("n_shingles", "_n_shingles") >= percent * F.greatest("n_shingles", "_n_shingles"))
-    if "component" in rows.columns:
-        met = met.where("component != _component")
-    return met.select(F.least("doc_id", "_doc_id").alias("a"), F.greatest("doc_id", "_doc_id").alias("b"))
 
+def within_reach(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that ``shared`` rules out; it says nothing of documents that it does not hold."""
+    side = lambda name: shared.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("shared").alias(f"shared_{name}"))
+    known = F.col("shared_a").isNotNull() & F.col("shared_b").isNotNull()
+    reach = _reach("n_a", "shared_a", "n_b", "shared_b", percent)
+    return pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where(~known | reach).select(pairs.columns)
 
-def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full shingle sets have a similarity of ``percent`` / 100 or more."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+def _reach(n: str, shared: str, other_n: str, other_shared: str, percent: int) -> Column:
+    """Whether two sets are similar enough if they have as much in common as their shared shingles allow."""
+    return (100 + percent) * F.least(shared, other_shared) >= percent * (F.col(n) + F.col(other_n))
+
+
+def pivots(rows: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and the bucket's heaviest row as ``pivot``, for all other rows."""
+    heaviest = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("pivot"))
+    return rows.select("key", "doc_id").join(heaviest, "key").where("doc_id != pivot").select("doc_id", "pivot")
+
+
+def changes(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each shingle that only one of document and pivot has, with ``n_changes`` of them in all.
+
+    ``placed`` has doc_id, pivot and further columns, which are kept.
+    """
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
+    both = placed.join(side("doc_id"), "doc_id").join(side("pivot"), "pivot")
+    kept = [*placed.columns]
+
+    def run(batches):
+        for batch in in_slices(batches, "of_doc_id", 1 << 20):
+            pairs = zip(batch["of_doc_id"].to_pylist(), batch["of_pivot"].to_pylist())
+            found = [np.setxor1d(np.frombuffer(x, np.int64), np.frombuffer(y, np.int64), assume_unique=True) for x, y in pairs]
+            sizes = np.array([len(x) for x in found])
+            rows = pa.Table.from_batches([batch.select(kept)]).take(pa.array(np.repeat(np.arange(len(found)), sizes)))
+            yield rows.append_column("n_changes", pa.array(np.repeat(sizes, sizes))).append_column("change", pa.array(np.concatenate(found)))
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema)
+    return mapped(both, run, f"{fields}, n_changes long, change long")
+
+
+def with_common_changes(changed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` in different components that may be similar though their pivot was not similar to both.
+
+    ``changed`` has doc_id, pivot, n_shingles, n_pivot (the pivot's shingles), component, apart (whether that is not
+    the pivot's), n_changes and change.  With ``spare`` = changes - q * shingles and q = (100 - percent) / (100 + percent),
+    similar sets have at least half the sum of their spares in common, and a row apart has a spare above q * n_pivot.
+    So the row with the smaller spare needs one of its rarest ``first`` changes in the other.
+    """
+    whole, rest = 100 + percent, 100 - percent
+    spare = whole * F.col("n_changes") - rest * F.col("n_shingles")
+    least = F.greatest(2 * F.col("spare"), F.col("spare") + rest * F.col("n_pivot"))
+    changed = changed.withColumn("spare", spare).withColumn("first", F.col("n_changes") - F.ceil(least / (2 * whole)) + 1)
+    others = changed.where("apart").select("pivot", "change", F.col("doc_id").alias("other"), F.col("component").alias("_component"), F.col("spare").alias("_spare"))
+    holders = others.groupBy("pivot", "change").agg(F.count("*").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("pivot", "doc_id").orderBy(F.coalesce("holders", F.lit(0)), "change"))
+    rare = changed.join(holders, ["pivot", "change"], "left").withColumn("rank", rank)
+    # A change that the row alone has leads nowhere.
+    rare = rare.where("rank <= first").where(F.col("holders") > F.col("apart").cast("int"))
+    met = rare.join(others, ["pivot", "change"]).where("component != _component and (spare, doc_id) < (_spare, other)")
+    pairs = met.groupBy("pivot", "doc_id", "other").agg(F.count("*").alias("common"), *[F.first(c).alias(c) for c in ("n_changes", "first", "spare", "_spare")])
+    enough = 2 * whole * (F.col("common") + F.col("n_changes") - F.col("first")) >= F.col("spare") + F.col("_spare")
+    return pairs.where(enough).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def full_sets(members: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """doc_id and ``shingles``, the sorted hashes as bytes, of the documents in ``members``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
 
     def shingled(batches):
         for batch in in_slices(batches, "text"):
             yield pa.table([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], length)], pa.binary())], ["doc_id", "shingles"])
 
-    sets = mapped(texts, shingled, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
-    sets = written(sets, "shingle-sets")
+    return written(mapped(texts, shingled, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets have a similarity of ``percent`` / 100 or more."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, length)
 
     def alike(batches):
         for batch in in_slices(batches, "of_a"):
@@ -176,9 +254,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sketched = written(sketched, "first-of-equals")
     rows = table_rows(sketched.where("n_shingles > 0 and doc_id = first"))
     crowded = written(crowds(rows), "crowds")
-    chosen = written(pivots(crowded, 1), "pivots")
-    pairs = neighbours(rows).union(with_pivots(crowded, chosen, percent))
-    pairs = written(pairs.groupBy("a", "b").agg(F.count("*").alias("tables")), "candidates")
+    shared = written(with_shared(crowded.select("doc_id", "n_shingles").distinct(), docs, length), "shared")
+    hopeful = shared.where(100 * F.col("shared") >= percent * F.col("n_shingles"))
+    crowded = written(weighed(crowded.select("key", "doc_id").join(hopeful, "doc_id")), "crowds")
+    led = written(pivots(crowded).groupBy("doc_id", "pivot").agg(F.count("*").alias("tables")), "pivots")
+    repeated = led.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "tables")
+    pairs = neighbours(rows).groupBy("a", "b").agg(F.count("*").alias("tables")).union(repeated)
+    pairs = written(within_reach(pairs.groupBy("a", "b").agg(F.sum("tables").alias("tables")), shared, percent), "candidates")
 
     # Each document's likeliest partner first.  What these links connect needs no further proof.
     sides = pairs.union(pairs.select("b", "a", "tables"))
@@ -192,21 +274,18 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     edges = lambda known: known.select(F.col("node").alias("a"), F.col("component").alias("b"))
     found = components(edges(known).union(confirmed(rest, docs, length, percent)))
 
-    # A pivot has met its whole bucket and leaves it; buckets of one component are settled.
-    count = 1
-    while True:
-        crowded = crowded.join(chosen.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
-        placed = crowded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        placed = written(placed, "crowds")
-        mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
-        placed = written(placed.join(mixed.select("key"), "key", "left_semi"), "crowds")
-        if placed.isEmpty():
-            break
-        count *= MORE_PIVOTS
-        chosen = written(pivots(placed, count), "pivots")
-        pairs = written(with_pivots(placed, chosen, percent).distinct(), "candidates")
-        found = components(edges(found).union(confirmed(pairs, docs, length, percent)))
-        crowded = placed.drop("component")
+    # What a pivot has left apart may be linked with other rows of its buckets.
+    sizes = hopeful.select("doc_id", "n_shingles")
+    placed = led.select("doc_id", "pivot").join(sizes, "doc_id").join(sizes.toDF("pivot", "n_pivot"), "pivot")
+    placed = placed.join(found.toDF("doc_id", "component"), "doc_id", "left").join(found.toDF("pivot", "_component"), "pivot", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id")).withColumn("apart", F.col("component") != F.coalesce("_component", "pivot"))
+    placed = written(placed.drop("_component"), "placed")
+    mixed = placed.groupBy("pivot").agg(F.count_if("apart").alias("apart"), F.count("*").alias("rows")).where("apart > 0 and rows > 1")
+    placed = placed.join(mixed.select("pivot"), "pivot", "left_semi")
+    sets = full_sets(placed.select("doc_id").union(placed.select("pivot")), docs, length)
+    changed = written(changes(placed, sets), "changes")
+    pairs = written(within_reach(with_common_changes(changed, percent), shared, percent), "candidates")
+    found = components(edges(found).union(confirmed(pairs, docs, length, percent)))
 
     result = sketched.join(found, F.col("first") == F.col("node"), "left")
     component = F.coalesce("component", "first")
