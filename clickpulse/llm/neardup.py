@@ -100,30 +100,48 @@ def table_rows(sketched: DataFrame) -> DataFrame:
 
 
 def neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that are neighbours in a table, once for each table."""
+    """Pairs ``a`` < ``b`` that are neighbours in a table and in how many ``tables``; also the sizes of large buckets.
+
+    A bucket has its key as ``a``, null as ``b`` and its rows in the place of ``tables``.  The pass over the sorted rows
+    sees all buckets, so no other one has to count them.  It may leave out those in which all are neighbours.
+    """
 
     def run(batches):
         key, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        bucket, size, first = None, 0, True
         for batch in batches:
-            old = len(key)
-            key, doc = np.append(key, batch["key"].to_numpy()), np.append(doc, batch["doc_id"].to_numpy())
+            if not batch.num_rows:
+                continue
+            old, new = len(key), batch["key"].to_numpy()
+            key, doc = np.append(key, new), np.append(doc, batch["doc_id"].to_numpy())
             pairs = []
             for gap in range(1, NEIGHBOURS + 1):
                 at = np.arange(max(old, gap), len(key))
                 at = at[(key[at] == key[at - gap]) & (doc[at] != doc[at - gap])]
                 pairs.append(np.sort(np.stack([doc[at - gap], doc[at]], axis=1), axis=1))
             found = np.concatenate(pairs)
-            yield pa.table([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            yield pa.table([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.ones(len(found), np.int64))], names)
             key, doc = key[-NEIGHBOURS:], doc[-NEIGHBOURS:]
 
+            start = np.append(0, np.flatnonzero(new[1:] != new[:-1]) + 1)
+            buckets, sizes = new[start], np.diff(np.append(start, len(new)))
+            if bucket == buckets[0]:
+                sizes[0] += size
+            elif bucket is not None:
+                buckets, sizes = np.append(bucket, buckets), np.append(size, sizes)
+            # The last bucket may go on; the task's first one may have begun in another task.
+            bucket, size = int(buckets[-1]), int(sizes[-1])
+            large = sizes[:-1] > NEIGHBOURS + 1
+            if first and len(large):
+                large[0], first = True, False
+            yield counted(buckets[:-1][large], sizes[:-1][large])
+        if bucket is not None:
+            yield counted(np.array([bucket]), np.array([size]))
+
+    names = ["a", "b", "tables"]
+    counted = lambda keys, sizes: pa.table([pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.int64()), pa.array(sizes, pa.int64())], names)
     ordered = rows.select("key", "near", "doc_id").repartitionByRange("key", "near", "doc_id").sortWithinPartitions("key", "near", "doc_id")
-    return mapped(ordered, run, "a long, b long")
-
-
-def crowds(rows: DataFrame) -> DataFrame:
-    """Rows of the buckets in which not all are neighbours."""
-    large = rows.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > NEIGHBOURS + 1)
-    return rows.join(large, "key").select("key", "doc_id", "n_shingles")
+    return mapped(ordered, run, "a long, b long, tables long").groupBy("a", "b").agg(F.sum("tables").alias("tables"))
 
 
 def with_shared(members: DataFrame, docs: DataFrame, length: int) -> DataFrame:
@@ -253,13 +271,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sketched = sketched.join(same, ["set_a", "set_b"], "left").withColumn("first", F.coalesce("_first", "doc_id")).drop("_first", "set_a", "set_b")
     sketched = written(sketched, "first-of-equals")
     rows = table_rows(sketched.where("n_shingles > 0 and doc_id = first"))
-    crowded = written(crowds(rows), "crowds")
+    near = written(neighbours(rows), "neighbours")
+    large = near.where(F.col("b").isNull() & (F.col("tables") > NEIGHBOURS + 1)).select(F.col("a").alias("key"))
+    crowded = written(rows.select("key", "doc_id", "n_shingles").join(large, "key"), "crowds")
     shared = written(with_shared(crowded.select("doc_id", "n_shingles").distinct(), docs, length), "shared")
     hopeful = shared.where(100 * F.col("shared") >= percent * F.col("n_shingles"))
     crowded = written(weighed(crowded.select("key", "doc_id").join(hopeful, "doc_id")), "crowds")
     led = written(pivots(crowded).groupBy("doc_id", "pivot").agg(F.count("*").alias("tables")), "pivots")
     repeated = led.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "tables")
-    pairs = neighbours(rows).groupBy("a", "b").agg(F.count("*").alias("tables")).union(repeated)
+    pairs = near.where("b is not null").union(repeated)
     pairs = written(within_reach(pairs.groupBy("a", "b").agg(F.sum("tables").alias("tables")), shared, percent), "candidates")
 
     # Each document's likeliest partner first.  What these links connect needs no further proof.
