@@ -150,6 +150,28 @@ def test_copies_that_only_their_original_links_are_one_component(spark):
     assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i // 1000 * 1000) for i, *_ in rows}
 
 
+def test_changes_against_a_pivot_lead_to_every_link_and_few_other_pairs(spark):
+    # Made-up texts: copies of an absent original that are too unlike each other, some with altered copies of their own.
+    rng = random.Random(6)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for k in range(160):
+        changed = list(original if k < 100 else texts[rng.randrange(100)])
+        for at in rng.sample(range(180), 6 if k < 100 else rng.randrange(1, 6)):
+            changed[at : at + 1] = rng.choice([[], [f"c{rng.randrange(10**6)}"], [changed[at], "more"]])
+        texts.append(changed)
+    sets = [set(zip(*(text[k:] for k in range(4)))) for text in texts]
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    links = {(a, b) for a in range(1, 160) for b in range(a + 1, 160) if alike(a, b) and not (alike(0, a) and alike(0, b))}
+    docs = spark.createDataFrame([(k, " ".join(text), None, None, None) for k, text in enumerate(texts)], DOCUMENTS)
+    placed = [(k, 0, len(sets[k]), len(sets[0]), 0 if alike(0, k) else k, not alike(0, k)) for k in range(1, 160)]
+    placed = spark.createDataFrame(placed, "doc_id long, pivot long, n_shingles long, n_pivot long, component long, apart boolean")
+    changed = neardup.changes(placed, neardup.full_sets(docs.select("doc_id"), docs, 4))
+    found = {tuple(row) for row in neardup.with_common_changes(changed, 80).collect()}
+    assert len(links) > 20 and links <= found
+    assert len(found) < 160 * 159 / 2 / 10
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 50)]
     found = components(spark.createDataFrame(edges, "a long, b long").repartition(16)).collect()
