@@ -1,6 +1,7 @@
 """Corpus operators against plain models on small made-up rows, odd ones included."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -222,7 +223,7 @@ def test_no_labelled_text(none, docs):
 
 def test_scores_are_probabilities_of_the_whole_text(docs, none):
     train = F.col("doc_id") % 4 != 1
-    found = {r["doc_id"]: r for r in scoring.score_texts(docs, train, "lang").collect()}
+    found = {r["doc_id"]: r for r in scoring.score_texts(docs, train).collect()}
     counts, tokens = {}, {}
     for i, text, *_ in made_up_documents():
         tokens[i] = (text or "").encode().lower().split() + [None]
@@ -237,14 +238,70 @@ def test_scores_are_probabilities_of_the_whole_text(docs, none):
     assert scoring.score_texts(none, train).count() == 0
 
 
-def test_next_byte_probabilities_sum_to_one():
-    gram, start = scoring.grams([b"the ", b"then ", b"other ", b"\n"], 0)
-    depth = np.repeat(np.arange(scoring.DEPTH + 1), len(gram))
-    masks = [np.uint64((1 << 8 * (d + 1)) - 1) for d in range(scoring.DEPTH + 1)]
-    tree = scoring.ContextTree(depth, np.concatenate([gram & m for m in masks]), np.ones(len(depth)))
-    behind = gram[2] >> np.uint64(8) << np.uint64(8)
-    rates, _ = tree.log10(behind | np.arange(256, dtype=np.uint64))
-    assert (10.0**rates).sum() == pytest.approx(1)
+class PlainContextTree:
+    """Context-tree weighting by its definition, one binary decision after another."""
+
+    def __init__(self, texts):
+        self.counts = {}
+        for text in texts:
+            for context, node, bit in self.decisions(text):
+                for d in range(scoring.DEPTH + 1):
+                    self.counts.setdefault((context[len(context) - d :], node), [0, 0])[bit] += 1
+        self.below = {}
+        for context, node in self.counts:
+            if context:
+                self.below.setdefault((context[1:], node), []).append((context, node))
+
+    @staticmethod
+    def decisions(text):
+        text = b"\n" * scoring.DEPTH + text
+        for at in range(scoring.DEPTH, len(text)):
+            bits = f"{text[at]:08b}"
+            for k in range(8):
+                yield text[at - scoring.DEPTH : at], bits[:k], int(bits[k])
+
+    def weighed(self, state):
+        """Probability of the training decisions by the state's own estimate, and by the longer contexts."""
+        zeros, ones = self.counts[state]
+        own = math.prod((k + 0.5) for k in range(zeros)) * math.prod((k + 0.5) for k in range(ones)) / math.factorial(zeros + ones)
+        if len(state[0]) == scoring.DEPTH:
+            return own, own
+        return own, math.prod(sum(self.weighed(s)) / 2 for s in self.below[state])
+
+    def one(self, context, node, depth=0):
+        state = (context[len(context) - depth :], node)
+        zeros, ones = self.counts[state]
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        if depth == scoring.DEPTH or (context[len(context) - depth - 1 :], node) not in self.counts:
+            return estimate
+        own, longer = self.weighed(state)
+        return (own * estimate + longer * self.one(context, node, depth + 1)) / (own + longer)
+
+    def log10(self, text):
+        total = 0
+        for context, node, bit in self.decisions(text):
+            p = self.one(context, node) if (b"", node) in self.counts else 0.5
+            total += math.log10(p if bit else 1 - p)
+        return total
+
+
+def test_scores_equal_a_plain_context_tree(spark):
+    texts = ["the other then", "then the other", "The  cat\nthen", "other zebra", "Straße 7", "", None, "then other the", "the other then"]
+    rows = spark.createDataFrame([(k, text, 5) for k, text in enumerate(texts)], "doc_id long, text string, block long")
+    found = {r["doc_id"]: r["score"] for r in scoring.score_texts(rows.repartition(3), F.col("doc_id") < 4).collect()}
+    model = PlainContextTree([scoring.plain(text.encode()) for text in texts[:4]])
+    for k, text in enumerate(texts):
+        assert found[k] == pytest.approx(model.log10(scoring.plain(text and text.encode())), rel=1e-5)
+    assert found[0] == found[8] and found[7] != pytest.approx(found[0], abs=0.01)
+
+
+def test_scores_of_texts_longer_than_a_piece(spark, monkeypatch):
+    text = scoring.plain(" ".join(f"w{k % 97}" for k in range(3000)).encode())
+    whole = np.concatenate([found for found, _, _ in scoring.runs([text, b"a\n"])])
+    monkeypatch.setattr(scoring, "PIECE", 1000)
+    pieces = list(scoring.runs([text, b"a\n"]))
+    assert len(pieces) > 5 and (np.concatenate([found for found, _, _ in pieces]) == whole).all()
+    assert {int(k) for _, _, of in pieces for k in of} == {0, 1}
 
 
 def test_repeated_passages_equal_brute_force(docs, none):
