@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Sequence
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,59 +26,98 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.llm.tables import corpus_table, in_slices, mapped, written
+from clickpulse.llm.words import words
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
-#: Words whose ids a task remembers; beyond it only the first ones stay, most of which are frequent.
-KNOWN_WORDS = 400_000
-FIRST_WORDS = 200_000
+#: Words whose ids a worker remembers; beyond it only the first ones stay, most of which are frequent.
+KNOWN_WORDS = 1_000_000
+FIRST_WORDS = 500_000
 
-_tokenizers: dict = {}
+_known: dict = {}
 
 
-def _word_ids(path: str) -> tuple[object, dict[bytes, bytes]]:
-    """The worker's tokenizer for ``path`` and its memory of words as ids in 32-bit little endian."""
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    return _tokenizers[path]
-
-
-def _forget(known: dict[bytes, bytes]) -> None:
-    """Keep the ``FIRST_WORDS`` only."""
-    first = list(islice(known.items(), FIRST_WORDS))
-    known.clear()
-    known.update(first)
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The integers from each start on, ``count`` of them, one range behind the other."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def encode(texts: Sequence[bytes], path: str) -> list[bytes]:
-    """Token ids of UTF-8 texts, as 32-bit little-endian integers.
+class WordIds:
+    """Token ids of words, found by the words' 64-bit hashes.
 
     The vocabulary is in lower case, drops white space and never joins characters
     across it, so a text's ids are those of its words, and each distinct word is
     encoded once.  Points and commas behind a word are units of their own.
     """
-    tokenizer, known = _word_ids(path)
-    # Special tokens are matched before the case is folded.
-    split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-    new = set()
-    for words in split:
-        new.update(words)
-    if len(known) > KNOWN_WORDS:
-        _forget(known)
-    parts = {}
-    for word in new - known.keys():
-        stem = word.rstrip(b".,")
-        parts[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() and len(stem) < len(word) else (word,)
-    fresh = [part for part in {part for both in parts.values() for part in both} if part not in known]
-    encoded = tokenizer.encode_batch_fast([part.decode("utf-8", "replace") for part in fresh], add_special_tokens=False)
-    for part, found in zip(fresh, encoded):
-        known[part] = np.array(found.ids, "<u4").tobytes()
-    for word, both in parts.items():
-        known[word] = b"".join(map(known.__getitem__, both))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.keys, self.start, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is or belongs, and whether it is there."""
+        at = np.searchsorted(self.keys, hashes)
+        return at, np.append(self.keys, np.uint64(0))[at] == hashes if len(self.keys) else np.zeros(len(hashes), bool)
+
+    def _add(self, hashes: np.ndarray, count: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new words; ``hashes`` are in order."""
+        at = np.searchsorted(self.keys, hashes)
+        self.keys = np.insert(self.keys, at, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(count) - count)
+        self.count = np.insert(self.count, at, count)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
+        """Encode words that are not known."""
+        stems = [word.rstrip(b".,") for word in new]
+        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, new)]
+        tails = [word[len(stem) :] for stem, word in zip(stems, new)]
+        split = np.array([bool(tail) for tail in tails])
+        parts = stems + [tail for tail in tails if tail]
+        own, first = np.unique(words(pa.array(parts, pa.binary())).hash, return_index=True)
+        missing = ~self._find(own)[1]
+        encoded = self.tokenizer.encode_batch_fast([parts[k].decode("utf-8", "replace") for k in first[missing]], add_special_tokens=False)
+        found = [x.ids for x in encoded]
+        self._add(own[missing], np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), "<u4"))
+        if split.any():
+            both = words(pa.array([x for k in np.flatnonzero(split) for x in (stems[k], tails[k])], pa.binary())).hash
+            at, _ = self._find(both)
+            count = self.count[at]
+            self._add(hashes[split], count.reshape(-1, 2).sum(axis=1), self.ids[ranges(self.start[at], count)])
+
+    def forget(self) -> None:
+        """Keep the ``FIRST_WORDS`` only."""
+        if len(self.keys) > FIRST_WORDS:
+            end = np.partition(self.start, FIRST_WORDS)[FIRST_WORDS]
+            keep = self.start < end
+            self.keys, self.start, self.count, self.ids = self.keys[keep], self.start[keep], self.count[keep], self.ids[:end].copy()
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all UTF-8 texts one after another, and how many each has."""
+        # Special tokens are matched before the case is folded.
+        found = words(pa.array([text if b"<|" in text else text.lower() for text in texts], pa.large_binary()))
+        if len(self.keys) > KNOWN_WORDS:
+            self.forget()
+        distinct, first, place = np.unique(found.hash, return_index=True, return_inverse=True)
+        new = ~self._find(distinct)[1]
+        if new.any():
+            data, first = found.data.tobytes(), first[new]
+            self._learn(distinct[new], [data[a:b] for a, b in zip(found.start[first].tolist(), found.end[first].tolist())])
+        at = self._find(distinct)[0][place]
+        count = self.count[at]
+        sizes = np.diff(np.append(0, np.cumsum(count))[found.first])
+        return self.ids[ranges(self.start[at], count)], sizes
+
+
+def word_ids(path: str) -> WordIds:
+    """The worker's tokenizer for ``path`` with the words that it knows."""
+    if path not in _known:
+        _known[path] = WordIds(path)
+    return _known[path]
 
 
 def token_pieces(
@@ -89,30 +128,30 @@ def token_pieces(
     ``tokenizer_file`` is read by the tasks and must exist on every executor.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    width = 4 * capacity
 
     def pieces(batches):
+        known = word_ids(tokenizer_file)
         for batch in in_slices(batches, "text"):
-            texts = [text or b"" for text in batch["text"].to_pylist()]
-            row, piece, start, ids = [], [], [], []
-            for k, found in enumerate(encode(texts, tokenizer_file)):
-                found += b"\0\0\0\0"
-                for n, at in enumerate(range(0, len(found), width)):
-                    row.append(k)
-                    piece.append(n)
-                    start.append(at // 4)
-                    ids.append(found[at : at + width])
+            ids, sizes = known.encode([text or b"" for text in batch["text"].to_pylist()])
+            ids = np.insert(ids, np.cumsum(sizes), 0)
+            sizes += 1
+            count = -(-sizes // capacity)
+            row = np.repeat(np.arange(len(sizes)), count)
+            piece = ranges(np.zeros(len(count), np.int64), count)
+            length = np.minimum(sizes[row] - piece * capacity, capacity)
+            # The pieces lie one after another.
+            offsets = pa.py_buffer(np.append(0, 4 * np.cumsum(length)).astype(np.int32))
             yield pa.table(
                 {
-                    id_col: batch["id"].take(pa.array(row, pa.int32())),
-                    "piece": pa.array(piece, pa.int32()),
-                    "start": pa.array(start, pa.int64()),
-                    "length": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    "ids": pa.array(ids, pa.binary()),
+                    id_col: batch["id"].take(pa.array(row)),
+                    "piece": pa.array(piece.astype(np.int32)),
+                    "start": pa.array(piece * capacity),
+                    "length": pa.array(length),
+                    "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, offsets, pa.py_buffer(ids)]),
                 }
             )
         # The worker goes on to other work.
-        _forget(_word_ids(tokenizer_file)[1])
+        known.forget()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return mapped(rows, pieces, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary")
