@@ -360,3 +360,13 @@ def test_spans_anywhere_in_a_very_long_run_are_found():
 def test_checksums_of_pieces(docs):
     found = packing.token_pieces(docs, packing.default_tokenizer()).select("ids", F.crc32("ids").alias("crc")).collect()
     assert all(zlib.crc32(row["ids"]) == row["crc"] for row in found)
+
+
+def test_passages_are_located_by_the_automaton_alone(spark, monkeypatch):
+    shared = " ".join(f"s{k}" for k in range(60))
+    rows = [(1, f"a b {shared} c"), (2, f"{shared} d"), (3, " ".join(f"t{k}" for k in range(80)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = repeats.repeated_passages(docs)[1].collect()
+    assert [(r["doc_id"], r["n_removed"]) for r in removed] == [(2, 60)]
+    monkeypatch.setattr(repeats, "_located", lambda text, automaton: np.zeros(0, np.int64))
+    assert repeats.repeated_passages(docs)[1].count() == 0
