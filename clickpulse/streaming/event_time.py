@@ -7,26 +7,29 @@
   and after the whole input the table equals the batch result.  Each version
   is written under its batch id and built from the previous version, so a
   retried batch is applied once.
-* Active users and played time are not additive; they run as stateful
-  aggregations with an event-time watermark in append mode and emit each
-  window once it has closed.  Records behind the watermark are dropped by
-  Spark, so the delay is a parameter; :func:`dropped_late_rows` counts them.
+* Active users are not additive.  Their events wait in one folder
+  per micro-batch until the event-time watermark passes the end of a window, which
+  is then worked out with all others that close and published once.  So an event is
+  kept once, not for each window that holds it.  An event behind the watermark counts
+  in its open windows only; the delay is a parameter and :func:`dropped_late_rows`
+  counts such events.
+* Played time runs as a stateful aggregation with the same watermark in append mode.
   An event dated far ahead of its arrival would move the watermark past all
   that follow, so it goes to the quarantine instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions.time import duration_us
 from clickpulse.operators import decode
 from clickpulse.operators.playback import VIEWER
-from clickpulse.operators.windows import ONE_HOUR_EVERY_MINUTE, ONE_MINUTE_EVERY_10S, windowed_count
+from clickpulse.operators.windows import ONE_HOUR_EVERY_MINUTE, ONE_MINUTE_EVERY_10S, pane_micros, windowed_count, windowed_distinct
 from clickpulse.sinks.versioned import VersionedTable
 from clickpulse.streaming.jobs import JobPaths, _trigger, played_seconds, start_quarantine, timeline_entry
 
@@ -39,10 +42,13 @@ def _not_ahead() -> Column:
     return F.unix_micros("event_time") <= F.unix_micros("timestamp") + duration_us(LARGEST_LEAD)
 
 
+#: Events behind the watermark in each micro-batch of a query, by the query's run.
+_LATE_ROWS: dict[str, dict[int, int]] = {}
+
+
 def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows that the query's recent micro-batches dropped behind the watermark."""
-    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
-    return sum(state["numRowsDroppedByWatermark"] for state in states)
+    """Events that came too late for at least one of their windows since this process started the query."""
+    return sum(_LATE_ROWS[query.runId].values())
 
 
 def _start_quarantine(stream: DataFrame, members: Sequence[str], paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
@@ -127,14 +133,55 @@ def read_result_table(spark: SparkSession, paths: JobPaths) -> DataFrame | None:
     return result
 
 
-def _append_to_table(df: DataFrame, paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+def _start_closing_windows(
+    events: DataFrame,
+    windows: Callable[[DataFrame], DataFrame],
+    paths: JobPaths,
+    watermark: str,
+    available_now: bool,
+    interval: str,
+    size: str,
+    slide: str,
+) -> StreamingQuery:
+    """Publish every window of ``events`` once, when the newest event time lies ``watermark`` past its end.
+
+    ``windows`` gives the results, with their ``window_end``, of the events handed to it.
+    """
+    spark = events.sparkSession
+    clock, waiting = VersionedTable(spark, f"{paths.root}/clock"), VersionedTable(spark, f"{paths.root}/waiting")
+    first = clock.first_version(paths.checkpoint)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    newest_times: dict[int, int] = {}
+    late_rows: dict[int, int] = {}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = first + batch_id
+        earlier = clock.read(before=version)
+        before = earlier.first()["now"] if earlier is not None else 0
+        pane, seen = pane_micros("event_time", slide), Observation()
+        newest, late = F.max(F.unix_micros("event_time")), F.count_if(pane + slide_us <= before)
+        batch = batch.observe(seen, newest.alias("newest"), late.alias("late"))
+        waiting.write(batch.where(pane + size_us > before), version)
+        late_rows[version] = seen.get["late"]
+        newest_times[version] = seen.get["newest"] or 0
+        now = max(before, newest_times[version] - duration_us(watermark))
+
+        held = spark.read.parquet(*[waiting.version_path(number) for number in waiting.versions() if number <= version])
+        start, end = F.timestamp_micros(F.lit(before - size_us)), F.timestamp_micros(F.lit(now))
+        held = held.where(F.lit(now > before) & (F.col("event_time") > start) & (F.col("event_time") < end))
+        closed = windows(held).where((F.unix_micros("window_end") > before) & (F.unix_micros("window_end") <= now))
+        closed.write.mode("overwrite").parquet(f"{paths.table}/batch={version}")
+        clock.write(spark.range(1).select(F.lit(now).alias("now")), version)
+
+        # Even if this micro-batch is repeated, its windows start after these events.
+        while min(newest_times) < version and newest_times[min(newest_times)] <= before - size_us:
+            del newest_times[min(newest_times)]
+        waiting.drop_superseded(len(newest_times))
+
+    writer = events.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
+    query = _trigger(writer, available_now, interval).start()
+    _LATE_ROWS[query.runId] = late_rows
+    return query
 
 
 def start_active_users_stream(
@@ -148,24 +195,28 @@ def start_active_users_stream(
     size: str = ONE_MINUTE_EVERY_10S[0],
     slide: str = ONE_MINUTE_EVERY_10S[1],
 ) -> list[StreamingQuery]:
-    """Exact distinct users per key over 1-minute event-time windows every 10 s.
+    """Exact distinct users per key over 1-minute event-time windows every 10 s."""
+    valid = decode.valid_events(stream, members).where(_not_ahead()).select("event_time", *keys, "user_id")
+
+    def windows(events: DataFrame) -> DataFrame:
+        return windowed_distinct(events, "event_time", keys, "user_id", size, slide)
 
-    Two chained aggregations: (window, key, user) first, so no state row
-    holds a set of users, then a count per (window, key) once the window
-    closes.
-    """
-    valid = decode.valid_events(stream, members).where(_not_ahead()).withWatermark("event_time", watermark)
-    per_user = valid.groupBy(F.window("event_time", size, slide), *keys, "user_id").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
-    counts = per_user.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("user_count"))
-    shaped = counts.select(F.col("window.end").alias("window_end"), *keys, "user_count")
     return [
-        _append_to_table(shaped, paths, available_now, interval),
+        _start_closing_windows(valid, windows, paths, watermark, available_now, interval, size, slide),
         _start_quarantine(stream, members, paths, available_now, interval),
     ]
 
 
+def _append_to_table(df: DataFrame, paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", paths.table)
+        .option("checkpointLocation", paths.checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_course_played_time_stream(
     stream: DataFrame,
     paths: JobPaths,
