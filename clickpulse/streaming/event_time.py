@@ -7,13 +7,12 @@
   and after the whole input the table equals the batch result.  Each version
   is written under its batch id and built from the previous version, so a
   retried batch is applied once.
-* Active users are not additive.  Their events wait in one folder
+* Active users and played time are not additive.  Their events wait in one folder
   per micro-batch until the event-time watermark passes the end of a window, which
   is then worked out with all others that close and published once.  So an event is
   kept once, not for each window that holds it.  An event behind the watermark counts
   in its open windows only; the delay is a parameter and :func:`dropped_late_rows`
   counts such events.
-* Played time runs as a stateful aggregation with the same watermark in append mode.
   An event dated far ahead of its arrival would move the watermark past all
   that follow, so it goes to the quarantine instead.
 """
@@ -28,10 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions.time import duration_us
 from clickpulse.operators import decode
-from clickpulse.operators.playback import VIEWER
+from clickpulse.operators.playback import VIEWER, course_played_time_by_event_time
 from clickpulse.operators.windows import ONE_HOUR_EVERY_MINUTE, ONE_MINUTE_EVERY_10S, pane_micros, windowed_count, windowed_distinct
 from clickpulse.sinks.versioned import VersionedTable
-from clickpulse.streaming.jobs import JobPaths, _trigger, played_seconds, start_quarantine, timeline_entry
+from clickpulse.streaming.jobs import JobPaths, _trigger, start_quarantine
 
 EVENT_TIME_WATERMARK = "10 minutes"
 #: How far an event's time may lie ahead of its arrival.
@@ -207,16 +206,6 @@ def start_active_users_stream(
     ]
 
 
-def _append_to_table(df: DataFrame, paths: JobPaths, available_now: bool, interval: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
-
-
 def start_course_played_time_stream(
     stream: DataFrame,
     paths: JobPaths,
@@ -227,20 +216,14 @@ def start_course_played_time_stream(
     size: str = ONE_HOUR_EVERY_MINUTE[0],
     slide: str = ONE_HOUR_EVERY_MINUTE[1],
 ) -> list[StreamingQuery]:
-    """Seconds played per key over 1-hour event-time windows every minute.
+    """Seconds played per key over 1-hour event-time windows every minute."""
+    video = decode.decode_video_events_timed(stream).where(_not_ahead())
+    video = video.select("event_time", *VIEWER, "offset", "event_second", "event_type")
+
+    def windows(events: DataFrame) -> DataFrame:
+        return course_played_time_by_event_time(events, size, slide, keys)
 
-    Timelines are gathered per (window, viewer) in state; once a window
-    closes its viewers' seconds are computed from the sorted timeline and
-    summed per key by a second windowed aggregation.
-    """
-    video = decode.decode_video_events_timed(stream).where(_not_ahead()).withWatermark("event_time", watermark)
-    timelines = video.groupBy(F.window("event_time", size, slide), *VIEWER).agg(
-        F.collect_list(timeline_entry()).alias("timeline")
-    )
-    viewers = timelines.select("window", *VIEWER, played_seconds(F.col("timeline")).alias("play_time"))
-    totals = viewers.groupBy("window", *keys).agg(F.sum("play_time").cast("long").alias("play_time"))
-    shaped = totals.select(F.col("window.end").alias("window_end"), *keys, "play_time")
     return [
-        _append_to_table(shaped, paths, available_now, interval),
+        _start_closing_windows(video, windows, paths, watermark, available_now, interval, size, slide),
         _start_quarantine(stream, decode.VIDEO_MEMBERS, paths, available_now, interval),
     ]

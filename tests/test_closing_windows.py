@@ -38,7 +38,7 @@ def played(events):
     return course_played_time_by_event_time(events, *ONE_HOUR_EVERY_MINUTE, KEYS)
 
 
-@pytest.mark.parametrize("metric", ["users"])
+@pytest.mark.parametrize("metric", ["users", "played"])
 def test_events_wait_once_for_all_their_windows(spark, scratch, metric):
     write_capture(spark, f"{scratch}/capture")
     stream = read_record_stream(spark, f"{scratch}/capture", max_files_per_trigger=1)
