@@ -16,11 +16,11 @@ next to each other in the order and add nothing.
 
 Plans:
 
-* **arrival-time windows, per viewer** (:func:`viewer_played_time`): the rows
+* **arrival-time windows, per viewer** (:func:`viewer_timelines`): the rows
   of a window are those that *arrived* in it, which need not be a contiguous
-  run of the event-time order, so each row is copied into its windows and
-  ``lead`` runs per (window, viewer); the output has a row per viewer and
-  window anyway.
+  run of the event-time order.  A viewer's rows are gathered and sorted once for
+  all windows that end in the same hour (one window length), and each window
+  picks its own from there, so a row is shuffled twice, not once per window.
 * **arrival-time windows, per course** (:func:`course_played_time_arrival`):
   one ``lead`` per viewer, gains spread over window ranges, and only the
   windows where arrival order breaks the event order rebuilt row by row.
@@ -55,39 +55,37 @@ def _contribution(next_second: Column) -> Column:
     ).otherwise(F.lit(0))
 
 
-def arrival_window_rows(video: DataFrame, size: str, slide: str, time_col: str = "timestamp") -> DataFrame:
-    """Each decoded video row once per arrival window holding it."""
-    narrow = video.select(
-        pane_micros(time_col, slide).alias("_pane"),
-        "course_id",
-        "user_id",
-        "partition",
-        "event_second",
-        "offset",
-        "event_type",
-    )
-    return explode_windows(narrow, "_pane", size, slide)
-
-
 def viewer_timelines(video: DataFrame, size: str, slide: str, time_col: str = "timestamp") -> DataFrame:
     """Per window and viewer: the ordered timeline and its first and last second."""
-    rows = arrival_window_rows(video, size, slide, time_col)
-    grouped = rows.groupBy("window_end", *VIEWER).agg(
-        F.array_sort(F.collect_list(F.struct("event_second", "offset", "event_type"))).alias("_sorted"),
-        F.min("event_second").alias("first_second"),
-        F.max("event_second").alias("last_second"),
-        F.count(F.lit(1)).alias("event_count"),
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    # Window ends are taken in spans of one window length, so a row's windows end in at most two.
+    pane = pane_micros(time_col, slide)
+    span = lambda end: F.floor(end / size_us).cast("long")
+    rows = video.select(
+        *VIEWER,
+        F.struct("event_second", "offset", "event_type", pane.alias("_pane")).alias("_row"),
+        F.explode(F.array_distinct(F.array(span(pane + slide_us), span(pane + size_us)))).alias("_span"),
     )
+    gathered = rows.groupBy(*VIEWER, "_span").agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
+    first = F.col("_span") * size_us
+    ends = F.explode(F.sequence(first, first + F.lit(size_us - slide_us), F.lit(slide_us))).alias("_end")
+    inside = F.filter("_rows", lambda row: (row["_pane"] < F.col("_end")) & (row["_pane"] >= F.col("_end") - size_us))
+    windows = gathered.select(*VIEWER, "_rows", ends).select(*VIEWER, "_end", inside.alias("_inside"))
     events = F.transform(
-        "_sorted",
+        "_inside",
         lambda e: F.struct(
             e["event_second"].alias("event_second"),
             e["event_type"].alias("event_type"),
             e["offset"].alias("offset"),
         ),
     )
-    return grouped.select(
-        "window_end", *VIEWER, "first_second", "last_second", "event_count", events.alias("events")
+    return windows.where(F.size("_inside") > 0).select(
+        F.timestamp_micros("_end").alias("window_end"),
+        *VIEWER,
+        F.element_at("_inside", 1)["event_second"].alias("first_second"),
+        F.element_at("_inside", -1)["event_second"].alias("last_second"),
+        F.size("_inside").cast("long").alias("event_count"),
+        events.alias("events"),
     )
 
 
@@ -95,10 +93,14 @@ def viewer_played_time(
     video: DataFrame, size: str, slide: str, time_col: str = "timestamp"
 ) -> DataFrame:
     """Seconds played per arrival window and viewer, 0 included."""
-    rows = arrival_window_rows(video, size, slide, time_col)
-    order = Window.partitionBy("window_end", *VIEWER).orderBy("event_second", "offset")
-    scored = rows.withColumn("_gain", _contribution(F.lead("event_second").over(order)))
-    return scored.groupBy("window_end", *VIEWER).agg(F.sum("_gain").cast("long").alias("play_time"))
+    timelines = viewer_timelines(video, size, slide, time_col)
+    gains = F.zip_with(
+        "events",
+        F.slice("events", F.lit(2), F.size("events")),
+        lambda a, b: F.when(a["event_type"] == PLAY, F.coalesce(b["event_second"] - a["event_second"], F.lit(0))).otherwise(F.lit(0)),
+    )
+    played = F.aggregate(gains, F.lit(0).cast("long"), lambda total, gain: total + gain)
+    return timelines.select("window_end", *VIEWER, played.alias("play_time"))
 
 
 def with_next_second(rows: DataFrame, viewer: Sequence[str], order: Sequence[str]) -> DataFrame:
