@@ -79,6 +79,17 @@ class JobCounts:
         self.rejected += seen.get["rejected"]
 
 
+def checked_records(batch: DataFrame, members: Sequence[str], zone: str = "UTC") -> DataFrame:
+    """The records of a micro-batch checked and typed, with what a job keeps of them and no more.
+
+    Jobs hold these rows while they write several tables from them, so only a failing
+    record carries its payload.
+    """
+    checked = decode.check_events(batch, members, keep_text=True, zone=zone)
+    payload = F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value_text")
+    return checked.select("topic", "partition", "offset", "timestamp", *members, "reason", "field", payload)
+
+
 def _quarantine(checked: DataFrame, path: str, counts: JobCounts) -> None:
     """Write the checked records that fail validation, with their reason, and count all."""
     failed = F.col("reason").isNotNull()
@@ -301,7 +312,7 @@ def start_event_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_id += first
-        checked = decode.check_events(batch, decode.ALL_MEMBERS, keep_text=True, zone=zone).cache()
+        checked = checked_records(batch, decode.ALL_MEMBERS, zone).cache()
         try:
             valid = checked.where(F.col("reason").isNull())
             event_id = (
