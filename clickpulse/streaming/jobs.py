@@ -261,7 +261,7 @@ def start_windowed_metric(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
-        checked = decode.check_events(batch, metric.members, keep_text=True, zone=zone).persist()
+        checked = checked_records(batch, metric.members, zone).persist()
         try:
             _quarantine(checked, f"{paths.quarantine}/batch={version}", counts or JobCounts())
             rows = _pane_rows(checked.where(F.col("reason").isNull()), metric)
