@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpulse.functions.time import HOUR_US, duration_us, floor_timestamp
 from clickpulse.operators import decode
 from clickpulse.sinks.versioned import VersionedTable, path_exists
-from clickpulse.streaming.jobs import JobCounts, JobPaths, _quarantine, _trigger
+from clickpulse.streaming.jobs import JobCounts, JobPaths, _quarantine, _trigger, checked_records
 
 KEYS = ("hour_start", "course_id")
 PUBLISHED = "hour_start timestamp, course_id string, events bigint, learners bigint"
@@ -61,7 +61,7 @@ def start_hourly_report(
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
         part = f"batch={version}"
-        checked = decode.check_events(batch, keep_text=True).persist()
+        checked = checked_records(batch, decode.ALL_MEMBERS).persist()
         try:
             _quarantine(checked, f"{paths.quarantine}/{part}", JobCounts())
             earlier = clock.read(before=version)
