@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
@@ -63,6 +64,23 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a folder of its own, for several actions, and removed after them.
+
+    A task reads a cached partition whole and unpacked, however much its split of the source holds.  Written rows are
+    packed by column and read in splits of limited size, and only the columns that an action needs.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "held")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, hpath = _fs(spark, path)
+        fs.delete(hpath, True)
+
+
 class VersionedTable:
     """Snapshots of one table, one sub-folder per version."""
 

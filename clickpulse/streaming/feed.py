@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import decode
-from clickpulse.sinks.versioned import VersionedTable, path_exists
+from clickpulse.sinks.versioned import VersionedTable, held, path_exists
 from clickpulse.sources.records import USER_TOPIC, VIDEO_TOPIC
 from clickpulse.streaming.jobs import JobCounts, JobPaths, _quarantine, _trigger
 
@@ -78,8 +78,7 @@ def start_topic_feed(
             fed = spark.read.schema("partition int, offset bigint, batch bigint").parquet(positions)
             fed = fed.where((F.col("batch") < number) & F.col("offset").between(low, high))
             batch = batch.join(fed, POSITION, "left_anti")
-        checked = decode.check_events(batch, decode.VIDEO_MEMBERS, keep_text=True).persist()
-        try:
+        with held(decode.check_events(batch, decode.VIDEO_MEMBERS, keep_text=True)) as checked:
             for topic, rows in fed_messages(checked).items():
                 (sink or write_folder)(topic, rows, number)
             reason, field = _user_reason()
@@ -87,8 +86,6 @@ def start_topic_feed(
             _quarantine(failed, f"{paths.quarantine}/batch={number}", JobCounts())
             # Written last: a micro-batch that is repeated finds none of its own positions here.
             checked.select(*POSITION).write.mode("overwrite").parquet(f"{positions}/batch={number}")
-        finally:
-            checked.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()

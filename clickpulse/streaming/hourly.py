@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.functions.time import HOUR_US, duration_us, floor_timestamp
 from clickpulse.operators import decode
-from clickpulse.sinks.versioned import VersionedTable, path_exists
+from clickpulse.sinks.versioned import VersionedTable, held, path_exists
 from clickpulse.streaming.jobs import JobCounts, JobPaths, _quarantine, _trigger, checked_records
 
 KEYS = ("hour_start", "course_id")
@@ -61,8 +61,7 @@ def start_hourly_report(
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
         part = f"batch={version}"
-        checked = checked_records(batch, decode.ALL_MEMBERS).persist()
-        try:
+        with held(checked_records(batch, decode.ALL_MEMBERS)) as checked:
             _quarantine(checked, f"{paths.quarantine}/{part}", JobCounts())
             earlier = clock.read(before=version)
             before = earlier.first()["now"] if earlier is not None else None
@@ -77,8 +76,6 @@ def start_hourly_report(
             late.write.mode("overwrite").parquet(f"{paths.late}/{part}")
             on_time = events.where(~closed).groupBy(*KEYS, "user_id").agg(F.count(F.lit(1)).alias("events"))
             on_time.write.mode("overwrite").parquet(f"{paths.waiting}/{part}")
-        finally:
-            checked.unpersist()
 
         if now is not None:
             # Row groups are skipped by the hour, so published hours cost little to read past.

@@ -26,7 +26,7 @@ from clickpulse.functions.values import epoch_second, stable_event_id
 from clickpulse.operators import decode
 from clickpulse.operators.playback import PLAY, VIEWER
 from clickpulse.operators.windows import duration_us
-from clickpulse.sinks.versioned import KeyedTable, VersionedTable, checkpointed, same_keys
+from clickpulse.sinks.versioned import KeyedTable, VersionedTable, checkpointed, held, same_keys
 
 #: Takes the rows of a micro-batch and its number; a repeated number comes with the same rows.
 Sink = Callable[[DataFrame, int], None]
@@ -312,8 +312,7 @@ def start_event_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_id += first
-        checked = checked_records(batch, decode.ALL_MEMBERS, zone).cache()
-        try:
+        with held(checked_records(batch, decode.ALL_MEMBERS, zone)) as checked:
             valid = checked.where(F.col("reason").isNull())
             event_id = (
                 stable_event_id(F.col("topic"), F.col("partition"), F.col("offset")) if stable_ids else F.expr("uuid()")
@@ -330,8 +329,6 @@ def start_event_log(
             )
             (sink or append)(events, batch_id)
             _quarantine(checked, f"{paths.quarantine}/batch={batch_id}", counts or JobCounts())
-        finally:
-            checked.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
