@@ -261,8 +261,7 @@ def start_windowed_metric(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
-        checked = checked_records(batch, metric.members, zone).persist()
-        try:
+        with held(checked_records(batch, metric.members, zone)) as checked:
             _quarantine(checked, f"{paths.quarantine}/batch={version}", counts or JobCounts())
             rows = _pane_rows(checked.where(F.col("reason").isNull()), metric)
             stored = panes.read(before=version)
@@ -271,8 +270,6 @@ def start_windowed_metric(
                 stored = stored.join(own, same_keys(stored, own, metric.keys), "left_semi")
                 rows = metric.condense(stored.unionByName(rows), metric.keys)
             changed = panes.write(_newest_panes(rows, metric.keys), version)
-        finally:
-            checked.unpersist()
         (sink or store.write)(_window_values(changed, metric), version)
 
     writer = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
