@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import components
-from clickpulse.llm.tables import corpus_table, in_slices, mapped, written
+from clickpulse.llm.tables import corpus_table, in_slices, mapped, maybe_among, written
 from clickpulse.llm.words import joined, mix, words
 
 KEYS = 8
@@ -72,6 +72,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return joined(minima[::MINIMA], minima[1::MINIMA])
 
 
+def set_hashes(sets: list[np.ndarray], seed: int) -> np.ndarray:
+    """A hash of each whole set."""
+    return np.array([mix(s ^ _FLIPS[seed]).sum() for s in sets], np.uint64).view(np.int64)
+
+
 def sketches(docs: DataFrame, length: int) -> DataFrame:
     """doc_id, n_shingles, two hashes of the whole set and both collections of band keys."""
 
@@ -81,7 +86,7 @@ def sketches(docs: DataFrame, length: int) -> DataFrame:
             none = np.zeros(2 * KEYS, np.uint64)
             keys = np.stack([band_keys(s) if len(s) else none for s in sets]).view(np.int64)
             lists = lambda k: pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * KEYS, pa.int32()), pa.array(np.ascontiguousarray(keys[:, k : k + KEYS]).ravel()))
-            whole = [np.array([mix(s ^ seed).sum() for s in sets], np.uint64).view(np.int64) for seed in _FLIPS[:2]]
+            whole = [set_hashes(sets, seed) for seed in range(2)]
             yield pa.table(
                 [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole), lists(0), lists(KEYS)],
                 ["doc_id", "n_shingles", "set_a", "set_b", "left", "right"],
@@ -100,15 +105,14 @@ def table_rows(sketched: DataFrame) -> DataFrame:
 
 
 def neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that are neighbours in a table and in how many ``tables``; also the sizes of large buckets.
+    """Pairs ``a`` < ``b`` that are neighbours in a table, once for each table; also the rows of large buckets.
 
-    A bucket has its key as ``a``, null as ``b`` and its rows in the place of ``tables``.  The pass over the sorted rows
-    sees all buckets, so no other one has to count them.  It may leave out those in which all are neighbours.
+    Such a row has its doc_id as ``a``, null as ``b`` and the bucket's ``key``, which is null for pairs.  So the table
+    rows are sorted and dealt once.  Rows of a small bucket may be there too, but then not without the bucket's others.
     """
 
     def run(batches):
         key, doc = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        bucket, size, first = None, 0, True
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -120,43 +124,38 @@ def neighbours(rows: DataFrame) -> DataFrame:
                 at = at[(key[at] == key[at - gap]) & (doc[at] != doc[at - gap])]
                 pairs.append(np.sort(np.stack([doc[at - gap], doc[at]], axis=1), axis=1))
             found = np.concatenate(pairs)
-            yield pa.table([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.ones(len(found), np.int64))], names)
+            yield pa.table([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.nulls(len(found), pa.int64())], names)
+
+            sizes = np.diff(np.append(np.append(0, np.flatnonzero(new[1:] != new[:-1]) + 1), len(new)))
+            large = sizes > NEIGHBOURS + 1
+            # The first bucket may have begun before the batch and the last one may go on behind it.
+            large[[0, -1]] = True
+            large = np.repeat(large, sizes)
+            yield pa.table([pa.array(doc[old:][large]), pa.nulls(int(large.sum()), pa.int64()), pa.array(new[large])], names)
             key, doc = key[-NEIGHBOURS:], doc[-NEIGHBOURS:]
 
-            start = np.append(0, np.flatnonzero(new[1:] != new[:-1]) + 1)
-            buckets, sizes = new[start], np.diff(np.append(start, len(new)))
-            if bucket == buckets[0]:
-                sizes[0] += size
-            elif bucket is not None:
-                buckets, sizes = np.append(bucket, buckets), np.append(size, sizes)
-            # The last bucket may go on; the task's first one may have begun in another task.
-            bucket, size = int(buckets[-1]), int(sizes[-1])
-            large = sizes[:-1] > NEIGHBOURS + 1
-            if first and len(large):
-                large[0], first = True, False
-            yield counted(buckets[:-1][large], sizes[:-1][large])
-        if bucket is not None:
-            yield counted(np.array([bucket]), np.array([size]))
-
-    names = ["a", "b", "tables"]
-    counted = lambda keys, sizes: pa.table([pa.array(keys, pa.int64()), pa.nulls(len(keys), pa.int64()), pa.array(sizes, pa.int64())], names)
+    names = ["a", "b", "key"]
     ordered = rows.select("key", "near", "doc_id").repartitionByRange("key", "near", "doc_id").sortWithinPartitions("key", "near", "doc_id")
-    return mapped(ordered, run, "a long, b long, tables long").groupBy("a", "b").agg(F.sum("tables").alias("tables"))
+    return mapped(ordered, run, "a long, b long, key long")
 
 
 def with_shared(members: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """``members`` (doc_id, n_shingles) with ``shared``: how many of its shingles any other member has too."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
+    """``members`` (doc_id, n_shingles, set_a) with ``shared`` instead of set_a: how many of its shingles any other member's set has too.
+
+    Other documents may be counted as well, so ``shared`` may be larger than that.
+    """
 
     def shingled(batches):
         for batch in in_slices(batches, "text"):
             sets = shingle_sets(batch["text"], length)
-            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.table([batch["doc_id"].take(pa.array(rows)), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+            hashes = np.repeat(set_hashes(sets, 0), [len(s) for s in sets])
+            yield pa.table([pa.array(hashes), pa.array(np.concatenate(sets).view(np.int64))], ["set_a", "shingle"])
 
-    holders = mapped(texts, shingled, "doc_id long, shingle long").groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    return members.join(own, "doc_id", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
+    # Texts stay where they are read; their sets' hashes tell copies from other holders.
+    holders = mapped(maybe_among(docs, members).select("text"), shingled, "set_a long, shingle long")
+    holders = holders.groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last"))
+    own = holders.where("set_a = last").groupBy("set_a").agg(F.count("*").alias("own"))
+    return members.join(own, "set_a", "left").select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
 def weighed(rows: DataFrame) -> DataFrame:
@@ -190,6 +189,7 @@ def changes(placed: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``placed`` has doc_id, pivot and further columns, which are kept.
     """
+    sets = sets.dropDuplicates(["doc_id"])
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = placed.join(side("doc_id"), "doc_id").join(side("pivot"), "pivot")
     kept = [*placed.columns]
@@ -213,32 +213,40 @@ def with_common_changes(changed: DataFrame, percent: int) -> DataFrame:
     the pivot's), n_changes and change.  With ``spare`` = changes - q * shingles and q = (100 - percent) / (100 + percent),
     similar sets have at least half the sum of their spares in common, and a row apart has a spare above q * n_pivot.
     So the row with the smaller spare needs one of its rarest ``first`` changes in the other.
+
+    ``changed`` may also have ``shared``, how many of the row's shingles others have at most.  Rows that cannot be
+    similar by that, or by their sizes, do not meet.
     """
     whole, rest = 100 + percent, 100 - percent
     spare = whole * F.col("n_changes") - rest * F.col("n_shingles")
     least = F.greatest(2 * F.col("spare"), F.col("spare") + rest * F.col("n_pivot"))
+    if "shared" not in changed.columns:
+        changed = changed.withColumn("shared", F.col("n_shingles"))
     changed = changed.withColumn("spare", spare).withColumn("first", F.col("n_changes") - F.ceil(least / (2 * whole)) + 1)
-    others = changed.where("apart").select("pivot", "change", F.col("doc_id").alias("other"), F.col("component").alias("_component"), F.col("spare").alias("_spare"))
+    others = changed.where("apart").select("pivot", "change", F.col("doc_id").alias("other"), *[F.col(c).alias(f"_{c}") for c in ("component", "spare", "n_shingles", "shared", "n_changes")])
     holders = others.groupBy("pivot", "change").agg(F.count("*").alias("holders"))
     rank = F.row_number().over(Window.partitionBy("pivot", "doc_id").orderBy(F.coalesce("holders", F.lit(0)), "change"))
     rare = changed.join(holders, ["pivot", "change"], "left").withColumn("rank", rank)
     # A change that the row alone has leads nowhere.
     rare = rare.where("rank <= first").where(F.col("holders") > F.col("apart").cast("int"))
-    met = rare.join(others, ["pivot", "change"]).where("component != _component and (spare, doc_id) < (_spare, other)")
+    # No more changes can be common than either row has.
+    able = 2 * whole * F.least("n_changes", "_n_changes") >= F.col("spare") + F.col("_spare")
+    able &= _reach("n_shingles", "shared", "_n_shingles", "_shared", percent)
+    met = rare.join(others, ["pivot", "change"]).where(F.expr("component != _component and (spare, doc_id) < (_spare, other)") & able)
     pairs = met.groupBy("pivot", "doc_id", "other").agg(F.count("*").alias("common"), *[F.first(c).alias(c) for c in ("n_changes", "first", "spare", "_spare")])
     enough = 2 * whole * (F.col("common") + F.col("n_changes") - F.col("first")) >= F.col("spare") + F.col("_spare")
     return pairs.where(enough).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def full_sets(members: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """doc_id and ``shingles``, the sorted hashes as bytes, of the documents in ``members``."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id", "left_semi")
+    """doc_id and ``shingles``, the sorted hashes as bytes, of the documents in ``members``; a repeated id has a row for each."""
+    texts = maybe_among(docs, members).join(members, "doc_id", "left_semi")
 
     def shingled(batches):
         for batch in in_slices(batches, "text"):
             yield pa.table([batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], length)], pa.binary())], ["doc_id", "shingles"])
 
-    return written(mapped(texts, shingled, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+    return written(mapped(texts, shingled, "doc_id long, shingles binary"), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -268,18 +276,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sketched = written(sketches(docs, length), "sketches")
     same = sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("_first"), F.count("*").alias("_rows"))
     same = same.where("_rows > 1").drop("_rows")
-    sketched = sketched.join(same, ["set_a", "set_b"], "left").withColumn("first", F.coalesce("_first", "doc_id")).drop("_first", "set_a", "set_b")
+    sketched = sketched.join(same, ["set_a", "set_b"], "left").withColumn("first", F.coalesce("_first", "doc_id")).drop("_first", "set_b")
     sketched = written(sketched, "first-of-equals")
-    rows = table_rows(sketched.where("n_shingles > 0 and doc_id = first"))
-    near = written(neighbours(rows), "neighbours")
-    large = near.where(F.col("b").isNull() & (F.col("tables") > NEIGHBOURS + 1)).select(F.col("a").alias("key"))
-    crowded = written(rows.select("key", "doc_id", "n_shingles").join(large, "key"), "crowds")
-    shared = written(with_shared(crowded.select("doc_id", "n_shingles").distinct(), docs, length), "shared")
+    met = written(neighbours(table_rows(sketched.where("n_shingles > 0 and doc_id = first"))), "neighbours")
+    near = met.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("tables"))
+    crowded = met.where("key is not null").select("key", F.col("a").alias("doc_id"))
+    large = crowded.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > NEIGHBOURS + 1)
+    crowded = written(crowded.join(large.select("key"), "key"), "crowds")
+    members = crowded.select("doc_id").distinct().join(sketched.select("doc_id", "n_shingles", "set_a"), "doc_id").distinct()
+    shared = written(with_shared(written(members, "members"), docs, length), "shared")
     hopeful = shared.where(100 * F.col("shared") >= percent * F.col("n_shingles"))
-    crowded = written(weighed(crowded.select("key", "doc_id").join(hopeful, "doc_id")), "crowds")
+    crowded = written(weighed(crowded.join(hopeful, "doc_id")), "crowds")
     led = written(pivots(crowded).groupBy("doc_id", "pivot").agg(F.count("*").alias("tables")), "pivots")
     repeated = led.select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"), "tables")
-    pairs = near.where("b is not null").union(repeated)
+    pairs = near.union(repeated)
     pairs = written(within_reach(pairs.groupBy("a", "b").agg(F.sum("tables").alias("tables")), shared, percent), "candidates")
 
     # Each document's likeliest partner first.  What these links connect needs no further proof.
@@ -295,8 +305,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     found = components(edges(known).union(confirmed(rest, docs, length, percent)))
 
     # What a pivot has left apart may be linked with other rows of its buckets.
-    sizes = hopeful.select("doc_id", "n_shingles")
-    placed = led.select("doc_id", "pivot").join(sizes, "doc_id").join(sizes.toDF("pivot", "n_pivot"), "pivot")
+    sizes = hopeful.select("doc_id", "n_shingles").toDF("pivot", "n_pivot")
+    placed = led.select("doc_id", "pivot").join(hopeful, "doc_id").join(sizes, "pivot")
     placed = placed.join(found.toDF("doc_id", "component"), "doc_id", "left").join(found.toDF("pivot", "_component"), "pivot", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id")).withColumn("apart", F.col("component") != F.coalesce("_component", "pivot"))
     placed = written(placed.drop("_component"), "placed")

@@ -12,9 +12,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.sinks.versioned import run_folder
 
+#: Bits in which the members of a set of documents are marked: 4 MB.
+MEMBER_BITS = 1 << 25
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -28,6 +32,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that may be in ``members``: all that are, and a few others.
+
+    A hash of each member's doc_id sets one of ``MEMBER_BITS`` bits.  Every task gets the bits, whose size is fixed, so
+    texts are left out where they are read and a join behind this need not deal all of them.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MEMBER_BITS))
+    marked = members.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    marked = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("place"))
+    rows = rows.join(F.broadcast(marked), F.bitmap_bucket_number("place") == F.col("bucket"))
+    position = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, (position % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``max_bytes`` in each; a longer value stands alone."""
     for batch in batches:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import decontaminate, language, neardup, packing, pii, repeats, scoring, sharding, topk, warc
 from clickpulse.llm.components import components
+from clickpulse.llm.tables import maybe_among
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -173,6 +174,27 @@ def test_changes_against_a_pivot_lead_to_every_link_and_few_other_pairs(spark):
     assert len(found) < 160 * 159 / 2 / 10
 
 
+def test_changes_lead_only_to_sets_that_can_be_similar(spark):
+    # Made-up rows: both differ from the pivot in the same ten shingles, but the second shares few shingles with anyone.
+    rows = [(k, 0, 40, 40, shared, k, True, 10, change) for k, shared in ((1, 40), (2, 30), (3, 40)) for change in range(10)]
+    changed = spark.createDataFrame(rows, "doc_id long, pivot long, n_shingles long, n_pivot long, shared long, component long, apart boolean, n_changes long, change long")
+    assert [tuple(row) for row in neardup.with_common_changes(changed, 80).collect()] == [(1, 3)]
+
+
+def test_one_pass_finds_neighbours_and_the_rows_of_large_buckets(spark):
+    rows = [(7, k, k, 9) for k in range(50)] + [(key, 0, 100 + key, 9) for key in range(100, 200)]
+    found = neardup.neighbours(spark.createDataFrame(rows, "key long, near int, doc_id long, n_shingles long")).collect()
+    assert {(r["a"], r["b"]) for r in found if r["key"] is None} == {(k, k + gap) for k in range(50) for gap in (1, 2) if k + gap < 50}
+    assert sorted(r["a"] for r in found if r["key"] == 7) == list(range(50))
+    assert sum(r["key"] is not None for r in found) < 100
+
+
+def test_documents_are_left_out_before_they_are_dealt(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("made up").alias("text"))
+    found = {r["doc_id"] for r in maybe_among(docs, docs.where("doc_id % 10 = 0").select("doc_id")).collect()}
+    assert found >= set(range(0, 5000, 10)) and len(found) < 600
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 50)]
     found = components(spark.createDataFrame(edges, "a long, b long").repartition(16)).collect()
