@@ -33,6 +33,10 @@ OPEN_SEQUENCES = 8192
 #: Words whose ids a worker remembers; beyond it only the first ones stay, most of which are frequent.
 KNOWN_WORDS = 1_000_000
 FIRST_WORDS = 500_000
+#: New words that are encoded together.
+WORDS_AT_ONCE = 10_000
+#: Bytes of text whose words are looked up together.
+TEXT_AT_ONCE = 1 << 20
 
 _known: dict = {}
 
@@ -80,15 +84,25 @@ class WordIds:
         parts = stems + [tail for tail in tails if tail]
         own, first = np.unique(words(pa.array(parts, pa.binary())).hash, return_index=True)
         missing = ~self._find(own)[1]
-        encoded = self.tokenizer.encode_batch_fast([parts[k].decode("utf-8", "replace") for k in first[missing]], add_special_tokens=False)
-        found = [x.ids for x in encoded]
-        self._add(own[missing], np.array([len(x) for x in found], np.int64), np.fromiter(chain.from_iterable(found), "<u4"))
+        count, ids = self._encoded(parts, first[missing])
+        self._add(own[missing], count, ids)
         if split.any():
             both = words(pa.array([x for k in np.flatnonzero(split) for x in (stems[k], tails[k])], pa.binary())).hash
             at, _ = self._find(both)
             count = self.count[at]
             self._add(hashes[split], count.reshape(-1, 2).sum(axis=1), self.ids[ranges(self.start[at], count)])
 
+    def _encoded(self, parts: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of the ``parts`` at ``places`` has, and the ids."""
+        counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, "<u4")]
+        # An encoding takes far more memory than its ids, so few exist at a time.
+        for low in range(0, len(places), WORDS_AT_ONCE):
+            some = [parts[k].decode("utf-8", "replace") for k in places[low : low + WORDS_AT_ONCE]]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            counts.append(np.array([len(x) for x in found], np.int64))
+            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
+        return np.concatenate(counts), np.concatenate(ids)
+
     def forget(self) -> None:
         """Keep the ``FIRST_WORDS`` only."""
         if len(self.keys) > FIRST_WORDS:
@@ -131,7 +145,7 @@ def token_pieces(
 
     def pieces(batches):
         known = word_ids(tokenizer_file)
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(batches, "text", TEXT_AT_ONCE):
             ids, sizes = known.encode([text or b"" for text in batch["text"].to_pylist()])
             ids = np.insert(ids, np.cumsum(sizes), 0)
             sizes += 1

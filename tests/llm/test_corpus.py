@@ -120,6 +120,24 @@ def test_components_that_cannot_be_summed_exactly_stop_the_search(spark):
         topk.nearest(rows, F.col("vec_id") == 0).collect()
 
 
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    class Watched:
+        def __init__(self, own):
+            self.own, self.sizes = own, []
+
+        def encode_batch_fast(self, words, **options):
+            self.sizes.append(len(words))
+            return self.own.encode_batch_fast(words, **options)
+
+    texts = [(text or "").encode() for _, text, *_ in made_up_documents()]
+    whole = packing.WordIds(packing.default_tokenizer()).encode(texts)
+    monkeypatch.setattr(packing, "WORDS_AT_ONCE", 7)
+    known = packing.WordIds(packing.default_tokenizer())
+    known.tokenizer = Watched(known.tokenizer)
+    assert all((a == b).all() for a, b in zip(whole, known.encode(texts)))
+    assert len(known.tokenizer.sizes) > 10 and max(known.tokenizer.sizes) == 7
+
+
 def test_near_duplicates_equal_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_documents():
