@@ -1,5 +1,6 @@
 from builders import payload, records_df
 from clickpulse.operators.decode import ALL_MEMBERS
+from clickpulse.plans.jobs import event_type_count_job
 from clickpulse.sinks.versioned import held, path_exists
 from clickpulse.streaming import jobs
 
@@ -23,3 +24,15 @@ def test_held_rows_are_read_in_splits_and_removed_afterwards(spark):
         assert not path_exists(spark, folder)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
+def test_event_counts_are_taken_from_held_files(spark, small_dir, monkeypatch):
+    seen, quarantine = [], jobs._quarantine
+
+    def watched(checked, *rest):
+        seen.append((checked.storageLevel.useMemory, len(checked.inputFiles()) > 0))
+        quarantine(checked, *rest)
+
+    monkeypatch.setattr(jobs, "_quarantine", watched)
+    assert event_type_count_job(spark, small_dir).count() > 0
+    assert set(seen) == {(False, True)}
