@@ -152,10 +152,18 @@ TOPIC_RECORDS = {COURSE_TOPIC: COURSE_RECORDS, USER_TOPIC: USER_RECORDS, VIDEO_T
 
 
 def run_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All seven jobs started by name over the captured topics: what each read, rejected and stored."""
+    """All seven jobs started by name over the captured topics: what each read, rejected and stored.
+
+    Four of them need the course topic's events, which are parsed and checked once for all.
+    """
     root = run_folder(spark, "run_jobs")
+    checked = jobs.JobPaths(f"{root}/checked")
+    jobs.start_checks(read_record_stream(spark, table_path(base_dir, COURSE_RECORDS)), checked).awaitTermination()
     runs = [
-        launch.start(spark, preset.name, f"{root}/{preset.name}", table_path(base_dir, TOPIC_RECORDS[preset.topic]))
+        launch.start(
+            spark, preset.name, f"{root}/{preset.name}", table_path(base_dir, TOPIC_RECORDS[preset.topic]),
+            checked=checked if launch.takes_checked_records(preset) else None,
+        )
         for preset in ALL_JOBS
     ]
     jobs.await_all([run.query for run in runs])

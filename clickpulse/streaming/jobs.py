@@ -15,7 +15,8 @@ any order across partitions and batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -31,6 +32,12 @@ from clickpulse.sinks.versioned import KeyedTable, VersionedTable, checkpointed,
 #: Takes the rows of a micro-batch and its number; a repeated number comes with the same rows.
 Sink = Callable[[DataFrame, int], None]
 
+#: Records checked for all five members, as :func:`checked_records` gives them.
+CHECKED_SCHEMA = (
+    "topic string, partition int, offset long, timestamp timestamp, course_id string, user_id int, session_id string, "
+    "event_type string, event_time timestamp, reason string, field string, value_text string"
+)
+
 
 @dataclass(frozen=True)
 class JobPaths:
@@ -90,6 +97,37 @@ def checked_records(batch: DataFrame, members: Sequence[str], zone: str = "UTC")
     return checked.select("topic", "partition", "offset", "timestamp", *members, "reason", "field", payload)
 
 
+@contextmanager
+def _checked(batch: DataFrame, members: Sequence[str], zone: str) -> Iterator[DataFrame]:
+    """The checked records of a micro-batch, for several actions.
+
+    Those of a topic that was checked before (:func:`start_checks`) are in files already.
+    """
+    if "reason" in batch.columns:
+        yield batch
+        return
+    with held(checked_records(batch, members, zone)) as checked:
+        yield checked
+
+
+def start_checks(
+    stream: DataFrame, paths: JobPaths, available_now: bool = True, interval: str = "10 seconds", zone: str = "UTC"
+) -> StreamingQuery:
+    """Check a topic's records for all five members once and append them, failing ones too, to the table at ``paths``.
+
+    Jobs that need these members can read that table (:func:`read_checked_stream`) instead
+    of the topic, so that several jobs do not parse the same payloads again.
+    """
+    writer = checked_records(stream, decode.ALL_MEMBERS, zone).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("path", paths.table).option("compression", "zstd").option("checkpointLocation", paths.checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_checked_stream(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The records that :func:`start_checks` has checked, as a stream for the jobs."""
+    return spark.readStream.schema(CHECKED_SCHEMA).parquet(paths.table)
+
+
 def _quarantine(checked: DataFrame, path: str, counts: JobCounts) -> None:
     """Write the checked records that fail validation, with their reason, and count all."""
     failed = F.col("reason").isNotNull()
@@ -261,7 +299,7 @@ def start_windowed_metric(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = first + batch_id
-        with held(checked_records(batch, metric.members, zone)) as checked:
+        with _checked(batch, metric.members, zone) as checked:
             _quarantine(checked, f"{paths.quarantine}/batch={version}", counts or JobCounts())
             rows = _pane_rows(checked.where(F.col("reason").isNull()), metric)
             stored = panes.read(before=version)
@@ -309,7 +347,7 @@ def start_event_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_id += first
-        with held(checked_records(batch, decode.ALL_MEMBERS, zone)) as checked:
+        with _checked(batch, decode.ALL_MEMBERS, zone) as checked:
             valid = checked.where(F.col("reason").isNull())
             event_id = (
                 stable_event_id(F.col("topic"), F.col("partition"), F.col("offset")) if stable_ids else F.expr("uuid()")

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickpulse.operators.decode import ALL_MEMBERS
 from clickpulse.sinks.store import LatestValueStore, cassandra_sink
 from clickpulse.sinks.versioned import path_exists
 from clickpulse.sources.kafka import kafka_options, read_kafka_stream
@@ -95,15 +96,32 @@ class JobRun:
         return 0 if newest is None else newest.count()
 
 
-def start(spark: SparkSession, job: str | presets.JobPreset, root: str, capture: str | None = None, **options) -> JobRun:
+def takes_checked_records(preset: presets.JobPreset) -> bool:
+    """Whether the job needs its topic's records checked for all five members, as :func:`jobs.start_checks` does."""
+    return preset.name == presets.EVENT_LOG.name or preset.name in METRICS and METRICS[preset.name].members == ALL_MEMBERS
+
+
+def start(
+    spark: SparkSession,
+    job: str | presets.JobPreset,
+    root: str,
+    capture: str | None = None,
+    checked: jobs.JobPaths | None = None,
+    **options,
+) -> JobRun:
     """Start a job by its name, or by a preset with other settings.
 
     It reads its topic from Kafka, where the group's start policy says, or all records
-    captured in the folder or file ``capture``.  A second start resumes behind what was
-    read.  ``options`` are those of :func:`start_job`.
+    captured in the folder or file ``capture``.  Jobs started together can share the table
+    ``checked``, for which :func:`jobs.start_checks` has parsed the topic, with its time zone.
+    A second start resumes behind what was read.  ``options`` are those of :func:`start_job`.
     """
     preset = presets.named(job) if isinstance(job, str) else job
-    if capture:
+    if checked:
+        if not takes_checked_records(preset) or "zone" in options:
+            raise ValueError(f"{preset.name} needs the topic itself")
+        stream = jobs.read_checked_stream(spark, checked)
+    elif capture:
         stream = read_record_stream(spark, capture)
     else:
         stream = read_kafka_stream(spark, kafka_options(preset.topic, starting=preset.reset, group_id=preset.group_id))

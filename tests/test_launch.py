@@ -134,6 +134,36 @@ def test_report_of_all_jobs(spark, small_dir):
     assert found["event_log_job"]["target"] == "events_by_user_course" and found["event_log_job"]["start_policy"] == "earliest"
 
 
+@pytest.mark.parametrize("events", [0, 3])
+def test_jobs_started_together_parse_each_topic_once(spark, scratch, monkeypatch, events):
+    for table in plans.TOPIC_RECORDS.values():
+        # Made-up events; the last one is not valid.
+        items = [(b"7:c", payload() if n < events - 1 else b"[]", 0, n, n) for n in range(events)]
+        records_df(spark, items).coalesce(1).write.parquet(f"{scratch}/{table}.parquet")
+    parsed, check = [], jobs.checked_records
+    monkeypatch.setattr(jobs, "checked_records", lambda batch, members, *rest: parsed.append(members) or check(batch, members, *rest))
+    found = {row["job"]: (row["rows_read"], row["rows_rejected"]) for row in plans.run_jobs(spark, scratch).collect()}
+    rejected = min(events, 1)
+    assert found == {f"{preset.name}_job": (events, 0 if preset == presets.RAW_BACKUP else rejected) for preset in presets.ALL_JOBS}
+    assert sorted(parsed) == sorted([decode.ALL_MEMBERS, decode.USER_MEMBERS, decode.VIDEO_MEMBERS])
+
+
+def test_jobs_that_need_other_members_do_not_take_checked_records(spark, scratch):
+    for name in ("active_users", "course_played_time", "raw_backup"):
+        with pytest.raises(ValueError, match=name):
+            start(spark, name, f"{scratch}/{name}", checked=jobs.JobPaths(f"{scratch}/checked"))
+
+
+def test_arrival_batches_are_not_archived_once_per_task(spark, scratch):
+    for number in range(4):
+        records_df(spark, [(b"k", b"made up", number, n, 10 * n) for n in range(30)]).coalesce(1).write.parquet(f"{scratch}/capture/{number}")
+    paths, counts = jobs.JobPaths(f"{scratch}/archive"), jobs.JobCounts()
+    archive.start_raw_backup(read_record_stream(spark, f"{scratch}/capture"), paths, counts=counts).awaitTermination()
+    files = [name for _, _, names in os.walk(paths.table) for name in names if name.startswith("part-")]
+    assert archive.read_archive(spark, paths).count() == counts.read == 120
+    assert 30 <= len(files) <= 34
+
+
 def test_a_job_started_by_name_twice_reads_once_and_uses_its_time_zone(spark, scratch):
     # Made-up events; the second is not valid.
     folder = capture(spark, scratch, [(b"7:c", payload(event_time="2026-07-01T12:00:00"), 0, 0, 0), (b"7:c", b"[]", 0, 1, 0)])
