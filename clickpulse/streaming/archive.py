@@ -45,8 +45,9 @@ def start_raw_backup(
     """Archive every record unparsed as a text line, one folder per 10-second arrival batch.
 
     Each task writes a range of arrival batches with about as many lines as the others, so
-    most of these get one file and only busy ones are spread over several.  With ``positions``, a line starts with its partition and offset, each
-    before a tab.  ``counts`` adds up what is read.
+    most of these get one file and only busy ones are spread over several.  With
+    ``positions``, a line starts with its partition and offset, each before a tab.
+    ``counts`` adds up what is read.
     """
     spark = stream.sparkSession
     # Only the first micro-batch after a restart can have been written before.
